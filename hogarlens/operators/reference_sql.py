@@ -1,0 +1,88 @@
+"""Reference SQL stating what the relational queries return.
+
+The ``.sql`` files beside this module are written in portable SQL over the
+survey tables registered as views under their own names (``train_households``
+and so on). They spell out the definitions literally (a running window for the
+roster-order flag, mid-ranks for the ROC area, pairwise-free but plain
+cumulative sums for curves) and serve as independent checks of the Spark jobs.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def sql_text(name: str) -> str:
+    return (_HERE / f"{name}.sql").read_text()
+
+
+def _strip(sql: str) -> str:
+    lines = [ln for ln in sql.splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def features(sample: str = "train") -> str:
+    """Feature query of the ``train`` or ``test`` sample, or ``pooled`` (six features only)."""
+    body = _strip(sql_text("household_features"))
+    if sample == "pooled":
+        hh = ("(SELECT id, Nper, P5010, P5090 FROM train_households "
+              "UNION ALL SELECT id, Nper, P5010, P5090 FROM test_households)")
+        persons = "(SELECT * FROM train_persons UNION ALL SELECT * FROM test_persons)"
+        inner = body.format(households=hh, persons=persons, label_select="")
+        return ("SELECT max_education, crowding, contributor_share, n_children, lone_female_head, tenure "
+                f"FROM ({inner}) pooled")
+    label = "\n       CAST(h.Pobre AS INTEGER) AS Pobre," if sample == "train" else ""
+    return body.format(households=f"{sample}_households", persons=f"{sample}_persons", label_select=label)
+
+
+def attached() -> str:
+    return _strip(sql_text("scores_attach"))
+
+
+def cells() -> str:
+    return _strip(sql_text("confusion_cells")).format(attached=attached())
+
+
+def roc() -> str:
+    return _strip(sql_text("roc_auc")).format(attached=attached())
+
+
+def pr() -> str:
+    return _strip(sql_text("pr_auc")).format(attached=attached())
+
+
+def query(name: str) -> str | None:
+    """Reference SQL of a named query, or None where the result has no SQL statement."""
+    simple = {"max_education", "child_count", "labour_shares", "lone_female_head",
+              "lone_female_head_household", "scores_attach", "threshold_classify"}
+    if name in simple:
+        return _strip(sql_text(name))
+    if name == "household_features_train":
+        return features("train")
+    if name == "household_features_test":
+        return features("test")
+    if name == "pooled_features":
+        return features("pooled")
+    if name in {"profile_numeric", "summary_table", "profile_missing", "profile_categorical"}:
+        return _strip(sql_text(name)).format(features=f"({features('pooled')})")
+    if name == "recode_labels":
+        return _strip(sql_text(name)).format(features=f"({features('train')})")
+    if name == "counts_by_class":
+        return _strip(sql_text(name)).format(recoded=query("recode_labels"))
+    if name == "histogram_by_class":
+        return _strip(sql_text(name)).format(features=f"({features('train')})")
+    if name in {"confusion_matrix", "accuracy_kappa", "sensitivity_specificity", "precision_recall_f1"}:
+        return _strip(sql_text(name)).format(cells=cells())
+    if name == "roc_auc":
+        return roc()
+    if name == "pr_auc":
+        return pr()
+    if name == "training_auc_cutoff":
+        return _strip(sql_text(name)).format(attached=attached(), roc=roc())
+    if name == "metric_bundle":
+        return _strip(sql_text(name)).format(
+            accuracy_kappa=query("accuracy_kappa"), sensitivity_specificity=query("sensitivity_specificity"),
+            precision_recall_f1=query("precision_recall_f1"), roc=roc(), pr=pr())
+    return None
