@@ -11,11 +11,27 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from hogarlens.sources.tables import SCHEMAS, SURVEY_TABLES
+
 _HERE = Path(__file__).parent
+_SOURCES = _HERE.parent / "sources"
 
 
 def sql_text(name: str) -> str:
-    return (_HERE / f"{name}.sql").read_text()
+    path = _HERE / f"{name}.sql"
+    if not path.exists():
+        path = _SOURCES / f"{name}.sql"
+    return path.read_text()
+
+
+def csv_round_trip() -> str:
+    """Row and null counts a lossless CSV round trip must reproduce, and no bad lines."""
+    parts = []
+    for t in SURVEY_TABLES:
+        nulls = " + ".join(f"count(*) - count({f.name})" for f in SCHEMAS[t].fields)
+        parts.append(f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
+                     f"CAST({nulls} AS BIGINT) AS n_nulls, CAST(0 AS BIGINT) AS n_bad FROM {t}")
+    return "\nUNION ALL\n".join(parts)
 
 
 def _strip(sql: str) -> str:
@@ -56,7 +72,8 @@ def pr() -> str:
 def query(name: str) -> str | None:
     """Reference SQL of a named query, or None where the result has no SQL statement."""
     simple = {"max_education", "child_count", "labour_shares", "lone_female_head",
-              "lone_female_head_household", "scores_attach", "threshold_classify"}
+              "lone_female_head_household", "scores_attach", "threshold_classify", "label_encode",
+              "roster_dedup", "prediction_csv_export"}
     if name in simple:
         return _strip(sql_text(name))
     if name == "household_features_train":
@@ -73,6 +90,19 @@ def query(name: str) -> str | None:
         return _strip(sql_text(name)).format(recoded=query("recode_labels"))
     if name == "histogram_by_class":
         return _strip(sql_text(name)).format(features=f"({features('train')})")
+    if name in {"category_levels", "standardize"}:
+        return _strip(sql_text(name)).format(features=f"({features('train')})")
+    if name == "ordinal_encode":
+        return _strip(sql_text(name)).format(levels=query("category_levels"), train=features("train"),
+                                            test=features("test"))
+    if name == "descriptive_report":
+        return _strip(sql_text(name)).format(counts=query("counts_by_class"),
+                                            histogram=query("histogram_by_class"))
+    if name == "survey_ingest_validation":
+        body = _strip(sql_text(name))
+        return "\nUNION ALL\n".join(f"SELECT * FROM ({body.format(sample=s)}) v_{s}" for s in ("train", "test"))
+    if name == "survey_csv_ingest":
+        return csv_round_trip()
     if name in {"confusion_matrix", "accuracy_kappa", "sensitivity_specificity", "precision_recall_f1"}:
         return _strip(sql_text(name)).format(cells=cells())
     if name == "roc_auc":

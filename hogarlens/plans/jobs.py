@@ -8,13 +8,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hogarlens.operators import encoding as enc
 from hogarlens.operators import features as fe
 from hogarlens.operators import metrics as me
 from hogarlens.operators import profile as pr
 from hogarlens.session import scratch_dir
-from hogarlens.sources.tables import SurveyTables
+from hogarlens.sources import csv_io
+from hogarlens.sources import validation as va
+from hogarlens.sources.tables import SCHEMAS, SURVEY_TABLES, SurveyTables, read_table
+
+
+PREDICTION_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("pobre", T.IntegerType())])
 
 
 def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,3 +210,48 @@ def metric_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_auc_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return me.training_auc_cutoff(_attached(spark, data_dir))
+
+
+# -- ingest, de-duplication and export --------------------------------------------------
+
+def roster_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct roster rows with copy counts, written as Parquet and read back."""
+    t = SurveyTables(spark, data_dir)
+    out = out_dir or scratch_dir(spark, "roster_dedup")
+    va.roster_dedup(t.train_persons, t.test_persons).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def survey_ingest_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rule counts of the four survey tables; failing rows go to a quarantine table."""
+    out = out_dir or scratch_dir(spark, "survey_ingest_validation")
+    tables = {name: read_table(spark, data_dir, name) for name in SURVEY_TABLES}
+    counts, quarantine = va.validate_survey(tables)
+    quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
+    counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
+    return spark.read.parquet(f"{out}/rule_counts")
+
+
+def survey_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the four survey tables as headed CSV, read them back typed, count what came back."""
+    out = out_dir or scratch_dir(spark, "survey_csv_ingest")
+    parts = []
+    for name in SURVEY_TABLES:
+        path = f"{out}/{name}"
+        csv_io.write_csv(read_table(spark, data_dir, name), path)
+        back = csv_io.read_csv(spark, path, SCHEMAS[name])
+        parts.append(csv_io.ingest_counts(back, name, SCHEMAS[name]))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
+
+
+def prediction_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Outside accuracy-tuned predictions written as ``id,pobre`` CSV and read back."""
+    out = out_dir or scratch_dir(spark, "prediction_csv_export")
+    scores = SurveyTables(spark, data_dir).model_scores.where(
+        (F.col("model") == "enet_acc") & F.col("score").isNotNull())
+    preds = me.classify_scores(scores, cutoff=0.5).select("id", "pobre")
+    csv_io.write_csv(preds, out)
+    return csv_io.read_csv(spark, out, PREDICTION_SCHEMA, keep_corrupt=False)
