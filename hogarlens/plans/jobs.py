@@ -6,6 +6,7 @@ fresh folder under the session's checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,6 +14,7 @@ from pyspark.sql import types as T
 from hogarlens.operators import encoding as enc
 from hogarlens.operators import features as fe
 from hogarlens.operators import metrics as me
+from hogarlens.operators import models as mo
 from hogarlens.operators import profile as pr
 from hogarlens.session import scratch_dir
 from hogarlens.sources import csv_io
@@ -255,3 +257,78 @@ def prediction_csv_export(spark: SparkSession, data_dir: str, out_dir: str | Non
     preds = me.classify_scores(scores, cutoff=0.5).select("id", "pobre")
     csv_io.write_csv(preds, out)
     return csv_io.read_csv(spark, out, PREDICTION_SCHEMA, keep_corrupt=False)
+
+
+# -- models ------------------------------------------------------------------------------
+
+# Elastic-net setting chosen by the accuracy-tuned search: lasso mix and the
+# grid strength 10^(-25/9), about 0.00167.
+CHOSEN_ALPHA = 1.0
+CHOSEN_LAMBDA = 10 ** (-25 / 9)
+
+
+def _design(spark: SparkSession, data_dir: str, keep_features: bool = False) -> enc.DesignMatrix:
+    return enc.design_matrix(_train_features(spark, data_dir), keep_features=keep_features)
+
+
+def _feature_groups(terms: list[str]) -> dict[str, list[str]]:
+    groups = {}
+    for f in fe.FEATURES:
+        if f in fe.CATEGORICAL:
+            groups[f] = [t for t in terms if t.startswith(f"{f}_")]
+        else:
+            groups[f] = [f]
+    return groups
+
+
+def linear_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm = _design(spark, data_dir)
+    return mo.linear_probability(spark, dm.frame, dm.terms)
+
+
+def stepwise_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm = _design(spark, data_dir)
+    return mo.stepwise_forward(spark, dm.frame, dm.terms, _feature_groups(dm.terms))
+
+
+def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm = _design(spark, data_dir)
+    return mo.logistic_regression(spark, dm.frame, dm.terms)
+
+
+def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm = _design(spark, data_dir)
+    return mo.elastic_net(spark, dm.frame, dm.terms, CHOSEN_LAMBDA, CHOSEN_ALPHA)
+
+
+def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tree on education (categorical), children and contributor share; leaf and poor share per row."""
+    train = _train_features(spark, data_dir)
+    levels = enc.fit_levels(train)["max_education"]
+    rows = train.where(F.col("max_education").isNotNull() & F.col("n_children").isNotNull()
+                       & F.col("contributor_share").isNotNull())
+    rows = rows.select("id", "lone_female_head", "Pobre",
+                       mo.nominal(enc.position_of("max_education", levels) - 1, "education_idx", levels),
+                       F.col("n_children").cast("double").alias("n_children"),
+                       F.col("contributor_share"))
+    model, data = mo.decision_tree(rows, ["education_idx", "n_children", "contributor_share"])
+    scored = model.transform(data)
+    return scored.select("id", "lone_female_head", F.col("leaf").cast("int").alias("leaf"),
+                         vector_to_array("probability")[1].alias("p_poor"))
+
+
+def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bernoulli boosting: 300 trees, interaction depth 4, shrinkage 0.01, 10 rows per leaf, half the rows per tree."""
+    dm = _design(spark, data_dir)
+    model = mo.boosted_trees(dm.frame, rounds=300, depth=mo.depth_for_interaction(4), step=0.01, min_leaf=10,
+                             subsample=0.5, seed=123)
+    return mo.poor_probability(model, dm.frame).select("id", "lone_female_head", "p_poor")
+
+
+def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees: 250 rounds, depth 4, rate 0.05, no split penalty, child weight 10, 66% columns, 80% rows."""
+    dm = _design(spark, data_dir)
+    params = mo.regularized_params(rounds=250, depth=4, eta=0.05, gamma=0.0, child_weight=10,
+                                   column_share=0.66, row_share=0.8)
+    model = mo.boosted_trees(dm.frame, seed=123, **params)
+    return mo.poor_probability(model, dm.frame).select("id", "lone_female_head", "p_poor")
