@@ -15,6 +15,7 @@ from hogarlens.operators import encoding as enc
 from hogarlens.operators import features as fe
 from hogarlens.operators import metrics as me
 from hogarlens.operators import models as mo
+from hogarlens.operators import neighbours as nb
 from hogarlens.operators import profile as pr
 from hogarlens.session import scratch_dir
 from hogarlens.sources import csv_io
@@ -332,3 +333,48 @@ def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
                                    column_share=0.66, row_share=0.8)
     model = mo.boosted_trees(dm.frame, seed=123, **params)
     return mo.poor_probability(model, dm.frame).select("id", "lone_female_head", "p_poor")
+
+
+# -- neighbours and oversampling ---------------------------------------------------------
+
+def _ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(id, flag, Pobre, v) of complete labelled rows, codes as positions in the train levels."""
+    train = _train_features(spark, data_dir)
+    levels = enc.fit_levels(train)
+    dm = enc.design_matrix(train, levels, keep_features=True)
+    coded = enc.ordinal_encode(dm.frame, levels)
+    return nb.ordinal_vector(coded)
+
+
+def _minority(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("Pobre") == nb.minority_label(nb.class_sizes(rows)))
+
+
+def minority_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nb.long_neighbours(nb.neighbour_lists(_minority(_ordinal_rows(spark, data_dir)), k=5))
+
+
+def minority_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _minority(_ordinal_rows(spark, data_dir))
+    return nb.long_neighbours(nb.neighbour_lists(rows, k=5, exact=False))
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    return nb.smote(_ordinal_rows(spark, data_dir), k=5, seed=123)
+
+
+def smote_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Class sizes of each fold's training part after oversampling that part alone."""
+    rows = _ordinal_rows(spark, data_dir)
+    folds = enc.stratified_folds(rows.select("id", "Pobre"), k=k)
+    tagged = rows.join(folds.select("id", "fold"), "id").checkpoint()
+    parts = []
+    for fold in range(1, k + 1):
+        train_part = tagged.where(F.col("fold") != fold).drop("fold")
+        counts = (nb.smote(train_part, k=5, seed=123).groupBy("class", "is_synthetic")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        parts.append(counts.select(F.lit(fold).alias("fold"), "class", "is_synthetic", "n"))
+    result = parts[0]
+    for p in parts[1:]:
+        result = result.unionByName(p)
+    return result
