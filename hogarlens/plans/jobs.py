@@ -17,6 +17,7 @@ from hogarlens.operators import metrics as me
 from hogarlens.operators import models as mo
 from hogarlens.operators import neighbours as nb
 from hogarlens.operators import profile as pr
+from hogarlens.operators import tuning as tu
 from hogarlens.session import scratch_dir
 from hogarlens.sources import csv_io
 from hogarlens.sources import validation as va
@@ -378,3 +379,56 @@ def smote_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+# -- tuning and scoring ------------------------------------------------------------------
+
+def _enet_search(spark: SparkSession, data_dir: str, grid: list[tuple[float, float]]):
+    dm = _design(spark, data_dir)
+    cv = tu.prepare(dm.frame, len(dm.terms))
+    fits = tu.fit_grid(cv, grid)
+    coefs = tu.coefficient_frame(spark, fits)
+    oof = tu.out_of_fold(cv, coefs)
+    return dm, cv, oof
+
+
+def grid_search_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold accuracy and kappa of the elastic-net logit over the 30-point grid."""
+    _, _, oof = _enet_search(spark, data_dir, tu.accuracy_grid())
+    return tu.summarise(tu.fold_metrics(oof)).select(
+        "alpha", "lambda", "accuracy_mean", "accuracy_sd", "kappa_mean", "kappa_sd")
+
+
+def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, oof = _enet_search(spark, data_dir, tu.accuracy_grid())
+    return oof.select("alpha", "lambda", "id", "lone_female_head", "fold", "p_poor", "predicted")
+
+
+def _chosen_enet(spark: SparkSession, data_dir: str, grid=None, metric: str = "accuracy_mean"):
+    dm, cv, oof = _enet_search(spark, data_dir, grid or tu.accuracy_grid())
+    summary = tu.summarise(tu.fold_metrics(oof, event=0))
+    best = tu.choose(summary, metric)
+    fit = tu.refit(cv, best["alpha"], best["lambda"])
+    return dm, cv, summary, best, fit
+
+
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, _, best, fit = _chosen_enet(spark, data_dir)
+    return spark.createDataFrame([(best["alpha"], best["lambda"], best["accuracy_mean"], tu.n_terms(fit))],
+                                 "alpha double, lambda double, accuracy_mean double, n_terms int")
+
+
+def _score_test(spark: SparkSession, data_dir: str, dm: enc.DesignMatrix, fit) -> DataFrame:
+    test = _test_features(spark, data_dir).withColumn("features", enc.design_array(dm.levels))
+    return tu.score_rows(test, fit, enc.complete_rows(test))
+
+
+def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm, _, _, _, fit = _chosen_enet(spark, data_dir)
+    return _score_test(spark, data_dir, dm, fit).select("id", "p_poor")
+
+
+def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    dm, _, _, _, fit = _chosen_enet(spark, data_dir)
+    scored = _score_test(spark, data_dir, dm, fit)
+    return scored.select("id", (F.col("p_poor") > 0.5).cast("int").alias("pobre"))
