@@ -76,7 +76,7 @@ def query(name: str) -> str | None:
               "roster_dedup", "prediction_csv_export"}
     if name in simple:
         return _strip(sql_text(name))
-    if name == "household_features_train":
+    if name in {"household_features_train", "streaming_household_features", "incremental_feature_refresh"}:
         return features("train")
     if name == "household_features_test":
         return features("test")

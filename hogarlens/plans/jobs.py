@@ -20,6 +20,8 @@ from hogarlens.operators import profile as pr
 from hogarlens.operators import tuning as tu
 from hogarlens.session import scratch_dir
 from hogarlens.sources import csv_io
+from hogarlens.streaming import features as st
+from hogarlens.streaming import refresh as rf
 from hogarlens.sources import validation as va
 from hogarlens.sources.tables import SCHEMAS, SURVEY_TABLES, SurveyTables, read_table
 
@@ -432,3 +434,41 @@ def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
     dm, _, _, _, fit = _chosen_enet(spark, data_dir)
     scored = _score_test(spark, data_dir, dm, fit)
     return scored.select("id", (F.col("p_poor") > 0.5).cast("int").alias("pobre"))
+
+
+# -- streams and incremental refresh -----------------------------------------------------
+
+def streaming_household_features(spark: SparkSession, households_dir: str, persons_dir: str,
+                                 state_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+    """Labelled features built from household and roster delivery folders read as streams."""
+    stream = st.labelled_feature_stream(spark, state_dir or scratch_dir(spark, "streaming_household_features"))
+    stream.run(households_dir, persons_dir, files_per_trigger)
+    return stream.features()
+
+
+def streaming_test_scoring(spark: SparkSession, data_dir: str, households_dir: str, persons_dir: str,
+                           state_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
+    """Score streamed test households with an elastic net fitted once, before the stream
+    starts, on the labelled households of ``data_dir``."""
+    train = _train_features(spark, data_dir)
+    levels = enc.fit_levels(train)
+    dm = enc.design_matrix(train, levels)
+    cp = mo.cross_products(dm.frame, len(dm.terms))[None]
+    fit = mo.fit_logit(mo.compress(dm.frame), len(dm.terms), cp.sample_sd(), CHOSEN_LAMBDA, CHOSEN_ALPHA)
+
+    def scorer(feats: DataFrame) -> DataFrame:
+        coded = feats.withColumn("features", enc.design_array(levels))
+        p = F.when(enc.complete_rows(coded), fit.probability())
+        return coded.select("id", (p > 0.5).cast("int").alias("pobre"))
+
+    stream = st.unlabelled_feature_stream(spark, state_dir or scratch_dir(spark, "streaming_test_scoring"), scorer)
+    stream.run(households_dir, persons_dir, files_per_trigger)
+    return stream.predictions()
+
+
+def incremental_feature_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Labelled feature table maintained delivery day by delivery day, resumable after a stop."""
+    t = SurveyTables(spark, data_dir)
+    out = target or scratch_dir(spark, "incremental_feature_refresh")
+    rf.refresh(spark, t.train_households, t.train_persons, out)
+    return rf.current_table(spark, out)
