@@ -303,3 +303,37 @@ def poor_probability(model, rows: DataFrame, features: str = "features") -> Data
     """Rows with ``p_poor`` from a fitted MLlib classifier on an array feature column."""
     scored = model.transform(rows.withColumn("__x", array_to_vector(F.col(features))))
     return scored.withColumn("p_poor", vector_to_array("probability")[1])
+
+
+def leave_one_out_linear(design: DataFrame, terms: list[str], label: str = "Pobre",
+                         cutoff: float = 0.5) -> DataFrame:
+    """Exact leave-one-out validation of the linear probability model.
+
+    Refitting without row i changes its prediction to
+    y_i - e_i / (1 - h_ii), with e_i the full-fit residual and
+    h_ii = x_i' (X'X)^-1 x_i its leverage, so every held-out prediction comes
+    from one cross-product aggregate and one pass over the rows.
+    Returns one row: n, held-out accuracy (poor when the prediction exceeds
+    ``cutoff``), held-out mean squared error, and rows with leverage 1
+    (which cannot be held out) as ``n_undefined``.
+    """
+    p = len(terms)
+    cp = cross_products(design, p, label=label)[None]
+    coef, _, _ = least_squares(cp, list(range(p + 1)))
+    kept = sorted(coef)
+    inv = np.linalg.inv(cp.xtx[np.ix_(kept, kept)])
+    x = [F.lit(1.0) if j == 0 else F.col("features")[j - 1] for j in kept]
+    fitted = sum((x[a] * F.lit(float(coef[j])) for a, j in enumerate(kept)), F.lit(0.0))
+    leverage = sum((x[a] * x[b] * F.lit(float(inv[a, b])) for a in range(len(kept)) for b in range(len(kept))),
+                   F.lit(0.0))
+    y = F.col(label).cast("double")
+    resid = y - fitted
+    held_out = F.when(F.lit(1.0) - leverage > 1e-12, y - resid / (F.lit(1.0) - leverage))
+    rows = design.select(y.alias("y"), held_out.alias("pred"))
+    return rows.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.when(F.col("pred").isNotNull(), ((F.col("pred") > cutoff).cast("double") == F.col("y"))
+                     .cast("double"))).alias("loo_accuracy"),
+        F.avg((F.col("pred") - F.col("y")) * (F.col("pred") - F.col("y"))).alias("loo_mse"),
+        F.count_if(F.col("pred").isNull()).alias("n_undefined"),
+    ).select(F.lit("linear_probability").alias("model"), "n", "loo_accuracy", "loo_mse", "n_undefined")

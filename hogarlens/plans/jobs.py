@@ -472,3 +472,9 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, target: str
     out = target or scratch_dir(spark, "incremental_feature_refresh")
     rf.refresh(spark, t.train_households, t.train_persons, out)
     return rf.current_table(spark, out)
+
+
+def leave_one_out_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact leave-one-out accuracy and squared error of the linear probability classifier."""
+    dm = _design(spark, data_dir)
+    return mo.leave_one_out_linear(dm.frame, dm.terms)
