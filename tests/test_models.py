@@ -49,8 +49,6 @@ def test_logistic_gradient_is_zero(spark, design):
 def test_elastic_net_optimality(spark, design):
     df, x, y = design
     lam, alpha = 0.02, 1.0
-    est = {r["term"]: r["estimate"] for r in mo.elastic_net(spark, df, ["a", "b"], lam, alpha).collect()} \
-        if False else None
     two = df.select("id", "lone_female_head", "Pobre", F.slice("features", 1, 2).alias("features"))
     est = {r["term"]: r["estimate"] for r in mo.elastic_net(spark, two, ["a", "b"], lam, alpha).collect()}
     sd = x.std(axis=0, ddof=1)

@@ -11,7 +11,7 @@ from hogarlens.streaming import refresh as rf
 
 
 def _canon(df):
-    return sorted(tuple(r) for r in df.select(*sorted(df.columns)).collect())
+    return sorted(repr(tuple(r)) for r in df.select(*sorted(df.columns)).collect())
 
 
 def test_refresh_resumes_without_repeating_days(spark, sf001, scratch):
