@@ -1,4 +1,4 @@
-"""Reference SQL stating what the relational queries return.
+"""SQL statements of what the relational jobs return, used to check them.
 
 The ``.sql`` files beside this module are written in portable SQL over the
 survey tables registered as views under their own names (``train_households``
@@ -70,7 +70,7 @@ def pr() -> str:
 
 
 def query(name: str) -> str | None:
-    """Reference SQL of a named query, or None where the result has no SQL statement."""
+    """Checking SQL of a named query, or None where the result has no SQL statement."""
     simple = {"max_education", "child_count", "labour_shares", "lone_female_head",
               "lone_female_head_household", "scores_attach", "threshold_classify", "label_encode",
               "roster_dedup", "prediction_csv_export"}
