@@ -6,6 +6,9 @@ fresh folder under the session's checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -371,16 +374,17 @@ def smote_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     rows = _ordinal_rows(spark, data_dir)
     folds = enc.stratified_folds(rows.select("id", "Pobre"), k=k)
     tagged = rows.join(folds.select("id", "fold"), "id").checkpoint()
-    parts = []
-    for fold in range(1, k + 1):
+
+    def one_fold(fold: int) -> DataFrame:
         train_part = tagged.where(F.col("fold") != fold).drop("fold")
         counts = (nb.smote(train_part, k=5, seed=123).groupBy("class", "is_synthetic")
                   .agg(F.count(F.lit(1)).alias("n")))
-        parts.append(counts.select(F.lit(fold).alias("fold"), "class", "is_synthetic", "n"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        return counts.select(F.lit(fold).alias("fold"), "class", "is_synthetic", "n").checkpoint()
+
+    # The folds are independent Spark jobs; running them side by side keeps the cores busy.
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        parts = list(pool.map(one_fold, range(1, k + 1)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- tuning and scoring ------------------------------------------------------------------

@@ -161,14 +161,16 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     folds = enc.stratified_folds(rows, k=tu.FOLDS, seed=seed)
     tagged = rows.join(folds.select("id", "fold"), "id").checkpoint()
     out = out_dir or scratch_dir(spark, "smote_logit_predictions")
-    accuracies = []
-    for fold in range(1, tu.FOLDS + 1):
+
+    def fold_accuracy(fold: int) -> tuple[int, float]:
         part = nb.smote(tagged.where(F.col("fold") != fold).drop("fold"), k=k, seed=seed)
         scaler, fit = _fit_standardised_logit(spark, part)
         held = tagged.where(F.col("fold") == fold)
         pred = (_standardised_probability(F.col("v"), scaler, fit) > 0.5).cast("int")
-        acc = held.agg(F.avg((pred == F.col("Pobre")).cast("double")).alias("a")).first()["a"]
-        accuracies.append((fold, acc))
+        return fold, held.agg(F.avg((pred == F.col("Pobre")).cast("double")).alias("a")).first()["a"]
+
+    with ThreadPoolExecutor(max_workers=tu.FOLDS) as pool:
+        accuracies = list(pool.map(fold_accuracy, range(1, tu.FOLDS + 1)))
     spark.createDataFrame(accuracies, "fold int, accuracy double").write.mode("overwrite").parquet(
         f"{out}/cv_accuracy")
     oversampled = nb.smote(rows, k=k, seed=seed)
