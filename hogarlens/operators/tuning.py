@@ -105,16 +105,18 @@ def coefficient_frame(spark: SparkSession, fits: dict) -> DataFrame:
                                        "coefs array<double>")
 
 
-def probability_of(features: str = "features", coefs: str = "coefs", intercept: str = "intercept"):
-    margin = F.col(intercept) + F.aggregate(F.zip_with(F.col(features), F.col(coefs), lambda x, b: x * b),
-                                            F.lit(0.0), lambda acc, v: acc + v)
+def probability_of(p: int, features: str = "features", coefs: str = "coefs", intercept: str = "intercept"):
+    """Logistic probability from per-row coefficient arrays, as plain arithmetic."""
+    margin = F.col(intercept)
+    for j in range(p):
+        margin = margin + F.col(features)[j] * F.col(coefs)[j]
     return 1.0 / (1.0 + F.exp(-margin))
 
 
 def out_of_fold(cv: CrossValidation, coefs: DataFrame, label: str = "Pobre") -> DataFrame:
     """Held-out probability and class of every row for every grid point."""
     joined = cv.rows.join(F.broadcast(coefs), "fold")
-    p = probability_of()
+    p = probability_of(cv.p)
     return joined.select("alpha", "lambda", "id", "lone_female_head", "fold", label,
                          p.alias("p_poor"), (p > 0.5).cast("int").alias("predicted"))
 
