@@ -34,6 +34,7 @@ FIT_THREADS = 8
 # tight fits to about six decimals, far below fold-to-fold variation.
 CV_TOL = 1e-6
 CV_MAX_ITER = 200
+ROWS_PER_PARTITION = 200_000
 
 
 def log_grid(start_exp: float, end_exp: float, n: int) -> list[float]:
@@ -75,7 +76,11 @@ def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: s
     """Assign folds, compress rows and read per-fold moments (one aggregate)."""
     folds = stratified_folds(design, k=k, seed=seed, label=label)
     rows = design.join(folds.select("id", "fold"), "id")
-    compressed = mo.compress(rows, label=label, extra=["fold"]).checkpoint().cache()
+    compressed = mo.compress(rows, label=label, extra=["fold"]).checkpoint()
+    # Many small fits read this table; one partition per ROWS_PER_PARTITION rows keeps
+    # each optimiser pass to few tasks while large tables still spread over the cluster.
+    n = compressed.count()
+    compressed = compressed.repartition(max(1, n // ROWS_PER_PARTITION + 1)).cache()
     moments = mo.cross_products(compressed, p, label=label, weight="w", group="fold")
     xtx = sum(m.xtx for m in moments.values())
     xty = sum(m.xty for m in moments.values())
