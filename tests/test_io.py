@@ -36,6 +36,7 @@ def test_columns_bind_by_header_name(spark, scratch):
 def test_malformed_lines_are_counted(spark, scratch):
     path = os.path.join(scratch, "bad")
     os.makedirs(path)
+    # A made-up file with one deliberately unparsable number.
     with open(os.path.join(path, "part.csv"), "w") as f:
         f.write("id,Dominio,n,x,ts\n")
         f.write("a,X,1,1.5,NA\n")
