@@ -192,3 +192,24 @@ def descriptive_report(features: DataFrame, label: str = "Pobre") -> DataFrame:
     nums = histogram_by_class(features, NUMERIC, label).select(
         "feature", F.lit(None).cast("string").alias("level"), "bin", "lo", "hi", label, "n")
     return cats.unionByName(nums)
+
+
+def weighted_poverty_by_domain(households: DataFrame, domains: DataFrame, label: str = "Pobre",
+                               weight: str = "Fex_c") -> DataFrame:
+    """Expansion-weighted poverty rate per survey domain.
+
+    Households carry their domain's department code; names in the household
+    table may differ in case or spacing, so the clean name and area come from
+    the domain lookup joined on the code (a fixed-size table, broadcast by
+    adaptive execution). One aggregate over the households, partial per task.
+    Columns: ``Depto, Dominio, area, n_households, weighted_households,
+    poverty_rate`` (weighted share of households with label 1).
+    """
+    per = households.groupBy("Depto").agg(
+        F.count(F.lit(1)).alias("n_households"),
+        F.sum(F.col(weight)).alias("weighted_households"),
+        F.sum(F.when(F.col(label) == 1, F.col(weight)).otherwise(F.lit(0.0))).alias("__poor"),
+    )
+    joined = per.join(domains.select("Depto", "Dominio", "area"), "Depto", "left")
+    return joined.select("Depto", "Dominio", "area", "n_households", "weighted_households",
+                         F.try_divide(F.col("__poor"), F.col("weighted_households")).alias("poverty_rate"))

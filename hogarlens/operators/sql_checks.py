@@ -73,7 +73,7 @@ def query(name: str) -> str | None:
     """Checking SQL of a named query, or None where the result has no SQL statement."""
     simple = {"max_education", "child_count", "labour_shares", "lone_female_head",
               "lone_female_head_household", "scores_attach", "threshold_classify", "label_encode",
-              "roster_dedup", "prediction_csv_export"}
+              "roster_dedup", "prediction_csv_export", "weighted_poverty_by_domain"}
     if name in simple:
         return _strip(sql_text(name))
     if name in {"household_features_train", "streaming_household_features", "incremental_feature_refresh"}:

@@ -482,3 +482,9 @@ def leave_one_out_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact leave-one-out accuracy and squared error of the linear probability classifier."""
     dm = _design(spark, data_dir)
     return mo.leave_one_out_linear(dm.frame, dm.terms)
+
+
+def weighted_poverty_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expansion-weighted poverty rate of the labelled households per survey domain."""
+    t = SurveyTables(spark, data_dir)
+    return pr.weighted_poverty_by_domain(t.train_households, t.survey_domains)
