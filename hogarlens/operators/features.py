@@ -35,7 +35,7 @@ the literal running sums for checking.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hogarlens.functions.expressions import cap_upper, safe_ratio
@@ -73,26 +73,37 @@ def dedup_roster(persons: DataFrame) -> DataFrame:
     return persons.distinct()
 
 
-def roster_rollup(persons: DataFrame) -> DataFrame:
-    """One row per household id of a de-duplicated roster with every roll-up.
+def rollup_aggregates(member: Column | None = None) -> list[Column]:
+    """The per-household roll-up as aggregate columns.
 
-    Columns: ``id, n_members, n_education_members, max_education, working_age,
-    employed, contributors, n_children, first_spouse, first_unknown_relation``.
+    ``member`` marks roster rows when the grouped rows also carry other
+    records (the streamed union of households and roster rows); every
+    aggregate is mergeable, so the same list serves batch and streaming state.
     """
+    is_member = F.lit(True) if member is None else member
     age = F.col("P6040")
-    working = F.col("Pet") == 1
-    return persons.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n_members"),
-        F.count_if(age >= EDUCATION_MIN_AGE).alias("n_education_members"),
-        F.max(F.when(age >= EDUCATION_MIN_AGE, F.col("P6210"))).cast("int").alias("max_education"),
+    working = is_member & (F.col("Pet") == 1)
+    return [
+        F.count_if(is_member).alias("n_members"),
+        F.count_if(is_member & (age >= EDUCATION_MIN_AGE)).alias("n_education_members"),
+        F.max(F.when(is_member & (age >= EDUCATION_MIN_AGE), F.col("P6210"))).cast("int").alias("max_education"),
         F.count_if(working).alias("working_age"),
         F.count_if(working & (F.col("Oc") == 1)).alias("employed"),
         F.count_if(working & F.col("P6920").isin(1, 3)).alias("contributors"),
-        F.count_if(age <= CHILD_MAX_AGE).alias("n_children"),
-        F.min(F.when(F.col("P6050") == 2, F.col("Orden"))).alias("first_spouse"),
-        F.min(F.when(F.col("P6050").isNull(), F.col("Orden"))).alias("first_unknown_relation"),
-        F.count_if(F.col("P6050") == 2).alias("n_spouses"),
-    )
+        F.count_if(is_member & (age <= CHILD_MAX_AGE)).alias("n_children"),
+        F.min(F.when(is_member & (F.col("P6050") == 2), F.col("Orden"))).alias("first_spouse"),
+        F.min(F.when(is_member & F.col("P6050").isNull(), F.col("Orden"))).alias("first_unknown_relation"),
+        F.count_if(is_member & (F.col("P6050") == 2)).alias("n_spouses"),
+    ]
+
+
+def roster_rollup(persons: DataFrame) -> DataFrame:
+    """One row per household id of a de-duplicated roster with every roll-up.
+
+    Columns: ``id, n_members, n_education_members, max_education, working_age,
+    employed, contributors, n_children, first_spouse, first_unknown_relation, n_spouses``.
+    """
+    return persons.groupBy("id").agg(*rollup_aggregates())
 
 
 def running_lone_flag(woman, orden, first_spouse, first_unknown):
@@ -188,8 +199,15 @@ def household_features(households: DataFrame, persons: DataFrame, *, label: str
     # whose head columns are null, which makes the flag null.
     per_household = roster_rollup(p).join(head_rows(p), "id", "left")
     joined = hh.join(per_household, "id", "left")
-    flag = F.when(F.col("Orden").isNotNull(), _flag_expr(mode))
+    return joined.select(*feature_columns(label=label, keep_id=keep_id, mode=mode,
+                                          extra_household_columns=extra_household_columns))
+
 
+def feature_columns(*, label: str | None = "Pobre", keep_id: bool = True, mode: str = "running",
+                    extra_household_columns: tuple[str, ...] = ()) -> list[Column]:
+    """Output columns of the model table, computed from one row that carries the
+    household columns, the household roll-up and the head's ``Orden, P6020``."""
+    flag = F.when(F.col("Orden").isNotNull(), _flag_expr(mode))
     n_children = F.coalesce(F.col("n_children"), F.lit(0)).cast("bigint")
     share = F.coalesce(cap_upper(safe_ratio("contributors", "working_age")), F.lit(0.0))
     out = [F.col("id")] if keep_id else []
@@ -205,7 +223,7 @@ def household_features(households: DataFrame, persons: DataFrame, *, label: str
         (n_children * flag).cast("bigint").alias("children_x_lone_head"),
     ]
     out += [F.col(c) for c in extra_household_columns]
-    return joined.select(*out)
+    return out
 
 
 def pooled_features(train_households: DataFrame, train_persons: DataFrame,

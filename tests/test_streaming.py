@@ -41,3 +41,36 @@ def test_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     want = fe.household_features(t.train_households, t.train_persons)
     assert again.count() == n_first == want.count()
     assert _canon(again) == _canon(want)
+
+
+def test_stream_state_handles_out_of_order_and_resent_rows(spark, scratch):
+    # Made-up households: "b" has its roster before its record, "a" gets a late
+    # member and a re-sent copy, "c" has no roster, "z" has a roster but no record.
+    import datetime as dt
+
+    from hogarlens.sources.tables import PERSONS, TRAIN_HOUSEHOLDS
+
+    def household(i, n, rooms, tenure, poor, day):
+        return (i, 1, "X", 5, 1, 3, rooms, tenure, None, None, n, 1.0, poor, dt.datetime(2019, 1, day))
+
+    def person(i, pos, sex, age, rel, edu, pet=None, oc=None, pension=None):
+        return (i, pos, "X", sex, age, rel, 1, edu, pension, pet, oc, 1.0)
+
+    hh_files = [[household("a", 2, 1, 3, 1, 1), household("c", 1, 0, 1, 0, 1)],
+                [household("b", 3, 2, 2, 0, 2)]]
+    roster_files = [[person("b", 1, 2, 40, 1, 4, 1, 1, 1), person("b", 2, 1, 8, 3, None),
+                     person("a", 1, 2, 30, 1, 5, 1, 1, 2), person("z", 1, 1, 50, 1, 6)],
+                    [person("a", 2, 1, 12, None, 9, 1), person("b", 1, 2, 40, 1, 4, 1, 1, 1)],
+                    [person("b", 3, 1, 70, 2, 2, 1, None, 3), person("a", 2, 1, 12, None, 9, 1)]]
+    hh_dir, persons_dir = os.path.join(scratch, "hh"), os.path.join(scratch, "persons")
+    for k, rows in enumerate(hh_files):
+        spark.createDataFrame(rows, TRAIN_HOUSEHOLDS).coalesce(1).write.parquet(f"{hh_dir}/part{k}")
+    for k, rows in enumerate(roster_files):
+        spark.createDataFrame(rows, PERSONS).coalesce(1).write.parquet(f"{persons_dir}/part{k}")
+    got = jobs.streaming_household_features(spark, f"{hh_dir}/*", f"{persons_dir}/*",
+                                            state_dir=os.path.join(scratch, "state"), files_per_trigger=1)
+    all_hh = spark.createDataFrame([r for f in hh_files for r in f], TRAIN_HOUSEHOLDS)
+    all_persons = spark.createDataFrame([r for f in roster_files for r in f], PERSONS)
+    want = fe.household_features(all_hh, all_persons)
+    assert _canon(got) == _canon(want)
+    assert sorted(r["id"] for r in got.collect()) == ["a", "b", "c"]
