@@ -9,9 +9,10 @@ skipped; a day interrupted before its progress was recorded is redone and
 its partition overwritten. The table read back keeps, per household id, the
 rows of its latest delivery day (a later delivery replaces earlier rows).
 
-The roster is routed to delivery days once (one join on ``id`` with the
-households' days) and staged partitioned by day, so each day reads only its
-own partition instead of scanning the whole roster. Several consecutive days
+Households and roster are staged once, partitioned by delivery day (the
+roster reaches its day through one join on ``id`` with the households' days),
+so each day reads only its own partitions of both: partition pruning replaces
+a scan of the whole household table and roster per day. Several consecutive days
 can share one Spark job (``days_per_job``); progress is still recorded per
 completed day range, in day order.
 """
@@ -42,27 +43,42 @@ def _record(spark: SparkSession, target: str, day: dt.date) -> None:
     spark.createDataFrame([(day,)], "last_day date").write.mode("overwrite").parquet(_progress_path(target))
 
 
-def stage_roster_by_day(households: DataFrame, persons: DataFrame, target: str) -> None:
-    """Route every roster row to its household's delivery day, partitioned by day."""
-    days = households.select("id", F.to_date(F.col("received_at")).alias("day"))
-    persons.join(days, "id").write.mode("overwrite").partitionBy("day").parquet(f"{target}/_roster_by_day")
+def _with_day(households: DataFrame) -> DataFrame:
+    return households.withColumn("day", F.to_date(F.col("received_at")))
+
+
+def stage_by_day(households: DataFrame, persons: DataFrame, target: str) -> None:
+    """Stage households and their roster rows partitioned by the household's delivery day.
+
+    Rows are range-partitioned on (day, id[, Orden]) before the write, so each
+    task writes the files of a few adjacent days (not one file per day per
+    task), and a hot day or a very large household still spreads over tasks.
+    """
+    parts = int(households.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with_day = _with_day(households)
+    (with_day.repartitionByRange(parts, "day", "id")
+     .write.mode("overwrite").partitionBy("day").parquet(f"{target}/_households_by_day"))
+    days = with_day.select("id", "day")
+    (persons.join(days, "id").repartitionByRange(parts, "day", "id", "Orden")
+     .write.mode("overwrite").partitionBy("day").parquet(f"{target}/_roster_by_day"))
 
 
 def refresh(spark: SparkSession, households: DataFrame, persons: DataFrame, target: str,
             stop_after_days: int | None = None, days_per_job: int = 30) -> int:
     """Process the delivery days after the last completed one; returns the number processed."""
-    with_day = households.withColumn("day", F.to_date(F.col("received_at")))
     done = last_completed_day(spark, target)
     if done is None:
-        stage_roster_by_day(households, persons, target)
-    days = [r["day"] for r in with_day.select("day").distinct().orderBy("day").collect()]
+        stage_by_day(households, persons, target)
+    staged = spark.read.parquet(f"{target}/_households_by_day")
+    # The day list is read from the partition column alone; at most one row per calendar day.
+    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     todo = [d for d in days if done is None or d > done]
     if stop_after_days is not None:
         todo = todo[:stop_after_days]
     roster = spark.read.parquet(f"{target}/_roster_by_day")
     for start in range(0, len(todo), days_per_job):
         chunk = todo[start:start + days_per_job]
-        hh = with_day.where(F.col("day").isin(chunk))
+        hh = staged.where(F.col("day").isin(chunk))
         ros = roster.where(F.col("day").isin(chunk)).drop("day")
         feats = fe.household_features(hh, ros, extra_household_columns=("day",))
         (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
