@@ -6,6 +6,7 @@ fresh folder under the session's checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -29,6 +30,8 @@ from hogarlens.sources import validation as va
 from hogarlens.sources.tables import SCHEMAS, SURVEY_TABLES, SurveyTables, read_table
 
 
+log = logging.getLogger(__name__)
+
 PREDICTION_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("pobre", T.IntegerType())])
 
 
@@ -155,7 +158,9 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     dm = enc.design_matrix(_train_features(spark, data_dir))
-    print(f"design_matrix: {dm.n_dropped} incomplete rows dropped")
+    # Counting the dropped rows is a job of its own; run it only when someone reads the log.
+    if log.isEnabledFor(logging.INFO):
+        log.info("design_matrix: %d incomplete rows dropped", dm.n_dropped)
     return dm.frame
 
 
