@@ -299,6 +299,39 @@ def boosted_trees(rows: DataFrame, label: str = "Pobre", features: str = "featur
     return gbt.fit(frame)
 
 
+def prefix_accuracy(model, rows: DataFrame, rounds: list[int], label: str = "Pobre",
+                    features: str = "features") -> dict[int, float]:
+    """Accuracy on ``rows`` of the ensembles made of the first r trees of a fitted
+    boosted model, for each r in ``rounds``, in one pass over the rows.
+
+    The margin of the first r trees is the weighted sum of their predictions;
+    with logistic loss the model calls a row poor when the margin is positive
+    (probability above one half), so the full model's accuracy is the last entry.
+    """
+    frame = rows.select(array_to_vector(F.col(features)).alias("__x"), F.col(label).cast("int").alias("__y"),
+                        F.lit(0.0).alias("__m"))
+    wanted = set(rounds)
+    margins = []
+    # Each tree adds its weighted prediction to the running margin and the frame
+    # is narrowed again, so the plan stays a few columns wide however many trees.
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights), start=1):
+        scored = tree.setFeaturesCol("__x").setPredictionCol("__t").transform(frame)
+        keep = ["__x", "__y"] + [f"__m{r}" for r in margins]
+        frame = scored.select(*keep, (F.col("__m") + F.lit(float(weight)) * F.col("__t")).alias("__m"))
+        if i in wanted:
+            frame = frame.withColumn(f"__m{i}", F.col("__m"))
+            margins.append(i)
+        if i >= max(wanted):
+            break
+    margins = {r: F.col(f"__m{r}") for r in margins}
+    missing = wanted - set(margins)
+    if missing:
+        raise ValueError(f"the model has fewer trees than {sorted(missing)}")
+    accs = frame.agg(*[F.avg(((m > 0).cast("int") == F.col("__y")).cast("double")).alias(f"a{r}")
+                       for r, m in margins.items()]).first()
+    return {r: accs[f"a{r}"] for r in margins}
+
+
 def poor_probability(model, rows: DataFrame, features: str = "features") -> DataFrame:
     """Rows with ``p_poor`` from a fitted MLlib classifier on an array feature column."""
     scored = model.transform(rows.withColumn("__x", array_to_vector(F.col(features))))

@@ -224,23 +224,38 @@ def _boosting_params(point: dict, rows_hint: int) -> dict:
                                  point["child_weight"], point["column_share"], point["row_share"], rows_hint)
 
 
+def _split_rounds(point: dict) -> tuple[tuple, int]:
+    """(settings other than the ensemble size, ensemble size) of a grid point."""
+    size = "trees" if "trees" in point else "rounds"
+    return tuple(sorted((k, v) for k, v in point.items() if k != size)), point[size]
+
+
 def cv_boosting(spark: SparkSession, folds_data: dict[int, tuple[DataFrame, DataFrame]], grid: list[dict],
                 rows_hint: int, seed: int = 123, threads: int = tu.FIT_THREADS) -> DataFrame:
     """Mean held-out accuracy per grid point; ``folds_data`` maps fold -> (train part, held-out part),
-    both with ``features`` and ``Pobre``."""
-    tasks = [(i, fold) for i in range(len(grid)) for fold in folds_data]
+    both with ``features`` and ``Pobre``.
+
+    Points that differ only in the ensemble size share one fit per fold with the
+    largest size; each smaller ensemble is scored as the first trees of that
+    fit, the usual way boosting grids are tuned.
+    """
+    groups: dict[tuple, list[tuple[int, int]]] = {}
+    for i, point in enumerate(grid):
+        settings, size = _split_rounds(point)
+        groups.setdefault(settings, []).append((i, size))
+    tasks = [(settings, fold) for settings in groups for fold in folds_data]
 
     def run(task):
-        i, fold = task
+        settings, fold = task
+        members = groups[settings]
+        largest = max(members, key=lambda m: m[1])
         train_part, held = folds_data[fold]
-        model = mo.boosted_trees(train_part, seed=seed, **_boosting_params(grid[i], rows_hint))
-        acc = mo.poor_probability(model, held).agg(
-            F.avg(((F.col("p_poor") > 0.5).cast("int") == F.col("Pobre")).cast("double")).alias("a")).first()["a"]
-        return i, fold, acc
+        model = mo.boosted_trees(train_part, seed=seed, **_boosting_params(grid[largest[0]], rows_hint))
+        acc = mo.prefix_accuracy(model, held, sorted({size for _, size in members}))
+        return [(i, fold, acc[size]) for i, size in members]
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
-        results = list(pool.map(run, tasks))
-    rows = [(i, fold, acc) for i, fold, acc in results]
+        rows = [r for part in pool.map(run, tasks) for r in part]
     per_fold = spark.createDataFrame(rows, "point int, fold int, accuracy double")
     return per_fold.groupBy("point").agg(F.avg("accuracy").alias("accuracy_mean"),
                                          F.stddev_samp("accuracy").alias("accuracy_sd"))

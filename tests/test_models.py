@@ -62,3 +62,22 @@ def test_elastic_net_optimality(spark, design):
         else:
             assert abs(g) <= lam * alpha + 1e-4
     assert abs(np.mean(y - p)) < 1e-5
+
+
+def test_prefix_accuracy_equals_tree_by_tree_sums(spark, design):
+    from pyspark.ml.linalg import Vectors
+
+    df, _, _ = design
+    model = mo.boosted_trees(df, rounds=12, depth=2, step=0.3, subsample=0.8, seed=7)
+    got = mo.prefix_accuracy(model, df, [1, 5, 12])
+    rows = df.select("features", "Pobre").collect()
+    for r in (1, 5, 12):
+        hits = 0
+        for row in rows:
+            v = Vectors.dense(row["features"])
+            margin = sum(w * t.predict(v) for t, w in list(zip(model.trees, model.treeWeights))[:r])
+            hits += int(margin > 0) == row["Pobre"]
+        assert abs(got[r] - hits / len(rows)) < 1e-12
+    full = mo.poor_probability(model, df).agg(
+        F.avg(((F.col("p_poor") > 0.5).cast("int") == F.col("Pobre")).cast("double"))).first()[0]
+    assert abs(got[12] - full) < 1e-12
