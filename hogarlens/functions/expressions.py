@@ -48,6 +48,16 @@ def if_else(cond: Column, yes, no) -> Column:
     return F.when(cond, yes).when(~cond, no)
 
 
+def case_when(*branches: tuple[Column, object], default=None) -> Column:
+    """First branch whose condition is true; an unknown condition falls through to the next."""
+    expr = None
+    for cond, value in branches:
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
+    if expr is None:
+        return F.lit(default)
+    return expr.otherwise(F.lit(default) if not isinstance(default, Column) else default)
+
+
 def fill_missing(c: str | Column, value=0) -> Column:
     """Replace null, and NaN for floating columns, by ``value``."""
     c = col(c)
