@@ -311,6 +311,7 @@ def prefix_accuracy(model, rows: DataFrame, rounds: list[int], label: str = "Pob
     frame = rows.select(array_to_vector(F.col(features)).alias("__x"), F.col(label).cast("int").alias("__y"),
                         F.lit(0.0).alias("__m"))
     wanted = set(rounds)
+    last = max(wanted)
     margins = []
     # Each tree adds its weighted prediction to the running margin and the frame
     # is narrowed again, so the plan stays a few columns wide however many trees.
@@ -321,7 +322,7 @@ def prefix_accuracy(model, rows: DataFrame, rounds: list[int], label: str = "Pob
         if i in wanted:
             frame = frame.withColumn(f"__m{i}", F.col("__m"))
             margins.append(i)
-        if i >= max(wanted):
+        if i >= last:
             break
     margins = {r: F.col(f"__m{r}") for r in margins}
     missing = wanted - set(margins)

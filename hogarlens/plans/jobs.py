@@ -40,6 +40,17 @@ def _train_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.household_features(t.train_households, t.train_persons)
 
 
+def _reused_train_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled feature table computed once and kept in the shared checkpoint folder.
+
+    For jobs that read it several times (level lists, ranges, class sizes,
+    cross products, iterative fits): each read would otherwise scan, de-duplicate
+    and roll up the whole roster again. The table has one row per household, a
+    small fraction of the roster it is built from.
+    """
+    return _train_features(spark, data_dir).checkpoint()
+
+
 def _test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     t = SurveyTables(spark, data_dir)
     return fe.household_features(t.test_households, t.test_persons, label=None)
@@ -126,13 +137,13 @@ def counts_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.histogram_by_class(_train_features(spark, data_dir))
+    return pr.histogram_by_class(_reused_train_features(spark, data_dir))
 
 
 def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The class-split report table, written as Parquet and returned as read back."""
     out = out_dir or scratch_dir(spark, "descriptive_report")
-    pr.descriptive_report(_train_features(spark, data_dir)).write.mode("overwrite").parquet(out)
+    pr.descriptive_report(_reused_train_features(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -143,7 +154,7 @@ def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = _train_features(spark, data_dir)
+    train = _reused_train_features(spark, data_dir)
     levels = enc.fit_levels(train)
     both = (train.select(F.lit("train").alias("split"), "id", "max_education", "tenure")
             .unionByName(_test_features(spark, data_dir)
@@ -157,7 +168,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = enc.design_matrix(_train_features(spark, data_dir))
+    dm = enc.design_matrix(_reused_train_features(spark, data_dir))
     # Counting the dropped rows is a job of its own; run it only when someone reads the log.
     if log.isEnabledFor(logging.INFO):
         log.info("design_matrix: %d incomplete rows dropped", dm.n_dropped)
@@ -165,14 +176,14 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = enc.design_matrix(_train_features(spark, data_dir), keep_features=True)
+    dm = enc.design_matrix(_reused_train_features(spark, data_dir), keep_features=True)
     scaler = enc.fit_standardizer(dm.frame)
     return scaler.transform(dm.frame).select(
         "id", "lone_female_head", *[f"z_{c}" for c in fe.NUMERIC])
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    dm = enc.design_matrix(_train_features(spark, data_dir))
+    dm = enc.design_matrix(_reused_train_features(spark, data_dir))
     return enc.stratified_folds(dm.frame)
 
 
@@ -280,7 +291,7 @@ CHOSEN_LAMBDA = 10 ** (-25 / 9)
 
 
 def _design(spark: SparkSession, data_dir: str, keep_features: bool = False) -> enc.DesignMatrix:
-    return enc.design_matrix(_train_features(spark, data_dir), keep_features=keep_features)
+    return enc.design_matrix(_reused_train_features(spark, data_dir), keep_features=keep_features)
 
 
 def _feature_groups(terms: list[str]) -> dict[str, list[str]]:
@@ -315,7 +326,7 @@ def elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree on education (categorical), children and contributor share; leaf and poor share per row."""
-    train = _train_features(spark, data_dir)
+    train = _reused_train_features(spark, data_dir)
     levels = enc.fit_levels(train)["max_education"]
     rows = train.where(F.col("max_education").isNotNull() & F.col("n_children").isNotNull()
                        & F.col("contributor_share").isNotNull())
@@ -350,7 +361,7 @@ def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """(id, flag, Pobre, v) of complete labelled rows, codes as positions in the train levels."""
-    train = _train_features(spark, data_dir)
+    train = _reused_train_features(spark, data_dir)
     levels = enc.fit_levels(train)
     dm = enc.design_matrix(train, levels, keep_features=True)
     coded = enc.ordinal_encode(dm.frame, levels)
@@ -459,7 +470,7 @@ def streaming_test_scoring(spark: SparkSession, data_dir: str, households_dir: s
                            state_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Score streamed test households with an elastic net fitted once, before the stream
     starts, on the labelled households of ``data_dir``."""
-    train = _train_features(spark, data_dir)
+    train = _reused_train_features(spark, data_dir)
     levels = enc.fit_levels(train)
     dm = enc.design_matrix(train, levels)
     cp = mo.cross_products(dm.frame, len(dm.terms))[None]

@@ -46,11 +46,14 @@ def expand(axes: dict) -> list[dict]:
 
 
 def _features(spark: SparkSession, data_dir: str):
+    """Train and test feature tables, each computed once and kept in the shared
+    checkpoint folder: tuning reads them many times, and every read would
+    otherwise roll up the whole roster again."""
     t = SurveyTables(spark, data_dir)
     train = fe.household_features(t.train_households, t.train_persons, extra_household_columns=("Nper",))
     test = fe.household_features(t.test_households, t.test_persons, label=None,
                                  extra_household_columns=("Nper",))
-    return train, test
+    return train.checkpoint(), test.checkpoint()
 
 
 def _write_predictions(spark: SparkSession, preds: DataFrame, out: str, column: str) -> DataFrame:
