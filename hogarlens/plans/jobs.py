@@ -251,8 +251,10 @@ def survey_ingest_validation(spark: SparkSession, data_dir: str, out_dir: str |
     """Rule counts of the four survey tables; failing rows go to a quarantine table."""
     out = out_dir or scratch_dir(spark, "survey_ingest_validation")
     tables = {name: read_table(spark, data_dir, name) for name in SURVEY_TABLES}
-    counts, quarantine = va.validate_survey(tables)
+    _, quarantine = va.validate_survey(tables)
     quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
+    # Counting the written quarantine (failing rows only) spares a second pass over the tables.
+    counts = va.counts_from_quarantine(spark.read.parquet(f"{out}/quarantine"))
     counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
     return spark.read.parquet(f"{out}/rule_counts")
 

@@ -60,3 +60,13 @@ def test_validation_rules(spark):
     rf = va.roster_flags(persons, hh)
     counts = {r["rule"]: r["n_rows"] for r in va._counts(rf, "p", va.ROSTER_RULES, va._roster_weight).collect()}
     assert counts == {"repeated_row": 1, "orphan": 1, "missing_relationship": 1, "bad_age": 1}
+
+
+def test_counts_from_quarantine_equal_direct_counts(spark, data_root):
+    from hogarlens.sources.tables import SURVEY_TABLES, read_table
+
+    folder = os.path.join(data_root, "odd")
+    tables = {name: read_table(spark, folder, name) for name in SURVEY_TABLES}
+    direct, quarantine = va.validate_survey(tables)
+    via_quarantine = va.counts_from_quarantine(quarantine)
+    assert sorted(direct.collect()) == sorted(via_quarantine.collect())
