@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoint files of tables no longer referenced are removed by Spark itself,
+    # so jobs that checkpoint reused tables do not fill the shared folder.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (de-duplication keys, per-household roll-ups) lives in
     # RocksDB on executor disk instead of the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
