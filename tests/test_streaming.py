@@ -74,3 +74,27 @@ def test_stream_state_handles_out_of_order_and_resent_rows(spark, scratch):
     want = fe.household_features(all_hh, all_persons)
     assert _canon(got) == _canon(want)
     assert sorted(r["id"] for r in got.collect()) == ["a", "b", "c"]
+
+
+def test_streamed_scores_equal_scoring_the_whole_table(spark, data_root, scratch):
+    from hogarlens.operators import encoding as enc
+    from hogarlens.operators import models as mo
+
+    folder = os.path.join(data_root, "sf0.001")
+    t = SurveyTables(spark, folder)
+    hh_dir, persons_dir = os.path.join(scratch, "hh"), os.path.join(scratch, "persons")
+    t.test_households.repartitionByRange(3, "received_at").write.parquet(hh_dir)
+    t.test_persons.repartition(3, "Orden").write.parquet(persons_dir)
+    got = jobs.streaming_test_scoring(spark, folder, hh_dir, persons_dir,
+                                      state_dir=os.path.join(scratch, "state"), files_per_trigger=1)
+
+    train = fe.household_features(t.train_households, t.train_persons)
+    levels = enc.fit_levels(train)
+    dm = enc.design_matrix(train, levels)
+    cp = mo.cross_products(dm.frame, len(dm.terms))[None]
+    fit = mo.fit_logit(mo.compress(dm.frame), len(dm.terms), cp.sample_sd(), jobs.CHOSEN_LAMBDA, jobs.CHOSEN_ALPHA)
+    coded = fe.household_features(t.test_households, t.test_persons, label=None).withColumn(
+        "features", enc.design_array(levels))
+    p = F.when(enc.complete_rows(coded), fit.probability())
+    want = coded.select("id", (p > 0.5).cast("int").alias("pobre"))
+    assert _canon(got) == _canon(want)
