@@ -100,3 +100,21 @@ def test_feature_plan_has_no_python_or_cartesian(spark, sf001):
     plan = fe.household_features(t.train_households, t.train_persons)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_feature_plan_prunes_columns_and_pushes_the_head_filter(spark, sf001):
+    import contextlib
+    import io
+    import re
+
+    t = SurveyTables(spark, sf001)
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        fe.household_features(t.train_households, t.train_persons).explain("formatted")
+    plan = buf.getvalue()
+    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert len(schemas) >= 2
+    # Only the feature inputs are read: no weights, domains or unused questionnaire items.
+    for unused in ("Fex_c", "Dominio", "P6090", "P5000", "Mes", "received_at"):
+        assert all(unused not in s for s in schemas), unused
+    assert "EqualTo(P6050,1)" in plan
