@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import SPACES, written
+from hogarlens.llm.tables import SPACES, only_rows, text_key, written
 
 FIRST_RUNS = 64  # runs that the rows are dealt to; their number halves log2(FAN_IN) times a level
 FAN_IN = 8  # runs merged into one at each level
@@ -27,8 +27,8 @@ def _merge(runs: DataFrame, run: Column) -> DataFrame:
             .agg(F.min("best").alias("best"), F.sum("n").alias("n")))
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256``.
+def duplicate_groups(docs: DataFrame) -> DataFrame:
+    """One row per input row: ``doc_id, keep_id, group_size, kept, text_sha256, row_key``.
 
     Texts are equal when they are identical without white space (SHA-256 and byte length of what
     remains). Of equal texts the row with the longest original text stays, then the smallest id.
@@ -41,13 +41,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     length and id (repeated rows) exactly one is kept. An empty table gives an empty result. Other
     columns are ignored.
     """
-    text = F.col(text_col)
     rows = written(docs.select(
-        F.col(id_col).alias("doc_id"),
-        F.coalesce(F.length(text), F.lit(0)).alias("n_chars"),
-        normalised(text).alias("plain"),
-        F.monotonically_increasing_id().alias("row"),
-    ).select("doc_id", "n_chars", "row", F.sha2("plain", 256).alias("text_sha256"),
+        "doc_id", F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"), normalised(F.col("text")).alias("plain"),
+        F.monotonically_increasing_id().alias("row"), text_key().alias("row_key"),
+    ).select("doc_id", "n_chars", "row", "row_key", F.sha2("plain", 256).alias("text_sha256"),
              F.octet_length("plain").alias("n_bytes")), "exact-dedup")
 
     best = F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id").isNull().alias("no_id"),
@@ -66,7 +63,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return rows.join(copied, _KEY, "left").select(
         "doc_id", F.when(single, F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),
         F.coalesce("copies", F.lit(1)).cast("long").alias("group_size"),
-        (single | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256")
+        (single | (F.col("row") == F.col("keep_row"))).alias("kept"), "text_sha256", "row_key")
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of equal texts; see :func:`duplicate_groups`."""
+    return only_rows(docs, duplicate_groups(docs).where("kept"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

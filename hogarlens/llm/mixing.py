@@ -96,6 +96,12 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: Sequence[f
                                         copies(F.col("draw")).cast("int").alias("copies"))
 
 
+def repeat_documents(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row as often as the mix takes it; see :func:`mix_sources`."""
+    mix = mix_sources(docs).where("copies > 0")
+    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document in the folder the mix takes."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")

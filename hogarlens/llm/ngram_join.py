@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hogarlens.llm.components import components
-from hogarlens.llm.tables import written
+from hogarlens.llm.tables import only_rows, text_key, written
 from hogarlens.llm.words import hashed_words, mixed, whole, windows
 
 N = 5  # words in a shingle
@@ -174,7 +174,7 @@ def near_duplicate_sets(docs: DataFrame) -> DataFrame:
     sets. Copies of one set count once. Neighbours in a tile are compared first; what they connect is
     not compared again, so a group of near copies costs about as many comparisons as it has members.
     """
-    keyed = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    keyed = docs.select("doc_id", text_key().alias("row_key"), "text")
     sets = written(keyed.mapInArrow(_make_sets(common_shingles(docs)), _SETS), "shingle-sets")
     owners = written(sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")),
                      "set-owners").join(sets.select("row_key", "n_shingles", "bits").dropDuplicates(["row_key"]), "row_key")
@@ -226,6 +226,17 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .alias("component_id"))
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
+
+    Texts without words stay; see :func:`similar_documents` for other odd rows.
+    """
+    found = written(near_duplicate_sets(docs), "near-duplicates")
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key")))
+    kept = found.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.row_key")
+    return only_rows(docs, kept.union(found.where("component is null").select("row_key")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of every document in the folder."""
     return similar_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -10,8 +10,7 @@ from hogarlens.llm.tables import in_order, slice_offsets, written
 SHARDS = 8
 
 
-def byte_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+def byte_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Cut the documents, in order of their ids, into ``shards`` shards of near-equal size.
 
     Returns ``doc_id, size, text_crc32, law, shard, slot, grown_shard`` for every row. ``size`` is
@@ -25,8 +24,8 @@ def byte_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
     Null texts have size 1 and the checksum of the empty text. Null ids come last; rows with the
     same id stay next to each other. Fewer documents than shards leave some shards empty.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    sizes = written(docs.select(F.col(id_col).alias("doc_id"),
+    text = F.coalesce("text", F.lit(""))
+    sizes = written(docs.select("doc_id",
                                 (F.octet_length(text).cast("long") + 1).alias("size"),
                                 F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")), "text-sizes")
     ordered = in_order(sizes, [F.col("doc_id").asc_nulls_last(), F.col("text_crc32"), F.col("size")],

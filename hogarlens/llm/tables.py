@@ -44,3 +44,14 @@ def slice_offsets(ordered: DataFrame, totals: dict[str, Column]) -> DataFrame:
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = ordered.groupBy("_slice").agg(*[F.sum(c).alias(n) for n, c in totals.items()])
     return sums.select("_slice", *[F.coalesce(F.sum(n).over(before), F.lit(0)).alias(n) for n in totals])
+
+
+def text_key() -> Column:
+    """Identifies a row by its id and text; only repeated rows share it."""
+    return F.xxhash64("doc_id", "text")
+
+
+def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose :func:`text_key` is in ``kept (row_key)``, one for each key."""
+    return docs.withColumn("_row_key", text_key()).join(
+        kept.select(F.col("row_key").alias("_row_key")), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
