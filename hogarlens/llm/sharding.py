@@ -31,13 +31,13 @@ def byte_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     ordered = in_order(sizes, [F.col("doc_id").asc_nulls_last(), F.col("text_crc32"), F.col("size")],
                        "byte-shards")
     offsets = slice_offsets(ordered, {"bytes_before": F.col("size"), "rows_before": F.lit(1)})
-    total = ordered.agg(F.sum("size").alias("total"))
+    total = ordered.agg(F.sum("size")).first()[0] or 1
 
     earlier = Window.partitionBy("_slice").orderBy("_index").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("bytes_before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
-    placed = (ordered.join(F.broadcast(offsets), "_slice").join(F.broadcast(total))  # a row per slice; one row
+    placed = (ordered.join(F.broadcast(offsets), "_slice")  # a row per slice
               .withColumn("start", start)
-              .withColumn("shard", F.expr(f"int((2 * start + size) * {int(shards)} div (2 * total))"))
+              .withColumn("shard", F.expr(f"int((2 * start + size) * {int(shards)} div (2 * {total}))"))
               .withColumn("position", F.col("rows_before") + F.col("_index")))
     firsts = placed.groupBy("shard").agg(F.min("position").alias("first"))
     return placed.join(F.broadcast(firsts), "shard").select(  # a row per shard
