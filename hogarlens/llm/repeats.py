@@ -7,11 +7,10 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import written
-from hogarlens.llm.words import hashed_words, windows
+from hogarlens.llm.words import hashed_words, mixed, windows
 
 LEAST = 20  # words that make a repeated passage
 GRAM = 8  # words of an anchor
@@ -51,17 +50,32 @@ def _seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _extend(shared: np.ndarray) -> Callable:
-    """The distinct windows of each document whose anchor may be shared (a bit set in ``shared``)."""
+    """The distinct windows of each document whose anchor may be shared (a bit set in ``shared``).
+
+    Where documents of one batch hold the same window, all but the first are ``settled``: they are
+    known to repeat it, and get a ``place`` of their own. Elsewhere a window meets its equals in one
+    ``place``, at most once for each batch.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("doc").to_numpy()
+            docs, passages = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
             for at, words, firsts in hashed_words(batch.column("text")):
                 found, own = _anchors(words, firsts)
                 hashes, _ = windows(words, firsts, LEAST)
                 slot = found & np.uint64(FILTER_BITS - 1)
                 keep = (shared[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-                yield _rows(keys[at:at + len(own) - 1], "passage",
-                            [np.unique(hashes[a:b][keep[a:b]]) for a, b in zip(own[:-1], own[1:])])
+                for i, (a, b) in enumerate(zip(own[:-1], own[1:])):
+                    passages.append(np.unique(hashes[a:b][keep[a:b]]))
+                    docs.append(np.full(len(passages[-1]), keys[at + i]))
+            doc, passage = np.concatenate(docs), np.concatenate(passages)
+            order = np.lexsort((doc, passage))
+            doc, passage = doc[order], passage[order]
+            first = np.concatenate(([0], np.flatnonzero(passage[1:] != passage[:-1]) + 1))[:len(doc)]
+            settled = doc > np.repeat(doc[first], np.diff(np.append(first, len(doc))))
+            place = np.where(settled, mixed(passage ^ mixed(doc.view(np.uint64))), passage)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (doc, passage.view(np.int64), place.view(np.int64), settled)],
+                                             ["doc", "passage", "place", "settled"])
     return run
 
 
@@ -104,8 +118,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every window of 20 words has an anchor, its smallest 8-word gram by hash. Documents are joined on
     the anchors they share; from there each match is extended both ways, window by window, and the
-    windows that touch make up the longest repeat. Windows meet by hash and keep just the smallest
-    id, so a passage in any number of documents costs one row for each, never a row per pair.
+    windows that touch make up the longest repeat. Equal windows meet by hash and are compared with
+    the smallest id among them, never pair by pair; those of one batch of documents are compared
+    before the shuffle, so a passage that very many documents share doesn't gather in one task.
 
     Null and empty texts have no words. A null id comes after all others. Rows with the same id count
     as the same document: neither repeats the other, so repeated rows get the same result. An empty
@@ -118,7 +133,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
               .agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high"))
     slot = f"(anchor & {FILTER_BITS - 1})"
     words = shared.groupBy(F.expr(f"int({slot} >> 6)").alias("at")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int({slot} & 63))")).alias("bits")).toPandas()  # at most FILTER_BITS / 64 rows
+        F.bit_or(F.expr(f"shiftleft(1L, int({slot} & 63))")).alias("bits")).toArrow()  # at most FILTER_BITS / 64 rows
     bits = np.zeros(FILTER_BITS // 64, np.int64)
     bits[words["at"].to_numpy()] = words["bits"].to_numpy()
     handle = docs.sparkSession.sparkContext.broadcast(bits.view(np.uint8))
@@ -126,9 +141,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _extend(handle.value)(batches)
 
-    passages = written(texts.mapInArrow(extend, "doc long, passage long"), "passages")
-    first = passages.groupBy("passage").agg(F.min("doc").alias("low"), F.max("doc").alias("high")).where("low < high")
-    repeated = (passages.join(first, "passage").where("doc > low").groupBy("doc")
+    first = F.min("doc").over(Window.partitionBy("place"))
+    repeated = (texts.mapInArrow(extend, "doc long, passage long, place long, settled boolean")
+                .withColumn("first", first).where("settled or doc > first").groupBy("doc")
                 .agg(F.collect_list("passage").alias("repeated")))  # no more than the document has windows
     return keyed.join(repeated, "doc", "left").select("doc_id", "text", "repeated").mapInArrow(
         _remove, "doc_id long, n_words long, n_removed long, kept_text string")
