@@ -18,6 +18,8 @@ PERCENT = 80  # least similarity, in per cent of the union
 
 COMMON_LEAST = 32  # a shingle counted this often is common ...
 COMMON_MOST = 1 << 20  # ... but only this many of the most frequent are treated so
+SMALL_TILE = 64  # members of a tile whose pairs are listed; larger tiles are compared as bit matrices ...
+TILE_ROWS = 1024  # ... in blocks of about this many members
 FILTER_BITS = 1 << 23  # of the filter that skips texts which no open pair needs
 
 _SETS = "doc_id long, row_key long, n_shingles long, set_id long, tokens array<long>, bits binary"
@@ -39,7 +41,7 @@ def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         parts = [windows(words, firsts, N)[0] for _, words, firsts in hashed_words(batch.column(0), lower=True)]
         found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        keep = counts > 2
+        keep = counts > 1
         yield pa.RecordBatch.from_arrays([found[keep].view(np.int64), counts[keep]], ["token", "n"])
 
 
@@ -59,13 +61,13 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
         if total > COMMON_MOST:
             least = 2 ** (level + 1)
             break
-    found = counts.where(F.col("n") >= least).select("token").toPandas()["token"].to_numpy(np.int64)
+    found = counts.where(F.col("n") >= least).select("token").toArrow()["token"].to_numpy()
     return np.sort(found.view(np.uint64))
 
 
 def _bitmap(tokens: np.ndarray) -> np.ndarray:
-    """A bitmap of at least two bits per token; its width is a power of two, so it can be folded."""
-    width = max(64, 1 << (2 * len(tokens) - 1).bit_length())
+    """A bitmap of at least four bits per token; its width is a power of two, so it can be folded."""
+    width = max(64, 1 << (4 * len(tokens) - 1).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(tokens & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits)
@@ -106,14 +108,42 @@ def _may_overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = []
         columns = [batch.column(c).to_pylist() for c in ("n_a", "n_b", "bits_a", "bits_b")]
         for n_a, n_b, a, b in zip(*columns):
-            a, b = (np.unpackbits(np.frombuffer(x, np.uint8)) for x in (a, b))
-            width = min(len(a), len(b))
-            a, b = (x.reshape(-1, width).any(axis=0) for x in (a, b))
-            most = min(n_a - np.count_nonzero(a & ~b), n_b - np.count_nonzero(b & ~a))
+            a, b = _folded([a, b])
+            most = min(n_a - int(np.bitwise_count(a & ~b).sum()), n_b - int(np.bitwise_count(b & ~a).sum()))
             keep.append(100 * most >= PERCENT * (n_a + n_b - most))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _folded(bitmaps: list[bytes]) -> np.ndarray:
+    """The bitmaps as rows of 64-bit words, all folded to the width of the narrowest."""
+    width = min(map(len, bitmaps))
+    return np.stack([np.bitwise_or.reduce(np.frombuffer(b, np.uint64).reshape(-1, width // 8), axis=0) for b in bitmaps])
+
+
+def _compare_tile(tile: pa.Table) -> pa.Table:
+    """All pairs between two blocks of a tile that may be similar and aren't connected yet.
+
+    Pairs of two members of the smaller band are left to the tile of that band.
+    """
+    ids, component, n, own, block = (tile[c].to_numpy() for c in ("set_id", "component", "n", "own", "block"))
+    bits = _folded(tile["bits"].to_pylist())
+    set_bits = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+    one = np.flatnonzero(block == block.min())
+    other = one if block.min() == block.max() else np.flatnonzero(block != block.min())
+    if not len(other):
+        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    common = np.zeros((len(one), len(other)), np.int64)
+    for a, b in zip(bits[one].T, bits[other].T):
+        common += np.bitwise_count(a[:, None] & b)
+    spare = n - set_bits  # members beyond one for each bit may be shared unseen
+    most = common + np.minimum(spare[one][:, None], spare[other])
+    keep = (100 + PERCENT) * most >= PERCENT * (n[one][:, None] + n[other])
+    keep &= (component[one][:, None] != component[other]) & (own[one][:, None] | own[other])
+    i, j = np.nonzero(keep)
+    a, b = ids[one[i]], ids[other[j]]
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def _needed_sets(needed: np.ndarray) -> Callable:
     """Reads (set texts) and gives the sorted shingles of those whose set may be needed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,9 +181,9 @@ def _links(pairs: DataFrame, owners: DataFrame, keyed: DataFrame) -> DataFrame:
 
     slot = F.pmod("row_key", F.lit(FILTER_BITS))
     needed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for byte, bits in wanted.groupBy(F.shiftright(slot, 3).alias("byte")).agg(  # at most a row per byte of the filter
-            F.bit_or(F.expr(f"shiftleft(1, int(pmod(row_key, {FILTER_BITS}) & 7))"))).toPandas().itertuples(index=False):
-        needed[byte] = bits
+    found = wanted.groupBy(F.shiftright(slot, 3).alias("byte")).agg(  # at most a row per byte of the filter
+        F.bit_or(F.expr(f"shiftleft(1, int(pmod(row_key, {FILTER_BITS}) & 7))")).alias("bits")).toArrow()
+    needed[found["byte"].to_numpy()] = found["bits"].to_numpy()
     members = (keyed.select("row_key", slot.alias("slot"), "text")
                .mapInArrow(_needed_sets(needed), "row_key long, members binary")
                .join(wanted, "row_key").dropDuplicates(["set_id"]).select("set_id", "members"))
@@ -162,6 +192,40 @@ def _links(pairs: DataFrame, owners: DataFrame, keyed: DataFrame) -> DataFrame:
                    .mapInArrow(_similar, "a long, b long"), "similar-pairs")
 
 
+def _in_both_bands(members: DataFrame) -> DataFrame:
+    """Every member once in the tile of its own band and once, as the smaller side, in the next."""
+    return members.withColumn("to", F.explode(F.array("band", F.col("band") + 1))).withColumn(
+        "own", F.col("to") == F.col("band"))
+
+
+def _pairs_in_small(members: DataFrame) -> DataFrame:
+    """Unconnected pairs (a, b) of tiles with few members: no more for a member than a tile has."""
+    left = _in_both_bands(members).select(
+        "token", F.col("to").alias("band"), F.col("n").alias("n_a"), F.col("at").alias("at_a"),
+        F.col("set_id").alias("a"), F.col("component").alias("component_a"))
+    # A pair is similar if it shares PERCENT / (100 + PERCENT) of both sizes; no more than what follows
+    # the first common shingle can be shared, so other pairs need not meet here.
+    needed = f"{PERCENT} * (n + n_a) <= {100 + PERCENT}"
+    return (members.join(left, ["token", "band"])
+            .where("component != component_a and (n_a < n or n_a = n and a < set_id)")
+            .where(f"{needed} * (n - at) and {needed} * (n_a - at_a)")
+            .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")))
+
+
+def _pairs_in_large(members: DataFrame, owners: DataFrame) -> DataFrame:
+    """Unconnected pairs (a, b) of tiles with many members that their bitmaps don't rule out.
+
+    A tile is cut into blocks, and each pair of blocks is compared in a task of its own.
+    """
+    blocks = F.ceil(F.col("members") / TILE_ROWS).cast("int")
+    spread = (_in_both_bands(members.join(owners.select("set_id", "bits"), "set_id"))
+              .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
+    return spread.select("token", "to", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
+                         "set_id", "component", "n", "own", "block", "bits").groupBy(
+        "token", "to", "i", "j").applyInArrow(_compare_tile, "a long, b long")
+
+
 def near_duplicate_sets(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``doc_id, row_key, n_shingles, set_id, component``.
 
@@ -179,30 +243,31 @@ def near_duplicate_sets(docs: DataFrame) -> DataFrame:
     owners = written(sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")),
                      "set-owners").join(sets.select("row_key", "n_shingles", "bits").dropDuplicates(["row_key"]), "row_key")
 
-    by_size = Window.partitionBy("token").orderBy("n", "set_id")
-    other = [F.coalesce(f("set_id").over(by_size) != F.col("set_id"), F.lit(False)) for f in (F.lag, F.lead)]
-    met = written(sets.select(F.explode("tokens").alias("token"), F.col("n_shingles").alias("n"), "set_id")
-                  .select("token", "n", "set_id", other[0].alias("after"), other[1].alias("before"),
-                          F.lag("set_id").over(by_size).alias("previous"), F.lag("n").over(by_size).alias("previous_n"))
-                  .where("after or before"), "shared-shingles")
-
-    near = met.where(f"after and 100 * previous_n >= {PERCENT} * n").select(
-        F.least("previous", "set_id").alias("a"), F.greatest("previous", "set_id").alias("b")).distinct()
+    by_token = Window.partitionBy("token").orderBy("set_id")
+    another = [F.coalesce(f("set_id").over(by_token) != F.col("set_id"), F.lit(False)) for f in (F.lag, F.lead)]
+    band = F.floor(F.log("n") / float(np.log(100 / PERCENT)) + 1e-9)
+    met = written(sets.select(F.posexplode("tokens").alias("at", "token"), F.col("n_shingles").alias("n"), "set_id")
+                  .withColumn("shared", another[0] | another[1]).where("shared")
+                  .select("token", band.alias("band"), "n", "at", "set_id").distinct(), "shared-shingles")
+
+    # First each member of a tile is compared with its centre: the one that meets most others over all
+    # tiles, which in a group of near copies is the least edited.
+    crowd = met.groupBy("token").agg(F.count("*").alias("members"))
+    meets = met.join(crowd, "token").groupBy("set_id").agg(F.sum("members").alias("meets"))
+    centre = (met.join(meets, "set_id").groupBy("token", "band")
+              .agg(F.min(F.struct(-F.col("meets"), F.col("set_id"))).alias("centre")).select("token", "band", "centre.set_id"))
+    near = (met.join(centre.withColumnRenamed("set_id", "centre"), ["token", "band"]).where("centre != set_id")
+            .select(F.least("centre", "set_id").alias("a"), F.greatest("centre", "set_id").alias("b")).distinct())
     links = _links(written(near, "near-pairs"), owners, keyed)
-    named = components(links)
 
-    # What is left: members of one tile that are not connected yet.
-    rest = (met.select("token", "n", "set_id").distinct()
-            .join(named.withColumnRenamed("node", "set_id"), "set_id", "left")
+    # ... then members that are not connected yet with each other, and with the next smaller band.
+    rest = (met.join(components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id")))
-    mixed_tokens = rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    band = F.floor(F.log("n") / float(np.log(100 / PERCENT)) + 1e-9)
-    rest = written(rest.join(mixed_tokens.select("token"), "token", "left_semi").withColumn("band", band), "open-tiles")
-    left = rest.select("token", F.explode(F.array("band", F.col("band") + 1)).alias("band"), F.col("n").alias("n_a"),
-                       F.col("set_id").alias("a"), F.col("component").alias("component_a"))
-    pairs = (rest.join(left, ["token", "band"])
-             .where(f"component != component_a and (n_a < n or n_a = n and a < set_id) and 100 * n_a >= {PERCENT} * n")
-             .select(F.least("a", "set_id").alias("a"), F.greatest("a", "set_id").alias("b")).distinct())
+    several = (rest.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.count("*").alias("members")).where("low < high"))
+    rest = written(rest.join(several.select("token", "members"), "token"), "open-tiles")
+    pairs = _pairs_in_small(rest.where(f"members <= {SMALL_TILE}")).union(
+        _pairs_in_large(rest.where(f"members > {SMALL_TILE}"), owners)).distinct()
     more = _links(written(pairs, "far-pairs"), owners, keyed)
     named = components(links.union(more))
     return sets.select("doc_id", "row_key", "n_shingles", "set_id").join(

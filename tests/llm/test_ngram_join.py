@@ -53,7 +53,10 @@ def made_texts():
     return rows
 
 
-def test_components_match_brute_force(documents):
+@pytest.mark.parametrize("small,block", [(64, 1024), (2, 1024), (2, 5)])
+def test_components_match_brute_force(documents, monkeypatch, small, block):
+    monkeypatch.setattr(ngram_join, "SMALL_TILE", small)
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", block)
     rows = made_texts()
     got = ngram_join.similar_documents(documents(rows).withColumn("component", F.lit(0)).repartition(4))
     assert sorted((tuple(r) for r in got.collect()), key=repr) == brute_force(rows)
