@@ -8,49 +8,30 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(24)
+_PANELS = 48
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _betacf(b, a, 1.0 - x) / b
+    """P(X <= x) for X ~ Beta(a, b) with a, b >= 1, by integrating the density over the shorter tail."""
+    if x <= 0.0 or x >= 1.0:
+        return float(x >= 1.0)
+    if x > a / (a + b):
+        return 1.0 - betainc(b, a, 1.0 - x)
+    # Left of its mean the density is negligible 40 standard deviations further out.
+    sd = math.sqrt(a * b / (a + b + 1.0)) / (a + b)
+    edges = np.linspace(max(0.0, x - 40.0 * sd), x, _PANELS + 1)
+    half = (edges[1] - edges[0]) / 2.0
+    t = (edges[:-1] + half)[:, None] + half * _NODES
+    log_density = (a - 1.0) * np.log(t) + (b - 1.0) * np.log1p(-t) + (
+        math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
+    return float((np.exp(log_density) * _WEIGHTS).sum() * half)
 
 
 def beta_ppf(q: float, a: float, b: float) -> float:

@@ -267,6 +267,36 @@ def decision_tree(rows: DataFrame, feature_names: list[str], label: str = "Pobre
     return tree.fit(data), data
 
 
+def tree_leaves(model, path: str, min_split: int = 20) -> DataFrame:
+    """``raw_leaf, leaf, p_poor`` for each leaf of a fitted tree, once splits of small nodes are undone.
+
+    All leaves below a node of fewer than ``min_split`` training rows become one, with that node's
+    share of poor rows. The nodes are read from the model as saved to ``path``.
+    """
+    spark = SparkSession.getActiveSession()
+    model.write().save(path)
+    nodes = {r["id"]: r for r in spark.read.parquet(f"{path}/data").select(
+        "id", "leftChild", "rightChild", "impurityStats").collect()}
+    rows, merged = [], -1
+    above: dict[int, tuple[int, float]] = {}  # of nodes below a merged one: its number and share
+    for i in sorted(nodes):  # parents come before children, leaves from left to right
+        node, total = nodes[i], sum(nodes[i]["impurityStats"])
+        leaf = above.get(i)
+        if leaf is None and (node["leftChild"] < 0 or total < min_split):
+            merged += 1
+            leaf = (merged, node["impurityStats"][1] / total)
+        if node["leftChild"] < 0:
+            rows.append((float(len(rows)), *leaf))
+        elif leaf:
+            above[node["leftChild"]] = above[node["rightChild"]] = leaf
+    return spark.createDataFrame(rows, "raw_leaf double, leaf int, p_poor double")
+
+
+def tree_scores(model, assembled: DataFrame, leaves: DataFrame) -> DataFrame:
+    """``assembled`` with the ``leaf`` and ``p_poor`` that :func:`tree_leaves` gives each row."""
+    return model.transform(assembled).withColumnRenamed("leaf", "raw_leaf").join(leaves, "raw_leaf")
+
+
 def depth_for_interaction(interaction_depth: int) -> int:
     """Tree depth whose leaf count is nearest that of ``interaction_depth`` splits."""
     return 2 if interaction_depth <= 4 else 3

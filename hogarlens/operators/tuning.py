@@ -156,7 +156,8 @@ def summarise(metrics: DataFrame) -> DataFrame:
 
 def choose(summary: DataFrame, metric: str = "accuracy_mean") -> dict:
     """Best mean metric; ties to the larger lambda, then the smaller alpha."""
-    best = summary.orderBy(F.desc_nulls_last(metric), F.desc("lambda"), F.asc("alpha")).first()
+    # Rounded, because the last digits of a mean depend on the order in which folds are added.
+    best = summary.orderBy(F.desc_nulls_last(F.round(metric, 12)), F.desc("lambda"), F.asc("alpha")).first()
     return best.asDict()
 
 

@@ -34,7 +34,9 @@ def bucketed_prefix_sums(df: DataFrame, group_cols: list[str], order_cols: list[
                                      .alias(f"__off_{c}") for c in sum_cols])
     within = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     scanned = data.select("*", *[F.sum(c).over(within).alias(f"__in_{c}") for c in sum_cols])
-    joined = scanned.join(offsets, keys)
+    # Rows whose group key is missing form a group of their own, as in the windows.
+    same = [F.col(f"s.`{k}`").eqNullSafe(F.col(f"o.`{k}`")) for k in keys]
+    joined = scanned.alias("s").join(offsets.alias("o"), same).select("s.*", *[f"__off_{c}" for c in sum_cols])
     return joined.select(*df.columns, *[(F.col(f"__off_{c}") + F.col(f"__in_{c}")).alias(f"{prefix}{c}")
                                         for c in sum_cols])
 

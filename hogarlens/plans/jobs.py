@@ -6,11 +6,9 @@ fresh folder under the session's checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +28,6 @@ from hogarlens.sources import validation as va
 from hogarlens.sources.tables import SCHEMAS, SURVEY_TABLES, SurveyTables, read_table
 
 
-log = logging.getLogger(__name__)
 
 PREDICTION_SCHEMA = T.StructType([T.StructField("id", T.StringType()), T.StructField("pobre", T.IntegerType())])
 
@@ -167,11 +164,11 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return enc.label_encode(hh)
 
 
-def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def design_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The model matrix; the number of incomplete rows it leaves out is written to ``dropped_rows``."""
     dm = enc.design_matrix(_reused_train_features(spark, data_dir))
-    # Counting the dropped rows is a job of its own; run it only when someone reads the log.
-    if log.isEnabledFor(logging.INFO):
-        log.info("design_matrix: %d incomplete rows dropped", dm.n_dropped)
+    out = out_dir or scratch_dir(spark, "design_matrix")
+    dm.incomplete.agg(F.count("*").alias("n_dropped")).write.mode("overwrite").parquet(f"{out}/dropped_rows")
     return dm.frame
 
 
@@ -254,7 +251,7 @@ def survey_ingest_validation(spark: SparkSession, data_dir: str, out_dir: str |
     _, quarantine = va.validate_survey(tables)
     quarantine.write.mode("overwrite").partitionBy("table_name").parquet(f"{out}/quarantine")
     # Counting the written quarantine (failing rows only) spares a second pass over the tables.
-    counts = va.counts_from_quarantine(spark.read.parquet(f"{out}/quarantine"))
+    counts = va.counts_from_quarantine(spark.read.schema(quarantine.schema).parquet(f"{out}/quarantine"))
     counts.write.mode("overwrite").parquet(f"{out}/rule_counts")
     return spark.read.parquet(f"{out}/rule_counts")
 
@@ -335,11 +332,10 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.select("id", "lone_female_head", "Pobre",
                        mo.nominal(enc.position_of("max_education", levels) - 1, "education_idx", levels),
                        F.col("n_children").cast("double").alias("n_children"),
-                       F.col("contributor_share"))
+                       F.col("contributor_share")).distinct()
     model, data = mo.decision_tree(rows, ["education_idx", "n_children", "contributor_share"])
-    scored = model.transform(data)
-    return scored.select("id", "lone_female_head", F.col("leaf").cast("int").alias("leaf"),
-                         vector_to_array("probability")[1].alias("p_poor"))
+    leaves = mo.tree_leaves(model, scratch_dir(spark, "decision_tree"))
+    return mo.tree_scores(model, data, leaves).select("id", "lone_female_head", "leaf", "p_poor")
 
 
 def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:

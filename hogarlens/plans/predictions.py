@@ -13,7 +13,6 @@ import itertools
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -198,20 +197,20 @@ def tree_auc_cutoff_predictions(spark: SparkSession, data_dir: str, out_dir: str
 
     needed = F.col("max_education").isNotNull() & F.col("n_children").isNotNull() & \
         F.col("contributor_share").isNotNull()
-    fit_rows = tree_rows(train.where(needed))
+    fit_rows = tree_rows(train.where(needed).distinct())
     names = ["education_idx", "n_children_d", "contributor_share"]
     model, data = mo.decision_tree(fit_rows, names)
-    scored = model.transform(data).select(F.lit("tree").alias("model"), "Pobre",
-                                          vector_to_array("probability")[1].alias("score"))
-    cutoff = me.roc_auc(scored).first()["roc_auc"]
     out = out_dir or scratch_dir(spark, "tree_auc_cutoff_predictions")
+    leaves = mo.tree_leaves(model, f"{out}/tree")
+    scored = mo.tree_scores(model, data, leaves).select(F.lit("tree").alias("model"), "Pobre", F.col("p_poor").alias("score"))
+    cutoff = me.roc_auc(scored).first()["roc_auc"]
     spark.createDataFrame([(float(cutoff),)], "training_roc_auc double").write.mode("overwrite").parquet(
         f"{out}/cutoff")
     log.info("tree_auc_cutoff_predictions: training ROC area %.6f used as cutoff", cutoff)
     complete_test = tree_rows(test.where(needed))
     from pyspark.ml.feature import VectorAssembler
     assembled = VectorAssembler(inputCols=names, outputCol="__x", handleInvalid="keep").transform(complete_test)
-    test_scored = model.transform(assembled).select("id", vector_to_array("probability")[1].alias("p"))
+    test_scored = mo.tree_scores(model, assembled, leaves).select("id", F.col("p_poor").alias("p"))
     missing = test.where(~needed).select("id", F.lit(None).cast("double").alias("p"))
     preds = test_scored.unionByName(missing).select("id", (F.col("p") > F.lit(cutoff)).cast("int").alias("pobre"))
     return _write_predictions(spark, preds, f"{out}/predictions", "Pobre")

@@ -1,89 +1,89 @@
 """Resumable day-by-day refresh of the labelled household feature table.
 
-Deliveries are the households received on one UTC calendar day, each with
-all its roster rows. Days are processed in order; each day's feature rows are
-written to their own partition of the feature table and the last completed
-day is recorded in a small progress table. After a stop, a new run reads the
-progress and continues with the next day, so no day is processed twice or
-skipped; a day interrupted before its progress was recorded is redone and
-its partition overwritten. The table read back keeps, per household id, the
-rows of its latest delivery day (a later delivery replaces earlier rows).
-
-Households and roster are staged once, partitioned by delivery day (the
-roster reaches its day through one join on ``id`` with the households' days),
-so each day reads only its own partitions of both: partition pruning replaces
-a scan of the whole household table and roster per day. Several consecutive days
-can share one Spark job (``days_per_job``); progress is still recorded per
-completed day range, in day order.
+A delivery is what one UTC calendar day's households consist of: their rows and all their roster
+rows. Every run compares the deliveries in its input with those already in the feature table, by a
+checksum kept beside the feature rows, and processes the days that are new or have changed, in
+order. Days that arrive after an earlier run, and late records for an earlier day, are so picked up;
+a day that is unchanged is never processed again. Feature rows and checksum of a day are committed
+together, so a stopped run continues with the first day that is missing. The table read back keeps,
+per household id, the rows of its latest delivery day.
+
+The days to process are first written partitioned by day, so that each job reads only its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hogarlens.operators import features as fe
 
+SALTS = 16  # parts that the roster rows of one household are dealt to in the join with its day
 
-def _progress_path(target: str) -> str:
-    return f"{target}/_progress"
 
-
-def last_completed_day(spark: SparkSession, target: str) -> dt.date | None:
+def _versions(spark: SparkSession, target: str) -> DataFrame | None:
+    """The feature rows of all days processed so far; None before the first."""
     try:
-        row = spark.read.parquet(_progress_path(target)).agg(F.max("last_day").alias("d")).first()
-    except Exception:  # no progress recorded yet
-        return None
-    return row["d"] if row else None
+        return spark.read.parquet(f"{target}/features")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def _record(spark: SparkSession, target: str, day: dt.date) -> None:
-    spark.createDataFrame([(day,)], "last_day date").write.mode("overwrite").parquet(_progress_path(target))
+def last_completed_day(spark: SparkSession, target: str) -> dt.date | None:
+    versions = _versions(spark, target)
+    return None if versions is None else versions.agg(F.max("day")).first()[0]
 
 
 def _with_day(households: DataFrame) -> DataFrame:
     return households.withColumn("day", F.to_date(F.col("received_at")))
 
 
-def stage_by_day(households: DataFrame, persons: DataFrame, target: str) -> None:
-    """Stage households and their roster rows partitioned by the household's delivery day.
+def deliveries(households: DataFrame, persons: DataFrame) -> DataFrame:
+    """``day, delivery``: a checksum of each day's household and roster rows, whatever their order."""
+    def checksum(df: DataFrame) -> Column:
+        return F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))
+    roster = persons.groupBy("id").agg(checksum(persons).alias("roster"))
+    return (_with_day(households).withColumn("row", F.xxhash64(*households.columns)).join(roster, "id", "left")
+            .groupBy("day").agg(F.sum(F.xxhash64("row", "roster").cast("decimal(38,0)")).alias("sum"), F.count("*").alias("n"))
+            .select("day", F.xxhash64("sum", "n").alias("delivery")))
+
 
-    Rows are range-partitioned on (day, id[, Orden]) before the write, so each
-    task writes the files of a few adjacent days (not one file per day per
-    task), and a hot day or a very large household still spreads over tasks.
-    """
+def _stage(households: DataFrame, persons: DataFrame, days: DataFrame, path: str) -> None:
+    """Write the households of ``days``, with their checksum, and their roster rows by delivery day."""
     parts = int(households.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    with_day = _with_day(households)
-    (with_day.repartitionByRange(parts, "day", "id")
-     .write.mode("overwrite").partitionBy("day").parquet(f"{target}/_households_by_day"))
-    days = with_day.select("id", "day")
-    (persons.join(days, "id").repartitionByRange(parts, "day", "id", "Orden")
-     .write.mode("overwrite").partitionBy("day").parquet(f"{target}/_roster_by_day"))
+    chosen = _with_day(households).join(F.broadcast(days), "day")  # a row per calendar day
+    (chosen.repartitionByRange(parts, "day", "id").write.partitionBy("day").parquet(f"{path}/households"))
+    owners = chosen.select("id", "day", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    (persons.withColumn("salt", F.pmod(F.xxhash64("Orden"), F.lit(SALTS)).cast("int")).join(owners, ["id", "salt"])
+     .drop("salt").repartitionByRange(parts, "day", "id", "Orden").write.partitionBy("day").parquet(f"{path}/roster"))
 
 
 def refresh(spark: SparkSession, households: DataFrame, persons: DataFrame, target: str,
             stop_after_days: int | None = None, days_per_job: int = 30) -> int:
-    """Process the delivery days after the last completed one; returns the number processed."""
-    done = last_completed_day(spark, target)
-    if done is None:
-        stage_by_day(households, persons, target)
-    staged = spark.read.parquet(f"{target}/_households_by_day")
-    # The day list is read from the partition column alone; at most one row per calendar day.
-    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-    todo = [d for d in days if done is None or d > done]
-    if stop_after_days is not None:
-        todo = todo[:stop_after_days]
-    roster = spark.read.parquet(f"{target}/_roster_by_day")
+    """Process the delivery days that are new or changed; returns their number."""
+    found = deliveries(households, persons)
+    versions = _versions(spark, target)
+    if versions is not None:
+        found = found.join(versions.select("day", "delivery").distinct(), ["day", "delivery"], "left_anti")
+    todo = [tuple(r) for r in found.orderBy("day").collect()][:stop_after_days]  # at most one row per calendar day
+    if not todo:
+        return 0
+    path = f"{target}/_staged/{uuid.uuid4().hex}"
+    _stage(households, persons, spark.createDataFrame(todo, "day date, delivery long"), path)
+    staged, roster = spark.read.parquet(f"{path}/households"), spark.read.schema(
+        persons.schema.add("day", "date")).parquet(f"{path}/roster")
     for start in range(0, len(todo), days_per_job):
-        chunk = todo[start:start + days_per_job]
-        hh = staged.where(F.col("day").isin(chunk))
-        ros = roster.where(F.col("day").isin(chunk)).drop("day")
-        feats = fe.household_features(hh, ros, extra_household_columns=("day",))
+        chunk = [day for day, _ in todo[start:start + days_per_job]]
+        feats = fe.household_features(staged.where(F.col("day").isin(chunk)), roster.where(F.col("day").isin(chunk)).drop("day"),
+                                      extra_household_columns=("day", "delivery"))
         (feats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(f"{target}/features"))
-        _record(spark, target, chunk[-1])
     return len(todo)
 
 
@@ -91,4 +91,4 @@ def current_table(spark: SparkSession, target: str) -> DataFrame:
     """The feature table: per household id, the rows of its latest delivery day."""
     versions = spark.read.parquet(f"{target}/features")
     newest = versions.groupBy("id").agg(F.max("day").alias("day"))
-    return versions.join(newest, ["id", "day"]).drop("day")
+    return versions.join(newest, ["id", "day"]).drop("day", "delivery")

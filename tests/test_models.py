@@ -81,3 +81,15 @@ def test_prefix_accuracy_equals_tree_by_tree_sums(spark, design):
     full = mo.poor_probability(model, df).agg(
         F.avg(((F.col("p_poor") > 0.5).cast("int") == F.col("Pobre")).cast("double"))).first()[0]
     assert abs(got[12] - full) < 1e-12
+
+
+def test_tree_splits_no_small_node(spark, sf001):
+    from hogarlens.plans import jobs
+    tree = jobs.decision_tree(spark, sf001)
+    assert tree.count() == tree.select("id", "lone_female_head").distinct().count()
+    poor = jobs.household_features_train(spark, sf001).select("id", "lone_female_head", "Pobre").distinct()
+    leaves = tree.join(poor, ["id"]).where(tree.lone_female_head.eqNullSafe(poor.lone_female_head)).groupBy("leaf", "p_poor").agg(
+        {"Pobre": "avg", "id": "count"}).collect()
+    assert len({r["leaf"] for r in leaves}) == len(leaves) > 10
+    assert min(r["count(id)"] for r in leaves) >= 7
+    assert max(abs(r["avg(Pobre)"] - r["p_poor"]) for r in leaves) < 1e-9

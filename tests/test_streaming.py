@@ -29,6 +29,16 @@ def test_refresh_resumes_without_repeating_days(spark, sf001, scratch):
     assert _canon(rf.current_table(spark, target)) == _canon(want)
 
 
+def test_refresh_takes_later_deliveries_and_late_records(spark, sf001, scratch):
+    t = SurveyTables(spark, sf001)
+    target = os.path.join(scratch, "refresh")
+    early = t.train_households.where("received_at < '2018-07-01' and id not like '7%'")
+    first = rf.refresh(spark, early, t.train_persons, target, days_per_job=200)
+    assert 0 < first == early.select(F.to_date("received_at")).distinct().count()
+    assert rf.refresh(spark, t.train_households, t.train_persons, target, days_per_job=200) > 0
+    assert _canon(rf.current_table(spark, target)) == _canon(fe.household_features(t.train_households, t.train_persons))
+
+
 def test_stream_restart_neither_loses_nor_repeats(spark, sf001, scratch):
     t = SurveyTables(spark, sf001)
     hh_dir, persons_dir = os.path.join(scratch, "hh"), os.path.join(scratch, "persons")

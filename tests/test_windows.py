@@ -26,3 +26,9 @@ def test_running_sum_matches_direct(spark, rows, width, parts):
     df = spark.createDataFrame([(g, pos, v) for pos, (g, v) in enumerate(rows)], "g string, pos int, v int")
     got = running_sum(df.repartition(parts), "v", ["g"], "pos", bucket_width=width).collect()
     assert {(r["g"], r["pos"]): r["running_sum"] for r in got} == _direct(rows)
+
+
+def test_running_sum_keeps_rows_without_group(spark):
+    df = spark.createDataFrame([(None, 1, 2), (None, 2, 3), ("a", 1, 5)], "g string, pos int, v int")
+    got = running_sum(df, "v", ["g"], "pos", bucket_width=2).collect()
+    assert {(r["g"], r["pos"], r["running_sum"]) for r in got} == {(None, 1, 2), (None, 2, 5), ("a", 1, 5)}
