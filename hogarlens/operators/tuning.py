@@ -3,13 +3,13 @@
 Plan:
 
 * every labelled row gets a fold (:func:`hogarlens.operators.encoding.stratified_folds`);
-* rows are compressed to (vector, label, fold) with a weight and kept in
-  memory: each fit then reads only distinct rows;
+* rows are compressed to (vector, label, fold) with a weight, so that each
+  pass reads only distinct rows;
 * one grouped cross-product aggregate gives every fold's column moments, so
   the training part of fold k (all rows minus fold k) is scaled by its own
   sample standard deviations without another pass;
-* the grid x fold fits are MLlib jobs submitted from a small thread pool so
-  several run at once;
+* all grid x fold fits share their passes over the rows
+  (:mod:`hogarlens.operators.penalized`);
 * the fitted coefficients (grid x folds rows, a size fixed by the grid)
   are broadcast to the rows, which are scored held-out with plain column
   arithmetic, and metrics are aggregated per grid point and fold.
@@ -18,23 +18,20 @@ Plan:
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hogarlens.operators import metrics as me
 from hogarlens.operators import models as mo
+from hogarlens.operators import penalized
 from hogarlens.operators.encoding import stratified_folds
 
 FOLDS = 5
 FIT_THREADS = 8
-# Fits inside the search stop at a looser tolerance; coefficients agree with
-# tight fits to about six decimals, far below fold-to-fold variation.
-CV_TOL = 1e-6
-CV_MAX_ITER = 200
-ROWS_PER_PARTITION = 200_000
+ROWS_PER_PARTITION = 10_000
 
 
 def log_grid(start_exp: float, end_exp: float, n: int) -> list[float]:
@@ -62,14 +59,12 @@ class CrossValidation:
     moments: dict              # fold -> CrossProducts of that fold
     total: mo.CrossProducts
 
-    def training_sd(self, fold: int | None) -> np.ndarray:
-        if fold is None:
-            return self.total.sample_sd()
+    def training_part(self, fold: int | None) -> mo.CrossProducts:
+        """Moments of all rows outside ``fold``."""
         part = self.moments.get(fold)
         if part is None:
-            return self.total.sample_sd()
-        cp = mo.CrossProducts(self.total.xtx - part.xtx, self.total.xty - part.xty, self.total.yty - part.yty)
-        return cp.sample_sd()
+            return self.total
+        return mo.CrossProducts(self.total.xtx - part.xtx, self.total.xty - part.xty, self.total.yty - part.yty)
 
 
 def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: str = "Pobre") -> CrossValidation:
@@ -77,10 +72,8 @@ def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: s
     folds = stratified_folds(design, k=k, seed=seed, label=label)
     rows = design.join(folds.select("id", "fold"), "id")
     compressed = mo.compress(rows, label=label, extra=["fold"]).checkpoint()
-    # Many small fits read this table; one partition per ROWS_PER_PARTITION rows keeps
-    # each optimiser pass to few tasks while large tables still spread over the cluster.
-    n = compressed.count()
-    compressed = compressed.repartition(max(1, n // ROWS_PER_PARTITION + 1)).cache()
+    # Every pass of the fits reads this table; few rows need few tasks, large tables spread over the cluster.
+    compressed = compressed.repartition(compressed.count() // ROWS_PER_PARTITION + 1).checkpoint()
     moments = mo.cross_products(compressed, p, label=label, weight="w", group="fold")
     xtx = sum(m.xtx for m in moments.values())
     xty = sum(m.xty for m in moments.values())
@@ -88,23 +81,26 @@ def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: s
     return CrossValidation(rows, compressed, p, moments, mo.CrossProducts(xtx, xty, yty))
 
 
-def fit_grid(cv: CrossValidation, grid: list[tuple[float, float]], k: int = FOLDS, label: str = "Pobre",
-             threads: int = FIT_THREADS) -> dict[tuple[float, float, int], mo.LogitFit]:
-    """Fit every (alpha, lambda) on every fold's training part."""
-    tasks = [(a, lam, fold) for a, lam in grid for fold in range(1, k + 1)]
+def _fit(cv: CrossValidation, tasks: list[tuple[float, float, int]], label: str) -> list[mo.LogitFit]:
+    """One fit per (alpha, lambda, fold left out); fold 0 leaves out nothing."""
+    alpha, lam, folds = (np.array(c) for c in zip(*tasks))
+    parts = {fold: cv.training_part(fold) for fold in set(folds.tolist())}
+    of = [parts[fold] for fold in folds.tolist()]
+    rows = cv.compressed.select("features", F.col(label).cast("double"), F.col("fold").cast("int"), "w")
+    coefs = penalized.fit_all(rows, alpha, lam, folds, np.array([m.sample_sd() for m in of]),
+                              np.array([m.n for m in of]), np.array([m.xty[0] for m in of]))
+    return [mo.LogitFit(float(c[0]), c[1:].tolist()) for c in coefs]
 
-    def run(task):
-        a, lam, fold = task
-        part = cv.compressed.where(F.col("fold") != fold)
-        return task, mo.fit_logit(part, cv.p, cv.training_sd(fold), lam, a, label=label, tol=CV_TOL,
-                                  max_iter=CV_MAX_ITER)
 
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        return dict(pool.map(run, tasks))
+def fit_grid(cv: CrossValidation, grid: list[tuple[float, float]], k: int = FOLDS,
+             label: str = "Pobre") -> dict[tuple[float, float, int], mo.LogitFit]:
+    """Fit every (alpha, lambda) on every fold's training part."""
+    tasks = [(a, lam, fold) for a, lam in grid for fold in range(1, k + 1)]
+    return dict(zip(tasks, _fit(cv, tasks, label)))
 
 
 def coefficient_frame(spark: SparkSession, fits: dict) -> DataFrame:
-    rows = [(a, lam, fold, fit.intercept, [0.0 if c is None else float(c) for c in fit.coefficients])
+    rows = [(a, lam, fold, fit.intercept, fit.coefficients)
             for (a, lam, fold), fit in fits.items()]
     return spark.createDataFrame(rows, "alpha double, lambda double, fold int, intercept double, "
                                        "coefs array<double>")
@@ -154,6 +150,21 @@ def summarise(metrics: DataFrame) -> DataFrame:
         F.avg("sensitivity").alias("sensitivity_mean"), F.avg("specificity").alias("specificity_mean"))
 
 
+def all_metrics(oof: DataFrame, label: str = "Pobre") -> DataFrame:
+    """Mean, sample sd and number of defined folds of nine metrics per grid point, long form.
+
+    The metrics are those of :func:`hogarlens.operators.metrics.metric_bundle`, not poor being the event.
+    """
+    fit = F.concat_ws(" ", F.col("alpha"), F.col("lambda"), F.col("fold"))
+    scored = oof.select("alpha", "lambda", fit.alias("model"), label, F.col("p_poor").alias("score")).checkpoint()
+    bundle = me.metric_bundle(scored.drop("alpha", "lambda"))
+    names = [c for c in bundle.columns if c != "model"]
+    long = scored.select("alpha", "lambda", "model").distinct().join(bundle, "model").unpivot(
+        ["alpha", "lambda"], names, "metric", "value")
+    return long.groupBy("alpha", "lambda", "metric").agg(
+        F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.count("value").cast("int").alias("n_folds"))
+
+
 def choose(summary: DataFrame, metric: str = "accuracy_mean") -> dict:
     """Best mean metric; ties to the larger lambda, then the smaller alpha."""
     # Rounded, because the last digits of a mean depend on the order in which folds are added.
@@ -162,7 +173,7 @@ def choose(summary: DataFrame, metric: str = "accuracy_mean") -> dict:
 
 
 def refit(cv: CrossValidation, alpha: float, lam: float, label: str = "Pobre") -> mo.LogitFit:
-    return mo.fit_logit(cv.compressed, cv.p, cv.training_sd(None), lam, alpha, label=label)
+    return _fit(cv, [(alpha, lam, 0)], label)[0]
 
 
 def n_terms(fit: mo.LogitFit) -> int:

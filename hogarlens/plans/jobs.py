@@ -424,6 +424,34 @@ def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return oof.select("alpha", "lambda", "id", "lone_female_head", "fold", "p_poor", "predicted")
 
 
+def enet_cv_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fold coefficients and held-out scores of the 30-point search, written as one table and read back."""
+    dm = _design(spark, data_dir)
+    cv = tu.prepare(dm.frame, len(dm.terms))
+    coefs = tu.coefficient_frame(spark, tu.fit_grid(cv, tu.accuracy_grid()))
+    terms = F.array(*[F.lit(t) for t in [mo.INTERCEPT, *dm.terms]])
+    estimates = F.concat(F.array("intercept"), "coefs")
+    coefficients = coefs.select("alpha", "lambda", "fold", F.inline(F.arrays_zip(
+        terms.alias("term"), estimates.alias("estimate")))).withColumn("kind", F.lit("coefficient"))
+    scores = tu.out_of_fold(cv, coefs).withColumn("kind", F.lit("score"))
+    out = out_dir or scratch_dir(spark, "enet_cv_search")
+    coefficients.unionByName(scores, allowMissingColumns=True).select(
+        "kind", "alpha", "lambda", "fold", "term", "estimate", "id", "lone_female_head", "p_poor").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def enet_cv_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine cross-validated metrics of every grid point of both elastic-net searches."""
+    dm = _design(spark, data_dir)
+    cv = tu.prepare(dm.frame, len(dm.terms))
+
+    def search(name: str, grid: list[tuple[float, float]]) -> DataFrame:
+        oof = tu.out_of_fold(cv, tu.coefficient_frame(spark, tu.fit_grid(cv, grid)))
+        return tu.all_metrics(oof).select(F.lit(name).alias("search"), "*")
+
+    return search("accuracy", tu.accuracy_grid()).unionByName(search("specificity", tu.specificity_grid()))
+
+
 def _chosen_enet(spark: SparkSession, data_dir: str, grid=None, metric: str = "accuracy_mean"):
     dm, cv, oof = _enet_search(spark, data_dir, grid or tu.accuracy_grid())
     summary = tu.summarise(tu.fold_metrics(oof, event=0))

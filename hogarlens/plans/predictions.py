@@ -29,6 +29,8 @@ from hogarlens.sources.tables import SurveyTables
 
 log = logging.getLogger(__name__)
 
+FIT_THREADS = 8  # boosted fits submitted side by side
+
 # Boosting grids of the regularised (second-order style) booster, as axes.
 BOOSTING_GRID = {
     "rounds": [100, 250], "depth": [2, 4], "eta": [0.01, 0.05], "gamma": [0.0, 1.0],
@@ -233,7 +235,7 @@ def _split_rounds(point: dict) -> tuple[tuple, int]:
 
 
 def cv_boosting(spark: SparkSession, folds_data: dict[int, tuple[DataFrame, DataFrame]], grid: list[dict],
-                rows_hint: int, seed: int = 123, threads: int = tu.FIT_THREADS) -> DataFrame:
+                rows_hint: int, seed: int = 123, threads: int = FIT_THREADS) -> DataFrame:
     """Mean held-out accuracy per grid point; ``folds_data`` maps fold -> (train part, held-out part),
     both with ``features`` and ``Pobre``.
 
