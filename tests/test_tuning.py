@@ -60,3 +60,14 @@ def test_specificity_search_writes_every_test_household(spark, sf001, scratch):
     assert preds.count() == jobs.household_features_test(spark, sf001).count()
     assert {r["pobre"] for r in preds.distinct().select("pobre").collect()} <= {0, 1, None}
     assert spark.read.parquet(f"{scratch}/out/cv_results").count() == 300
+
+
+def test_cross_validated_metrics_cover_both_grids(spark, sf001):
+    metrics = jobs.enet_cv_metrics(spark, sf001).toPandas()
+    assert len(metrics) == 330 * 9
+    assert not metrics.duplicated(["search", "alpha", "lambda", "metric"]).any()
+    wide = metrics[metrics.search == "accuracy"].pivot(index=["alpha", "lambda"], columns="metric", values="mean")
+    assert (wide.sensitivity - wide.recall).abs().max() < 1e-12
+    grid = jobs.grid_search_cv(spark, sf001).toPandas().set_index(["alpha", "lambda"]).sort_index()
+    assert (wide.sort_index().accuracy - grid.accuracy_mean).abs().max() < 1e-12
+    assert (wide.sort_index().kappa - grid.kappa_mean).abs().max() < 1e-12
