@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hogarlens.functions.expressions import EDUCATION_LABELS, TENURE_LABELS, recode
 from hogarlens.operators.features import CATEGORICAL, FEATURES, NUMERIC
+from hogarlens.operators.windows import bucketed_prefix_sums
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 HISTOGRAM_BINS = 30
@@ -213,3 +214,42 @@ def weighted_poverty_by_domain(households: DataFrame, domains: DataFrame, label:
     joined = per.join(domains.select("Depto", "Dominio", "area"), "Depto", "left")
     return joined.select("Depto", "Dominio", "area", "n_households", "weighted_households",
                          F.try_divide(F.col("__poor"), F.col("weighted_households")).alias("poverty_rate"))
+
+
+def sample_shift(train: DataFrame, test: DataFrame) -> DataFrame:
+    """One row per feature: how far its distribution in ``test`` is from that in ``train``.
+
+    ``distance`` is half the summed difference of the level shares for categorical features and the
+    largest difference of the cumulative shares for numeric ones; it is null when a sample has no
+    value. ``n_unseen`` counts test rows with a level that ``train`` lacks. Rows are counted per
+    distinct value first; the rest works on those counts.
+    """
+    def values(rows: DataFrame, in_test: int) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in FEATURES])
+        return rows.select(F.inline(pairs), F.lit(1 - in_test).alias("train"), F.lit(in_test).alias("test"))
+
+    counts = values(train, 0).unionByName(values(test, 1)).groupBy("feature", "x").agg(
+        F.sum("train").alias("train"), F.sum("test").alias("test"))
+    known = F.col("x").isNotNull()
+    totals = counts.groupBy("feature").agg(
+        *[F.sum(F.when(known, F.col(c)).otherwise(0)).alias(f"n_{c}") for c in ("train", "test")],
+        *[F.sum(c).alias(f"rows_{c}") for c in ("train", "test")],
+        F.sum(F.when(known & (F.col("train") == 0), F.col("test")).otherwise(0)).alias("unseen"))
+    ordered = bucketed_prefix_sums(counts.where(known), ["feature"], ["x"], F.floor(F.col("x") * 64), ["train", "test"])
+
+    def gap(a: str, b: str) -> Column:
+        return F.abs(F.try_divide(F.col(a), F.col("n_train")) - F.try_divide(F.col(b), F.col("n_test")))
+
+    gaps = ordered.join(totals, "feature").groupBy("feature").agg(
+        (F.sum(gap("train", "test")) / 2).alias("between_levels"), F.max(gap("cum_train", "cum_test")).alias("cumulative"))
+    categorical = F.col("feature").isin(CATEGORICAL)
+    every = train.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in FEATURES])).alias("feature"))
+
+    def null_share(sample: str) -> Column:
+        return F.try_divide(F.col(f"rows_{sample}") - F.col(f"n_{sample}"), F.col(f"rows_{sample}"))
+
+    return every.join(totals, "feature", "left").join(gaps, "feature", "left").select(
+        "feature", *[F.coalesce(f"n_{c}", F.lit(0)).alias(f"n_{c}") for c in ("train", "test")],
+        *[null_share(c).alias(f"null_share_{c}") for c in ("train", "test")],
+        F.when(categorical, F.col("between_levels")).otherwise(F.col("cumulative")).alias("distance"),
+        F.when(categorical, F.coalesce("unseen", F.lit(0))).alias("n_unseen"))

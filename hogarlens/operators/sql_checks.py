@@ -92,6 +92,8 @@ def query(name: str) -> str | None:
         return _strip(sql_text(name)).format(features=f"({features('train')})")
     if name in {"category_levels", "standardize"}:
         return _strip(sql_text(name)).format(features=f"({features('train')})")
+    if name == "train_test_shift":
+        return _strip(sql_text(name)).format(train=features("train"), test=features("test"))
     if name == "minority_knn":
         return _strip(sql_text(name)).format(features=f"({features('train')})", levels=query("category_levels"))
     if name == "ordinal_encode":

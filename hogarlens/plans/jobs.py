@@ -144,6 +144,11 @@ def descriptive_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(out)
 
 
+def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the features of the unlabelled households differ from those of the labelled ones."""
+    return pr.sample_shift(_train_features(spark, data_dir), _test_features(spark, data_dir))
+
+
 # -- encodings -------------------------------------------------------------------------
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -401,6 +406,31 @@ def smote_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def smote_knn_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The neighbour lists that oversampling uses when each fold is held out, with the folds of both ends.
+
+    The rarer label is that of the rows left for training (0 if both are equally frequent).
+    """
+    rows = _ordinal_rows(spark, data_dir)
+    folds = enc.stratified_folds(rows.select("id", "Pobre"), k=k).select("id", "fold").checkpoint()
+    tagged = rows.join(folds, "id").checkpoint()
+    sizes = {(r["fold"], r["Pobre"]): r["count"] for r in tagged.groupBy("fold", "Pobre").count().collect()}
+
+    def one_fold(fold: int) -> DataFrame:
+        left = {label: sum(n for (f, c), n in sizes.items() if f != fold and c == label) for label in (0, 1)}
+        rare = 1 if left[1] < left[0] else 0
+        part = tagged.where((F.col("fold") != fold) & (F.col("Pobre") == rare)).select("id", "flag", "v")
+        return nb.long_neighbours(nb.neighbour_lists(part, k=5, decimals=9)).select(F.lit(fold).alias("fold"), "*")
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        lists = reduce(DataFrame.unionByName, pool.map(one_fold, range(1, k + 1)))
+    own = folds.withColumnRenamed("fold", "own_fold")
+    other = folds.select(F.col("id").alias("neighbour_id"), F.col("fold").alias("neighbour_fold"))
+    return lists.join(own, "id").join(other, "neighbour_id").select(
+        "fold", "id", "lone_female_head", "own_fold", "rank", "neighbour_id", "neighbour_flag", "neighbour_fold",
+        "distance")
+
+
 # -- tuning and scoring ------------------------------------------------------------------
 
 def _enet_search(spark: SparkSession, data_dir: str, grid: list[tuple[float, float]]):

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hogarlens.operators import neighbours as nb
+from hogarlens.plans import jobs
 
 
 def _brute(rows, k):
@@ -84,3 +85,33 @@ def test_smote_points_lie_on_segments(spark, made_up_rows):
                 ok = True
                 break
         assert ok
+
+
+def _nearest(pdf):
+    return pdf.groupby(["id", "lone_female_head"]).distance
+
+
+def test_approximate_search_finds_nine_tenths_of_the_survey_neighbours(spark, sf001):
+    exact, found = jobs.minority_knn(spark, sf001).toPandas(), jobs.minority_knn_approx(spark, sf001).toPandas()
+    farthest = _nearest(exact).max().rename("farthest")
+    near = found.join(farthest, on=["id", "lone_female_head"])
+    assert (near.distance <= near.farthest + 1e-9).sum() >= 0.9 * len(exact)
+    assert set(_nearest(found).groups) == set(_nearest(exact).groups)
+
+
+def test_neighbours_within_folds_match_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    found = jobs.smote_knn_within_folds(spark, folder).toPandas()
+    assert not (found.own_fold == found.fold).any() and not (found.neighbour_fold == found.fold).any()
+    fold_of = dict(zip(found.id, found.own_fold))
+    rows = [(r["id"], r["flag"], r["v"]) for r in jobs._minority(jobs._ordinal_rows(spark, folder)).collect()]
+    for fold, lists in found.groupby("fold"):
+        part = [r for r in rows if fold_of[r[0]] != fold]
+        want = {}
+        for i, flag, v in part:
+            others = sorted((round(math.dist(v, w), 9), j, g) for j, g, w in part if (j, g) != (i, flag))
+            want[i, flag] = [(j, g) for _, j, g in others[:5]]
+        got = {}
+        for r in lists.sort_values("rank").itertuples():
+            got.setdefault((r.id, r.lone_female_head), []).append((r.neighbour_id, r.neighbour_flag))
+        assert got == want
