@@ -2,7 +2,7 @@
 
 Categorical features are small-cardinality codes. Their sorted level lists
 are learned on the labelled sample with one ``distinct`` aggregate and read
-back to the driver (a bounded summary, guarded by ``MAX_LEVELS``); encodings
+back to the driver (a questionnaire has only a few codes per question); encodings
 then become CASE expressions compiled into the projection, so no join, and in
 particular no shuffle keyed on a handful of code values, is needed.
 """
@@ -18,8 +18,6 @@ from hogarlens.functions.expressions import CLASS_NAMES, recode
 from hogarlens.operators.features import CATEGORICAL, FEATURES, NUMERIC
 from hogarlens.operators.windows import bucketed_prefix_sums
 
-MAX_LEVELS = 10_000
-
 
 def _distinct_levels(features: DataFrame, columns: list[str]) -> DataFrame:
     return features.select(F.explode(F.array(*[
@@ -38,15 +36,10 @@ def category_levels(features: DataFrame, columns: list[str] = CATEGORICAL) -> Da
 def fit_levels(features: DataFrame, columns: list[str] = CATEGORICAL) -> dict[str, list[int]]:
     """Sorted level lists per categorical column, learned from ``features``.
 
-    Only the distinct codes reach the driver; a column with more than
-    ``MAX_LEVELS`` codes is refused as not categorical.
+    Only the distinct codes reach the driver; pass columns of questionnaire codes, not of free values.
     """
-    distinct = _distinct_levels(features, columns)
-    n = distinct.count()
-    if n > MAX_LEVELS * len(columns):
-        raise ValueError(f"more than {MAX_LEVELS} levels per column; not categorical codes")
     levels: dict[str, list[int]] = {c: [] for c in columns}
-    for row in distinct.collect():
+    for row in _distinct_levels(features, columns).collect():
         levels[row["variable"]].append(row["level"])
     return {c: sorted(v) for c, v in levels.items()}
 
