@@ -38,14 +38,19 @@ MOST_COST = 30.0  # of a tag that labelled pages have only outside their article
 MOST_TAGS = 500  # tags with a cost of their own
 
 
-def _pieces(page: str) -> Iterator[tuple[str, str, bool]]:
-    """Tags and texts in order: (tag or "", text, whether it lies in an element kept aside)."""
+def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
+    """Tags and texts in order: (tag or "", text, whether it lies in an element kept aside, in an article).
+
+    The tags of an article element itself do not lie in it.
+    """
     outer, depth = "", 0  # the outermost element kept aside, and how many of its kind are open
+    articles = 0  # open ones
     for part in _PARTS.finditer(page):
         tag = (part[3] or "").lower()
         if tag:
             if part[2]:
-                yield tag, "", bool(outer)
+                articles = max(0, articles - (tag == "article"))
+                yield tag, "", bool(outer), articles > 0 and tag != "article"
                 if tag == outer:
                     depth -= 1
                     outer = outer if depth else ""
@@ -58,28 +63,30 @@ def _pieces(page: str) -> Iterator[tuple[str, str, bool]]:
                 names = {w for m in _NAMES.findall(part[4]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
                 if tag in ASIDE or (tag not in MAIN and (names & ASIDE_NAMES or _HIDDEN.search(part[4]))):
                     outer, depth = tag, 1
-            yield tag, "", bool(outer)
+            yield tag, "", bool(outer), articles > 0 and tag != "article"
+            articles += tag == "article"
         elif part[0][0] != "<" or part[0] == "<":
-            yield "", part[0], bool(outer)
+            yield "", part[0], bool(outer), articles > 0
 
 
 def main_text(page: str, costs: Mapping[str, float]) -> str:
     """The blocks of the page's best region, joined by empty lines.
 
-    Each word scores 1 and each tag minus its cost; elements kept aside score nothing, so that an
-    advert does not split an article. One scan finds the contiguous region with the highest sum; the
-    first of equals counts.
+    Each word scores 1 and each tag that ends a block minus its cost; elements kept aside score
+    nothing, so that an advert does not split an article. Tags within an article element are free:
+    its lists, tables and short paragraphs belong to it however few words they hold. One scan finds
+    the contiguous region with the highest sum; the first of equals counts.
     """
     kept = []  # (block, text, position)
     block = position = 0
     total, start, most, region = 0.0, 0, 0.0, (0, 0)
-    for position, (tag, text, aside) in enumerate(_pieces(page)):
+    for position, (tag, text, aside, article) in enumerate(_pieces(page)):
         if aside:
             block += tag not in INLINE
             continue
         if tag:
-            total -= costs.get(tag, 0.0 if tag in INLINE else DEFAULT_COST)
             if tag not in INLINE:
+                total -= 0.0 if article else costs.get(tag, DEFAULT_COST)
                 block += 1
             elif tag == "br":
                 kept.append((block, " ", position))
@@ -100,20 +107,15 @@ def main_text(page: str, costs: Mapping[str, float]) -> str:
 
 
 def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each tag occurs inside and outside the article of the pages that mark theirs."""
+    """How often each tag that can cost occurs inside and outside the article of the pages that mark theirs."""
     for batch in batches:
         counts: Counter = Counter()
         for page in batch.column(0).to_pylist():
             page = page or ""
             if len(re.findall(r"<article\b", page, re.I)) != 1:
                 continue
-            inside = False
-            for tag, _, _ in _pieces(page):
-                if tag == "article":
-                    inside = not inside
-                    counts[tag, False] += 1
-                elif tag:
-                    counts[tag, inside] += 1
+            counts.update((tag, inside) for tag, _, aside, inside in _pieces(page)
+                          if tag and not aside and tag not in INLINE)
         rows = [(tag, n, inside) for (tag, inside), n in counts.items()]
         yield pa.RecordBatch.from_pylist([{"tag": t, "n": n, "inside": i} for t, n, i in rows], pa.schema(
             [("tag", pa.string()), ("n", pa.int64()), ("inside", pa.bool_())]))

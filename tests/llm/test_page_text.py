@@ -23,6 +23,20 @@ def test_leaves_out_everything_around_the_article():
         assert page_text.main_text(page(within, before, after), costs) == WANT
 
 
+def test_links_lists_and_tables_do_not_end_an_article(spark):
+    # Made-up pages: links and lists occur mostly in menus, as on most sites.
+    plain = page("<h1>Title</h1><p>" + "word " * 50)
+    rich = page("<h1>Title</h1><p><a href=x>Link</a> first.</p><ul><li>Salt<li><a href=y>Oil</a></ul><div><p>" + "word " * 40
+                + "</p></div><table><tr><td>1<td>2<tr><td>3<td>4</table><ol><li>One</li></ol><p>See <a href=z>more</a>.</p><p>End.</p>")
+    frame = spark.createDataFrame([(i, "", p) for i, p in enumerate([plain] * 200 + [rich])], "page_id long, url string, html string")
+    costs = page_text.tag_costs(frame)
+    want = ["Title", "Link first.", "Salt", "Oil", " ".join(["word"] * 40), *"1234", "One", "See more.", "End."]
+    assert page_text.main_text(rich, costs).split("\n\n") == want
+    unmarked = rich.replace("<article>", "<div>").replace("</article>", "</div>").replace("<td>", " ").replace("<tr>", " ")
+    text = page_text.main_text(unmarked, costs)
+    assert text.startswith("Title\n\nLink first.") and text.endswith("See more.\n\nEnd.")
+
+
 def test_odd_pages(spark):
     # Made-up broken markup.
     pages = ["", None, "just text", "<p>", "<", "a < b", "<p>open <b>tags<p>two", "<div hidden>x</div>", "<!-- never closed",
