@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +17,8 @@ _PARTS = re.compile(
     r"|<(script|style|noscript|template|iframe|svg|math|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
     r"|[^<]+|<", re.I | re.S)
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
+_ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements that hold no part of an article, and words in class, id or role that say the same.
 ASIDE = {"head", "nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
@@ -32,41 +32,111 @@ MAIN = {"body", "main", "article"}
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
     span strike strong sub sup time tt u var wbr""".split())
 
+#: Elements without content.
+VOID = set("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
+#: What the opening of a tag ends where the end tag was left out, and the elements that shield what lies around them.
+IMPLIED = {
+    "li": (("li",), ("ul", "ol", "menu", "table", "section", "blockquote", "article", "main")),
+    **dict.fromkeys(["dt", "dd"], (("dt", "dd"), ("dl", "table", "section", "blockquote", "article", "main"))),
+    **dict.fromkeys(["td", "th"], (("td", "th", "caption"), ("table", "tr"))),
+    "tr": (("tr", "caption"), ("table",)),
+    **dict.fromkeys(["thead", "tbody", "tfoot"], (("thead", "tbody", "tfoot", "tr", "caption"), ("table",))),
+}
+CELLS = ("td", "th", "caption")
+TABLE = {"table", "thead", "tbody", "tfoot", "tr", *CELLS}
+#: Tags that end an open paragraph.
+ENDS_P = set("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer
+    form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul""".split())
+
 #: Words that a tag which ends a block costs, where no labelled page tells otherwise; others are free.
 DEFAULT_COST = 1.0
 MOST_COST = 30.0  # of a tag that labelled pages have only outside their article
 MOST_TAGS = 500  # tags with a cost of their own
 
 
+def _is_aside(tag: str, attributes: str) -> bool:
+    """Whether an element's name or attributes say that it holds no part of an article."""
+    if tag in ASIDE:
+        return True
+    values = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTES.findall(attributes))}
+    if "hidden" in values or values.get("aria-hidden") == "true" or _NO_DISPLAY.search(values.get("style", "")):
+        return True
+    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", values.get(name, ""))) for name in ("class", "id", "role"))
+
+
+class _OpenElements:
+    """The open elements of a page, outermost first, and the one among them that is kept aside.
+
+    Inline elements are only listed when they are kept aside or lie in one of their kind that is.
+    """
+
+    def __init__(self) -> None:
+        self.tags: list[str] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag's open elements in the list
+        self.aside: int | None = None  # place of the outermost element kept aside
+
+    def last(self, tags: Iterable[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def end(self, place: int) -> None:
+        """End the element at the place with all it holds."""
+        while len(self.tags) > place:
+            self.places[self.tags.pop()].pop()
+        if self.aside is not None and self.aside >= place:
+            self.aside = None
+
+    def end_implied(self, tag: str) -> None:
+        """End the elements that cannot hold the tag."""
+        if self.tags and self.tags[-1] == "head" and tag not in VOID:
+            self.end(len(self.tags) - 1)
+        if tag in IMPLIED:
+            ended, shields = IMPLIED[tag]
+            shield = self.last(shields)
+            while (place := self.last(ended)) > shield:
+                self.end(place)
+        if tag in ENDS_P and (place := self.last(("p",))) > self.last(("button", *CELLS)):
+            self.end(place)
+
+    def open(self, tag: str, attributes: str) -> None:
+        self.end_implied(tag)
+        if tag in MAIN:
+            self.aside = None
+        if tag in VOID or attributes.endswith("/"):
+            return
+        opens = self.aside is None and tag not in MAIN and _is_aside(tag, attributes)
+        if opens:
+            self.aside = len(self.tags)
+        if opens or tag not in INLINE or (self.aside is not None and tag == self.tags[self.aside]):
+            self.places[tag].append(len(self.tags))
+            self.tags.append(tag)
+
+    def close(self, tag: str) -> None:
+        """End the innermost element of the tag.
+
+        A stray end tag ends no article around it, and no table cell unless it belongs to a table.
+        """
+        shields = () if tag in MAIN else ("article", "main") if tag in TABLE else ("article", "main", *CELLS)
+        if (place := self.last((tag,))) > self.last(shields):
+            self.end(place)
+
+
 def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Tags and texts in order: (tag or "", text, whether it lies in an element kept aside, in an article).
 
-    The tags of an article element itself do not lie in it.
+    The tags of an element kept aside lie in it; those of an article do not.
     """
-    outer, depth = "", 0  # the outermost element kept aside, and how many of its kind are open
-    articles = 0  # open ones
+    elements = _OpenElements()
     for part in _PARTS.finditer(page):
         tag = (part[3] or "").lower()
-        if tag:
-            if part[2]:
-                articles = max(0, articles - (tag == "article"))
-                yield tag, "", bool(outer), articles > 0 and tag != "article"
-                if tag == outer:
-                    depth -= 1
-                    outer = outer if depth else ""
-                continue
-            if tag in MAIN:
-                outer, depth = "", 0
-            if tag == outer:
-                depth += 1
-            elif not outer and not part[4].endswith("/"):
-                names = {w for m in _NAMES.findall(part[4]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-                if tag in ASIDE or (tag not in MAIN and (names & ASIDE_NAMES or _HIDDEN.search(part[4]))):
-                    outer, depth = tag, 1
-            yield tag, "", bool(outer), articles > 0 and tag != "article"
-            articles += tag == "article"
+        if tag and part[2]:
+            aside = elements.aside is not None
+            elements.close(tag)
+            yield tag, "", aside, tag != "article" and bool(elements.places["article"])
+        elif tag:
+            elements.open(tag, part[4])
+            yield tag, "", elements.aside is not None, tag != "article" and bool(elements.places["article"])
         elif part[0][0] != "<" or part[0] == "<":
-            yield "", part[0], bool(outer), articles > 0
+            yield "", part[0], elements.aside is not None, bool(elements.places["article"])
 
 
 def main_text(page: str, costs: Mapping[str, float]) -> str:

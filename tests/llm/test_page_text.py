@@ -4,6 +4,8 @@ import html
 import os
 import re
 
+import pytest
+
 from hogarlens.llm import page_text
 
 ARTICLE = "<h1>A  title &amp; more</h1>\n<p>First <b>bold</b> words of the\n article,<br>next line.</p><p>Second &lt;p&gt; one."
@@ -37,6 +39,27 @@ def test_links_lists_and_tables_do_not_end_an_article(spark):
     assert text.startswith("Title\n\nLink first.") and text.endswith("See more.\n\nEnd.")
 
 
+@pytest.mark.parametrize("part, kept", [
+    ("<img class=ad src=x>", ""), ("<hr class=share>", ""), ("<p class=notice>Out", ""), ("<ul><li class=related>Out<li>In</ul>", "In"),
+    ("<ul><li class=related>Out</ul>", ""), ("<div><p class=notice>Out</div>", ""), ("<div><span class=ad>Out</div>", ""),
+    ("<table><tr><td class=ad>Out<td>In</table>", "In"), ("<dl><dt class=ad>Out<dd>In</dl>", "In"),
+    ("<div class=ad><ul><li>Out<li>Out</ul><div>Out</div>Out</div>", ""), ("<span class=ad><span>Out</span>Out</span>", ""),
+    ("<p><img alt='a hidden lake' src=x>In</p>", "In"), ("<div title='a hidden lake' data-x='class=ad'>In</div>", "In"),
+    ("<div HIDDEN>Out</div>", ""), ("<div style='display: none'>Out</div>", ""), ("<div aria-hidden=true>Out</div>", "")])
+def test_asides_end_where_html_ends_them(part, kept):
+    want = "\n\n".join(filter(None, ["Title", "Before.", kept, "After this.", "Last."]))
+    assert page_text.main_text(page(f"<h1>Title</h1><p>Before.</p>{part}<p>After this.</p><p>Last."), {}) == want
+
+
+def test_stray_end_tags_do_not_end_an_article():
+    text = "<div><article><p>One.</p></div><table><tr><td>Two.</div><td>Three.</table><p>Four.</p></article></div>"
+    assert page_text.main_text(text, {"p": 30.0, "td": 30.0}) == "One.\n\nTwo.\n\nThree.\n\nFour."
+
+
+def test_head_without_end_tag():
+    assert page_text.main_text("<head><meta charset=utf-8><title>T</title><h1>Some title</h1><p>Some more text", {}) == "Some title\n\nSome more text"
+
+
 def test_odd_pages(spark):
     # Made-up broken markup.
     pages = ["", None, "just text", "<p>", "<", "a < b", "<p>open <b>tags<p>two", "<div hidden>x</div>", "<!-- never closed",
