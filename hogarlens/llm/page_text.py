@@ -26,6 +26,8 @@ ASIDE_NAMES = set("""ad ads advert adverts advertisement advertising banner spon
     navigation breadcrumb breadcrumbs sidebar header footer contentinfo complementary cookie cookies consent notice
     popup modal dialog search form newsletter subscribe share sharing social related comment comments respond
     discussion""".split())
+#: Those that name parts of an article as well.
+UNSURE_NAMES = {"discussion", "dialog", "form", "header", "menu", "search", "social"}
 #: Their opening ends any element of the kinds above that was left open.
 MAIN = {"body", "main", "article"}
 #: Tags inside a line of text; any other tag ends the block.
@@ -54,14 +56,22 @@ MOST_COST = 30.0  # of a tag that labelled pages have only outside their article
 MOST_TAGS = 500  # tags with a cost of their own
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
-    """Whether an element's name or attributes say that it holds no part of an article."""
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's name or attributes say that it holds no part of an article.
+
+    Within an article, ids are often made from headings ("discussion", "related-work"). There an id
+    counts only next to a class that says the same in another word; so does an unsure word of a class.
+    """
     if tag in ASIDE:
         return True
     values = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTES.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _NO_DISPLAY.search(values.get("style", "")):
         return True
-    return any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", values.get(name, ""))) for name in ("class", "id", "role"))
+    classes, ids, roles = (ASIDE_NAMES.intersection(re.split(r"[^a-z]+", values.get(name, "")))
+                           for name in ("class", "id", "role"))
+    if in_article:
+        return bool(roles or classes - UNSURE_NAMES or (classes and len(classes | ids) > 1))
+    return bool(roles or classes or ids)
 
 
 class _OpenElements:
@@ -103,7 +113,8 @@ class _OpenElements:
             self.aside = None
         if tag in VOID or attributes.endswith("/"):
             return
-        opens = self.aside is None and tag not in MAIN and _is_aside(tag, attributes)
+        opens = self.aside is None and tag not in MAIN and _is_aside(
+            tag, attributes, self.last(("article", "main")) >= 0)
         if opens:
             self.aside = len(self.tags)
         if opens or tag not in INLINE or (self.aside is not None and tag == self.tags[self.aside]):

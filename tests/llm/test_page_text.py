@@ -51,6 +51,18 @@ def test_asides_end_where_html_ends_them(part, kept):
     assert page_text.main_text(page(f"<h1>Title</h1><p>Before.</p>{part}<p>After this.</p><p>Last."), {}) == want
 
 
+@pytest.mark.parametrize("attributes, kept", [
+    ("id=discussion", True), ("id='search-methods'", True), ("id=related-work", True), ("class=section id=comments-and-discussion", True),
+    ("class=discussion id=discussion", True), ("role=search", False), ("class=related-posts", False),
+    ("class='search box' id=form", False), ("class='comments' id=comments", False)])
+def test_ids_made_from_headings_keep_their_section(attributes, kept):
+    section = f"<section {attributes}><h2>Heading of it</h2><p>Some more text.</p></section>"
+    want = "Title of the text\n\n" + "Heading of it\n\nSome more text.\n\n" * kept + "Last words of it."
+    for tag in ("article", "main"):
+        assert page_text.main_text(f"<body><{tag}><h1>Title of the text</h1>{section}<p>Last words of it.</p></{tag}>", {}) == want
+    assert page_text.main_text("<body><p>Some text.</p><article></article><div id=comments>Out</div>", {}) == "Some text."
+
+
 def test_stray_end_tags_do_not_end_an_article():
     text = "<div><article><p>One.</p></div><table><tr><td>Two.</div><td>Three.</table><p>Four.</p></article></div>"
     assert page_text.main_text(text, {"p": 30.0, "td": 30.0}) == "One.\n\nTwo.\n\nThree.\n\nFour."
