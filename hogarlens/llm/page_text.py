@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
@@ -18,6 +19,7 @@ _PARTS = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
     r"|[^<]+|<", re.I | re.S)
 _ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
+_TELLING = re.compile(r"class|id|role|style", re.I)  # attributes without these words tell nothing; "id" is in "hidden"
 _NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
 
 #: Elements that hold no part of an article, and words in class, id or role that say the same.
@@ -45,6 +47,8 @@ IMPLIED = {
     **dict.fromkeys(["thead", "tbody", "tfoot"], (("thead", "tbody", "tfoot", "tr", "caption"), ("table",))),
 }
 CELLS = ("td", "th", "caption")
+P_SHIELDS = ("button", *CELLS)
+END_SHIELDS = ("article", "main", *CELLS)
 TABLE = {"table", "thead", "tbody", "tfoot", "tr", *CELLS}
 #: Tags that end an open paragraph.
 ENDS_P = set("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer
@@ -53,7 +57,14 @@ ENDS_P = set("""address article aside blockquote center details dialog dir div d
 #: Words that a tag which ends a block costs, where no labelled page tells otherwise; others are free.
 DEFAULT_COST = 1.0
 MOST_COST = 30.0  # of a tag that labelled pages have only outside their article
-MOST_TAGS = 500  # tags with a cost of their own
+#: Tags with a cost of their own; any other name shares one with the few names of its group.
+ELEMENTS = {"html"} | INLINE | ASIDE | MAIN | VOID | ENDS_P | TABLE | set(IMPLIED)
+GROUPS = 1 << 16
+
+
+def _cost_key(tag: str) -> str:
+    """What the tag's cost is filed under; the number of keys has a bound, whatever names a table holds."""
+    return tag if tag in ELEMENTS else f"#{zlib.crc32(tag.encode(errors='replace')) % GROUPS}"
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -64,6 +75,8 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
     """
     if tag in ASIDE:
         return True
+    if not _TELLING.search(attributes):
+        return False
     values = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTES.findall(attributes))}
     if "hidden" in values or values.get("aria-hidden") == "true" or _NO_DISPLAY.search(values.get("style", "")):
         return True
@@ -86,7 +99,12 @@ class _OpenElements:
         self.aside: int | None = None  # place of the outermost element kept aside
 
     def last(self, tags: Iterable[str]) -> int:
-        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+        found = -1
+        for tag in tags:
+            places = self.places.get(tag)
+            if places and places[-1] > found:
+                found = places[-1]
+        return found
 
     def end(self, place: int) -> None:
         """End the element at the place with all it holds."""
@@ -104,11 +122,14 @@ class _OpenElements:
             shield = self.last(shields)
             while (place := self.last(ended)) > shield:
                 self.end(place)
-        if tag in ENDS_P and (place := self.last(("p",))) > self.last(("button", *CELLS)):
+        if self.places["p"] and tag in ENDS_P and (place := self.places["p"][-1]) > self.last(P_SHIELDS):
             self.end(place)
 
     def open(self, tag: str, attributes: str) -> None:
-        self.end_implied(tag)
+        if tag not in INLINE or self.tags[-1:] == ["head"]:
+            self.end_implied(tag)
+        elif self.aside is None and not attributes:
+            return
         if tag in MAIN:
             self.aside = None
         if tag in VOID or attributes.endswith("/"):
@@ -126,9 +147,12 @@ class _OpenElements:
 
         A stray end tag ends no article around it, and no table cell unless it belongs to a table.
         """
-        shields = () if tag in MAIN else ("article", "main") if tag in TABLE else ("article", "main", *CELLS)
-        if (place := self.last((tag,))) > self.last(shields):
-            self.end(place)
+        places = self.places.get(tag)
+        if not places:
+            return
+        shields = () if tag in MAIN else ("article", "main") if tag in TABLE else END_SHIELDS
+        if places[-1] == len(self.tags) - 1 or places[-1] > self.last(shields):
+            self.end(places[-1])
 
 
 def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
@@ -137,17 +161,20 @@ def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     The tags of an element kept aside lie in it; those of an article do not.
     """
     elements = _OpenElements()
+    articles = elements.places["article"]
     for part in _PARTS.finditer(page):
-        tag = (part[3] or "").lower()
-        if tag and part[2]:
+        text, _, end, tag, attributes = part.group(0, 1, 2, 3, 4)
+        if tag:
+            tag = tag.lower()
             aside = elements.aside is not None
-            elements.close(tag)
-            yield tag, "", aside, tag != "article" and bool(elements.places["article"])
-        elif tag:
-            elements.open(tag, part[4])
-            yield tag, "", elements.aside is not None, tag != "article" and bool(elements.places["article"])
-        elif part[0][0] != "<" or part[0] == "<":
-            yield "", part[0], elements.aside is not None, bool(elements.places["article"])
+            if end:
+                elements.close(tag)
+            else:
+                elements.open(tag, attributes)
+                aside = elements.aside is not None
+            yield tag, "", aside, tag != "article" and bool(articles)
+        elif text[0] != "<" or text == "<":
+            yield "", text, elements.aside is not None, bool(articles)
 
 
 def main_text(page: str, costs: Mapping[str, float]) -> str:
@@ -167,7 +194,8 @@ def main_text(page: str, costs: Mapping[str, float]) -> str:
             continue
         if tag:
             if tag not in INLINE:
-                total -= 0.0 if article else costs.get(tag, DEFAULT_COST)
+                if not article:
+                    total -= costs[tag] if tag in costs else costs.get(_cost_key(tag), DEFAULT_COST)
                 block += 1
             elif tag == "br":
                 kept.append((block, " ", position))
@@ -195,7 +223,7 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = page or ""
             if len(re.findall(r"<article\b", page, re.I)) != 1:
                 continue
-            counts.update((tag, inside) for tag, _, aside, inside in _pieces(page)
+            counts.update((_cost_key(tag), inside) for tag, _, aside, inside in _pieces(page)
                           if tag and not aside and tag not in INLINE)
         rows = [(tag, n, inside) for (tag, inside), n in counts.items()]
         yield pa.RecordBatch.from_pylist([{"tag": t, "n": n, "inside": i} for t, n, i in rows], pa.schema(
@@ -205,12 +233,12 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def tag_costs(pages: DataFrame) -> dict[str, float]:
     """What each tag costs, learned from the pages that label their main text with one article element.
 
-    A tag costs more the larger the share of its occurrences outside the article. Only the most
-    frequent tags get a cost of their own.
+    A tag costs more the larger the share of its occurrences outside the article. Names that are not
+    HTML's are counted in groups by their hash, so rare ones have a learned cost too.
     """
     found = (pages.select("html").mapInArrow(_count_tags, "tag string, n long, inside boolean").groupBy("tag")
              .agg(F.sum("n").alias("n"), F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)).alias("inside"))
-             .orderBy(F.desc("n"), "tag").limit(MOST_TAGS).collect())
+             .collect())
     return {r.tag: MOST_COST * (1 - (r.inside + 1) / (r.n + 1)) ** 2 for r in found}
 
 

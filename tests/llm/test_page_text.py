@@ -72,6 +72,16 @@ def test_head_without_end_tag():
     assert page_text.main_text("<head><meta charset=utf-8><title>T</title><h1>Some title</h1><p>Some more text", {}) == "Some title\n\nSome more text"
 
 
+def test_rare_tags_cost_the_same_in_any_table(spark):
+    # Made-up pages: one holds 600 other elements that are more frequent.
+    rare = page("<p>Some text.", "<x-links>One</x-links>")
+    others = page("".join(f"<y-{i}>a</y-{i}><y-{i}>b</y-{i}>" for i in range(600)))
+    unmarked = "<x-links>These are five linked words</x-links><p>The text itself is longer than that."
+    for pages in ([rare], [rare, others]):
+        frame = spark.createDataFrame([(p,) for p in pages], "html string")
+        assert page_text.main_text(unmarked, page_text.tag_costs(frame)) == "The text itself is longer than that."
+
+
 def test_odd_pages(spark):
     # Made-up broken markup.
     pages = ["", None, "just text", "<p>", "<", "a < b", "<p>open <b>tags<p>two", "<div hidden>x</div>", "<!-- never closed",
