@@ -116,11 +116,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     a document with a smaller id or further up in the same one. ``kept_text`` joins the remaining
     words by single spaces. What repeats is judged on the input, not on what is left of it.
 
-    Every window of 20 words has an anchor, its smallest 8-word gram by hash. Documents are joined on
-    the anchors they share; from there each match is extended both ways, window by window, and the
-    windows that touch make up the longest repeat. Equal windows meet by hash and are compared with
-    the smallest id among them, never pair by pair; those of one batch of documents are compared
-    before the shuffle, so a passage that very many documents share doesn't gather in one task.
+    Every window of 20 words has an anchor, its smallest 8-word gram by hash. Anchors that several
+    documents hold fill a bit filter, and only windows whose anchor passes it are looked at further:
+    equal windows have equal anchors, so none is missed. Documents are not joined on anchors, and no
+    match is extended; a longer repeat is the union of its windows. Equal windows meet by hash and are
+    compared with the smallest id among them, never pair by pair; those of one batch of documents are
+    compared before the shuffle, so a passage that very many documents share doesn't gather in one task.
 
     Null and empty texts have no words. A null id comes after all others. Rows with the same id count
     as the same document: neither repeats the other, so repeated rows get the same result. An empty
