@@ -35,8 +35,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents with their places in training sequences."""
-    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"])
+    """Pieces of documents with their token ids and places in training sequences."""
+    return packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], with_ids=True)
 
 
 STAGES = [

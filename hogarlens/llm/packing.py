@@ -131,11 +131,12 @@ def _pack_cell(pieces: pd.DataFrame) -> pd.DataFrame:
         columns=["cell", "position"])
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False) -> DataFrame:
     """Pack all documents: one row per piece, with its ``sequence_id`` and ``offset`` there.
 
     Columns: ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``. Every document is
-    its byte-level BPE ids and a closing 0, cut every 1024 tokens.
+    its byte-level BPE ids and a closing 0, cut every 1024 tokens. ``with_ids`` adds the ids of each piece
+    as ``ids``; they are joined to their places at the end, not sorted and packed with them.
 
     Pieces are ranked by length over the whole corpus and dealt in turn to cells of at most 16384, so
     every cell holds the same mix of lengths. A cell is packed in one task: longest piece first, each
@@ -146,14 +147,20 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     ids too. An empty table gives an empty result. Columns other than ``doc_id`` and ``text`` are
     ignored.
     """
-    pieces = written(token_pieces(docs, tokenizer_dir), "token-pieces")
+    pieces = token_pieces(docs, tokenizer_dir, with_ids)
+    if with_ids:
+        pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
+    encoded = written(pieces, "token-pieces")
+    pieces = encoded.drop("ids")
     ordered = in_order(pieces, [F.desc("length"), F.col("doc_id"), F.col("start")], "ranked-pieces")
     offsets = slice_offsets(ordered, {"rows_before": F.lit(1)})
     cells = -(-ordered.count() // CELL)
     ranked = ordered.join(F.broadcast(offsets), "_slice").select(
         *pieces.columns, (F.col("rows_before") + F.col("_index")).alias("position"))
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return ranked.withColumn("cell", F.col("position") % max(1, cells)).groupBy("cell").applyInPandas(_pack_cell, schema)
+    packed = ranked.withColumn("cell", F.col("position") % max(1, cells)).groupBy("cell").applyInPandas(
+        _pack_cell, schema + ", piece long" * with_ids)
+    return packed.join(encoded.select("piece", "ids"), "piece").drop("piece") if with_ids else packed
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

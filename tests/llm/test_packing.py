@@ -45,6 +45,14 @@ def test_pieces_hold_every_token_once(documents, reference, spark, data_root):
         assert at <= 1024
 
 
+def test_sequences_hold_their_ids(documents, reference):
+    rows = [*enumerate(ODD), (None, "no id"), (0, "same id"), (0, "same id")]
+    got = packing.pack_documents(documents(rows), TOKENIZERS, with_ids=True).collect()
+    want = [ids[start:start + 1024] for ids in (reference(text) for _, text in rows) for start in range(0, len(ids), 1024)]
+    assert sorted(r.ids for r in got) == sorted(want)
+    assert all((len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) == (r.length, r.ids_crc32) for r in got)
+
+
 def test_little_padding():
     lengths = np.sort(np.random.default_rng(1).integers(1, 1025, packing.CELL))[::-1]
     sequences, _ = packing.assign(lengths)

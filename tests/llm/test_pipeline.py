@@ -31,4 +31,6 @@ def test_stages_keep_columns_and_drop_copies(spark, documents, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")
     labels.write.parquet(f"{folder}/labels.parquet")
-    assert corpus_pipeline.run(spark, folder).select("sequence_id").distinct().count() > 1
+    packed = corpus_pipeline.run(spark, folder)
+    assert packed.select("sequence_id").distinct().count() > 1
+    assert packed.where("ids is null or size(ids) != length").count() == 0
