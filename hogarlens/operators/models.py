@@ -9,8 +9,8 @@
   unchanged and shrinks every optimiser pass to the number of distinct rows.
   Columns are scaled by their exact sample standard deviation (from the
   cross-product aggregate) so penalties act on unit-variance columns.
-* Trees and boosted trees are MLlib fits on the uncompressed rows (row
-  sampling and minimum leaf sizes count rows).
+* The classification tree is an MLlib fit on the uncompressed rows (its minimum
+  leaf size counts rows); boosted trees are in :mod:`hogarlens.operators.boosting`.
 """
 
 from __future__ import annotations
@@ -18,10 +18,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier,
-                                       LogisticRegression)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -297,78 +296,6 @@ def tree_scores(model, assembled: DataFrame, leaves: DataFrame) -> DataFrame:
     return model.transform(assembled).withColumnRenamed("leaf", "raw_leaf").join(leaves, "raw_leaf")
 
 
-def depth_for_interaction(interaction_depth: int) -> int:
-    """Tree depth whose leaf count is nearest that of ``interaction_depth`` splits."""
-    return 2 if interaction_depth <= 4 else 3
-
-
-def regularized_params(rounds: int, depth: int, eta: float, gamma: float, child_weight: float,
-                       column_share: float, row_share: float, rows_hint: int = 1000) -> dict:
-    """Boosting settings of second-order style boosting mapped onto MLlib's options.
-
-    The split penalty becomes a minimum information gain (gain per row, so
-    ``gamma / rows_hint``); a minimum child weight of w becomes at least
-    4 w rows per leaf (a row's logistic Hessian is at most 1/4); the column
-    share is sampled per node.
-    """
-    return {"rounds": rounds, "depth": depth, "step": eta, "min_gain": gamma / max(rows_hint, 1),
-            "min_leaf": max(1, int(round(4 * child_weight))), "feature_share": str(column_share),
-            "subsample": row_share}
-
-
-def boosted_trees(rows: DataFrame, label: str = "Pobre", features: str = "features", rounds: int = 100,
-                  depth: int = 3, step: float = 0.1, min_leaf: int = 1, subsample: float = 1.0,
-                  feature_share: str = "all", min_gain: float = 0.0, seed: int = 123):
-    """MLlib gradient-boosted trees with logistic loss; returns the fitted model."""
-    frame = rows.select("*", array_to_vector(F.col(features)).alias("__x"),
-                        F.col(label).cast("double").alias("__label"))
-    gbt = GBTClassifier(featuresCol="__x", labelCol="__label", maxIter=rounds, maxDepth=depth, stepSize=step,
-                        minInstancesPerNode=min_leaf, subsamplingRate=subsample,
-                        featureSubsetStrategy=feature_share, minInfoGain=min_gain, seed=seed,
-                        lossType="logistic", maxBins=64)
-    return gbt.fit(frame)
-
-
-def prefix_accuracy(model, rows: DataFrame, rounds: list[int], label: str = "Pobre",
-                    features: str = "features") -> dict[int, float]:
-    """Accuracy on ``rows`` of the ensembles made of the first r trees of a fitted
-    boosted model, for each r in ``rounds``, in one pass over the rows.
-
-    The margin of the first r trees is the weighted sum of their predictions;
-    with logistic loss the model calls a row poor when the margin is positive
-    (probability above one half), so the full model's accuracy is the last entry.
-    """
-    frame = rows.select(array_to_vector(F.col(features)).alias("__x"), F.col(label).cast("int").alias("__y"),
-                        F.lit(0.0).alias("__m"))
-    wanted = set(rounds)
-    last = max(wanted)
-    margins = []
-    # Each tree adds its weighted prediction to the running margin and the frame
-    # is narrowed again, so the plan stays a few columns wide however many trees.
-    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights), start=1):
-        scored = tree.setFeaturesCol("__x").setPredictionCol("__t").transform(frame)
-        keep = ["__x", "__y"] + [f"__m{r}" for r in margins]
-        frame = scored.select(*keep, (F.col("__m") + F.lit(float(weight)) * F.col("__t")).alias("__m"))
-        if i in wanted:
-            frame = frame.withColumn(f"__m{i}", F.col("__m"))
-            margins.append(i)
-        if i >= last:
-            break
-    margins = {r: F.col(f"__m{r}") for r in margins}
-    missing = wanted - set(margins)
-    if missing:
-        raise ValueError(f"the model has fewer trees than {sorted(missing)}")
-    accs = frame.agg(*[F.avg(((m > 0).cast("int") == F.col("__y")).cast("double")).alias(f"a{r}")
-                       for r, m in margins.items()]).first()
-    return {r: accs[f"a{r}"] for r in margins}
-
-
-def poor_probability(model, rows: DataFrame, features: str = "features") -> DataFrame:
-    """Rows with ``p_poor`` from a fitted MLlib classifier on an array feature column."""
-    scored = model.transform(rows.withColumn("__x", array_to_vector(F.col(features))))
-    return scored.withColumn("p_poor", vector_to_array("probability")[1])
-
-
 def leave_one_out_linear(design: DataFrame, terms: list[str], label: str = "Pobre",
                          cutoff: float = 0.5) -> DataFrame:
     """Exact leave-one-out validation of the linear probability model.

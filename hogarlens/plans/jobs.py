@@ -343,23 +343,6 @@ def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.tree_scores(model, data, leaves).select("id", "lone_female_head", "leaf", "p_poor")
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bernoulli boosting: 300 trees, interaction depth 4, shrinkage 0.01, 10 rows per leaf, half the rows per tree."""
-    dm = _design(spark, data_dir)
-    model = mo.boosted_trees(dm.frame, rounds=300, depth=mo.depth_for_interaction(4), step=0.01, min_leaf=10,
-                             subsample=0.5, seed=123)
-    return mo.poor_probability(model, dm.frame).select("id", "lone_female_head", "p_poor")
-
-
-def regularized_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees: 250 rounds, depth 4, rate 0.05, no split penalty, child weight 10, 66% columns, 80% rows."""
-    dm = _design(spark, data_dir)
-    params = mo.regularized_params(rounds=250, depth=4, eta=0.05, gamma=0.0, child_weight=10,
-                                   column_share=0.66, row_share=0.8)
-    model = mo.boosted_trees(dm.frame, seed=123, **params)
-    return mo.poor_probability(model, dm.frame).select("id", "lone_female_head", "p_poor")
-
-
 # -- neighbours and oversampling ---------------------------------------------------------
 
 def _ordinal_rows(spark: SparkSession, data_dir: str) -> DataFrame:

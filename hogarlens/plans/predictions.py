@@ -9,7 +9,6 @@ returned DataFrame is the file read back.
 
 from __future__ import annotations
 
-import itertools
 import logging
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,24 +28,7 @@ from hogarlens.sources.tables import SurveyTables
 
 log = logging.getLogger(__name__)
 
-FIT_THREADS = 8  # boosted fits submitted side by side
-
-# Boosting grids of the regularised (second-order style) booster, as axes.
-BOOSTING_GRID = {
-    "rounds": [100, 250], "depth": [2, 4], "eta": [0.01, 0.05], "gamma": [0.0, 1.0],
-    "child_weight": [10, 25], "column_share": [0.33, 0.66], "row_share": [0.4, 0.8],
-}
-# Bernoulli gradient boosting grid: trees, interaction depth, shrinkage, rows per leaf.
-GBM_GRID = {"trees": [200, 300, 500], "interaction_depth": [4, 6], "shrinkage": [0.001, 0.01],
-            "min_leaf": [10, 30]}
-
-
-def expand(axes: dict) -> list[dict]:
-    keys = list(axes)
-    return [dict(zip(keys, values)) for values in itertools.product(*(axes[k] for k in keys))]
-
-
-def _features(spark: SparkSession, data_dir: str):
+def feature_tables(spark: SparkSession, data_dir: str):
     """Train and test feature tables, each computed once and kept in the shared
     checkpoint folder: tuning reads them many times, and every read would
     otherwise roll up the whole roster again."""
@@ -57,7 +39,7 @@ def _features(spark: SparkSession, data_dir: str):
     return train.checkpoint(), test.checkpoint()
 
 
-def _write_predictions(spark: SparkSession, preds: DataFrame, out: str, column: str) -> DataFrame:
+def write_predictions(spark: SparkSession, preds: DataFrame, out: str, column: str) -> DataFrame:
     csv_io.write_csv(preds.select("id", F.col("pobre").alias(column)), out)
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(column, T.IntegerType())])
     back = csv_io.read_csv(spark, out, schema, keep_corrupt=False)
@@ -66,7 +48,7 @@ def _write_predictions(spark: SparkSession, preds: DataFrame, out: str, column:
 
 def _elastic_net_job(spark: SparkSession, data_dir: str, grid, metric: str, out_dir: str | None,
                      name: str) -> DataFrame:
-    train, test = _features(spark, data_dir)
+    train, test = feature_tables(spark, data_dir)
     levels = enc.fit_levels(train)
     dm = enc.design_matrix(train.drop("Nper"), levels)
     cv = tu.prepare(dm.frame, len(dm.terms))
@@ -84,7 +66,7 @@ def _elastic_net_job(spark: SparkSession, data_dir: str, grid, metric: str, out_
     coded = test.withColumn("features", enc.design_array(levels))
     p = F.when(enc.complete_rows(coded), fit.probability())
     preds = coded.select("id", (p > 0.5).cast("int").alias("pobre"))
-    return _write_predictions(spark, preds, f"{out}/predictions", "pobre")
+    return write_predictions(spark, preds, f"{out}/predictions", "pobre")
 
 
 def enet_accuracy_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -118,15 +100,13 @@ def ordinal_rows(features: DataFrame, levels: dict, columns: list[str], label: s
 
 SMOTE_LOGIT_COLUMNS = ["education_pos", "crowding", "contributor_share", "n_children", "lone_female_head",
                        "tenure_pos"]
-SMOTE_BOOSTING_COLUMNS = ["education_pos", "Nper", "contributor_share", "n_children", "children_x_lone_head",
-                          "lone_female_head"]
 
 
-def _complete_vector(v: Column) -> Column:
+def complete_vector(v: Column) -> Column:
     return F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x))
 
 
-def _fit_standardised_logit(spark: SparkSession, oversampled: DataFrame, label: str = "class"):
+def fit_standardised_logit(spark: SparkSession, oversampled: DataFrame, label: str = "class"):
     """Mean/sd scaling learned on the rows, then an unpenalised logit; returns (scaler, fit)."""
     x = oversampled.select(F.array(*[F.col(c) for c in nb.VECTOR_COLUMNS]).alias("x"),
                            F.col(label).alias("y"))
@@ -143,7 +123,7 @@ def _fit_standardised_logit(spark: SparkSession, oversampled: DataFrame, label:
     return (means, sds), fit
 
 
-def _standardised_probability(v: Column, scaler, fit: mo.LogitFit) -> Column:
+def standardised_probability(v: Column, scaler, fit: mo.LogitFit) -> Column:
     means, sds = scaler
     z = F.array(*[(v[j] - F.lit(float(means[j]))) / F.lit(float(sds[j]) if sds[j] > 0 else 1.0)
                   for j in range(len(means))])
@@ -158,7 +138,7 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
                             k: int = 5, seed: int = 123) -> DataFrame:
     """Ordinal vectors, SMOTE inside each training fold for the reported CV accuracy, then
     SMOTE on all rows, standardisation and an unpenalised logit; test predictions file."""
-    train, test = _features(spark, data_dir)
+    train, test = feature_tables(spark, data_dir)
     levels = enc.fit_levels(train)
     kept = enc.design_matrix(train.drop("Nper"), levels, keep_features=True).frame
     rows = ordinal_rows(kept, levels, SMOTE_LOGIT_COLUMNS)
@@ -168,9 +148,9 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
     def fold_accuracy(fold: int) -> tuple[int, float]:
         part = nb.smote(tagged.where(F.col("fold") != fold).drop("fold"), k=k, seed=seed)
-        scaler, fit = _fit_standardised_logit(spark, part)
+        scaler, fit = fit_standardised_logit(spark, part)
         held = tagged.where(F.col("fold") == fold)
-        pred = (_standardised_probability(F.col("v"), scaler, fit) > 0.5).cast("int")
+        pred = (standardised_probability(F.col("v"), scaler, fit) > 0.5).cast("int")
         return fold, held.agg(F.avg((pred == F.col("Pobre")).cast("double")).alias("a")).first()["a"]
 
     with ThreadPoolExecutor(max_workers=tu.FOLDS) as pool:
@@ -178,11 +158,11 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     spark.createDataFrame(accuracies, "fold int, accuracy double").write.mode("overwrite").parquet(
         f"{out}/cv_accuracy")
     oversampled = nb.smote(rows, k=k, seed=seed)
-    scaler, fit = _fit_standardised_logit(spark, oversampled)
+    scaler, fit = fit_standardised_logit(spark, oversampled)
     test_rows = ordinal_rows(test, levels, SMOTE_LOGIT_COLUMNS, label=None)
-    p = F.when(_complete_vector(F.col("v")), _standardised_probability(F.col("v"), scaler, fit))
+    p = F.when(complete_vector(F.col("v")), standardised_probability(F.col("v"), scaler, fit))
     preds = test_rows.select("id", (p > 0.5).cast("int").alias("pobre"))
-    return _write_predictions(spark, preds, f"{out}/predictions", "pobre")
+    return write_predictions(spark, preds, f"{out}/predictions", "pobre")
 
 
 # -- trees -------------------------------------------------------------------------------
@@ -190,7 +170,7 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 def tree_auc_cutoff_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tree on education, children and contributor share; poor when P(poor) exceeds the
     tree's own training ROC area; test predictions file with header id,Pobre."""
-    train, test = _features(spark, data_dir)
+    train, test = feature_tables(spark, data_dir)
     levels = enc.fit_levels(train)["max_education"]
 
     def tree_rows(df: DataFrame) -> DataFrame:
@@ -215,134 +195,4 @@ def tree_auc_cutoff_predictions(spark: SparkSession, data_dir: str, out_dir: str
     test_scored = mo.tree_scores(model, assembled, leaves).select("id", F.col("p_poor").alias("p"))
     missing = test.where(~needed).select("id", F.lit(None).cast("double").alias("p"))
     preds = test_scored.unionByName(missing).select("id", (F.col("p") > F.lit(cutoff)).cast("int").alias("pobre"))
-    return _write_predictions(spark, preds, f"{out}/predictions", "Pobre")
-
-
-# -- boosted trees over grids ------------------------------------------------------------
-
-def _boosting_params(point: dict, rows_hint: int) -> dict:
-    if "trees" in point:
-        return {"rounds": point["trees"], "depth": mo.depth_for_interaction(point["interaction_depth"]),
-                "step": point["shrinkage"], "min_leaf": point["min_leaf"], "subsample": 0.5}
-    return mo.regularized_params(point["rounds"], point["depth"], point["eta"], point["gamma"],
-                                 point["child_weight"], point["column_share"], point["row_share"], rows_hint)
-
-
-def _split_rounds(point: dict) -> tuple[tuple, int]:
-    """(settings other than the ensemble size, ensemble size) of a grid point."""
-    size = "trees" if "trees" in point else "rounds"
-    return tuple(sorted((k, v) for k, v in point.items() if k != size)), point[size]
-
-
-def cv_boosting(spark: SparkSession, folds_data: dict[int, tuple[DataFrame, DataFrame]], grid: list[dict],
-                rows_hint: int, seed: int = 123, threads: int = FIT_THREADS) -> DataFrame:
-    """Mean held-out accuracy per grid point; ``folds_data`` maps fold -> (train part, held-out part),
-    both with ``features`` and ``Pobre``.
-
-    Points that differ only in the ensemble size share one fit per fold with the
-    largest size; each smaller ensemble is scored as the first trees of that
-    fit, the usual way boosting grids are tuned.
-    """
-    groups: dict[tuple, list[tuple[int, int]]] = {}
-    for i, point in enumerate(grid):
-        settings, size = _split_rounds(point)
-        groups.setdefault(settings, []).append((i, size))
-    tasks = [(settings, fold) for settings in groups for fold in folds_data]
-
-    def run(task):
-        settings, fold = task
-        members = groups[settings]
-        largest = max(members, key=lambda m: m[1])
-        train_part, held = folds_data[fold]
-        model = mo.boosted_trees(train_part, seed=seed, **_boosting_params(grid[largest[0]], rows_hint))
-        acc = mo.prefix_accuracy(model, held, sorted({size for _, size in members}))
-        return [(i, fold, acc[size]) for i, size in members]
-
-    with ThreadPoolExecutor(max_workers=threads) as pool:
-        rows = [r for part in pool.map(run, tasks) for r in part]
-    per_fold = spark.createDataFrame(rows, "point int, fold int, accuracy double")
-    return per_fold.groupBy("point").agg(F.avg("accuracy").alias("accuracy_mean"),
-                                         F.stddev_samp("accuracy").alias("accuracy_sd"))
-
-
-def _best_point(summary: DataFrame, grid: list[dict]) -> dict:
-    best = summary.orderBy(F.desc("accuracy_mean"), F.asc("point")).first()
-    return grid[best["point"]]
-
-
-def _grid_table(spark: SparkSession, summary: DataFrame, grid: list[dict]) -> DataFrame:
-    keys = list(grid[0])
-    points = spark.createDataFrame([(i, *[float(p[k]) for k in keys]) for i, p in enumerate(grid)],
-                                   ", ".join(["point int"] + [f"{k} double" for k in keys]))
-    return points.join(summary, "point")
-
-
-def _design_boosting_job(spark: SparkSession, data_dir: str, grid: list[dict], out_dir: str | None,
-                         name: str, seed: int = 123) -> DataFrame:
-    train, test = _features(spark, data_dir)
-    levels = enc.fit_levels(train)
-    dm = enc.design_matrix(train.drop("Nper"), levels)
-    folds = enc.stratified_folds(dm.frame, seed=seed)
-    rows = dm.frame.join(folds.select("id", "fold"), "id").checkpoint().cache()
-    n = rows.count()
-    folds_data = {f: (rows.where(F.col("fold") != f), rows.where(F.col("fold") == f))
-                  for f in range(1, tu.FOLDS + 1)}
-    summary = cv_boosting(spark, folds_data, grid, n, seed)
-    out = out_dir or scratch_dir(spark, name)
-    _grid_table(spark, summary, grid).write.mode("overwrite").parquet(f"{out}/cv_results")
-    best = _best_point(summary, grid)
-    model = mo.boosted_trees(rows, seed=seed, **_boosting_params(best, n))
-    coded = test.withColumn("features", enc.design_array(levels))
-    complete = coded.where(enc.complete_rows(coded))
-    scored = mo.poor_probability(model, complete).select("id", "p_poor")
-    missing = coded.where(~enc.complete_rows(coded)).select("id", F.lit(None).cast("double").alias("p_poor"))
-    preds = scored.unionByName(missing).select("id", (F.col("p_poor") > 0.5).cast("int").alias("pobre"))
-    return _write_predictions(spark, preds, f"{out}/predictions", "pobre")
-
-
-def boosting_grid_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Regularised boosted trees tuned over the 128-point grid by five-fold accuracy."""
-    return _design_boosting_job(spark, data_dir, expand(BOOSTING_GRID), out_dir, "boosting_grid_predictions")
-
-
-def gbm_grid_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bernoulli gradient boosting tuned over the 24-point grid by five-fold accuracy."""
-    return _design_boosting_job(spark, data_dir, expand(GBM_GRID), out_dir, "gbm_grid_predictions")
-
-
-def smote_boosting_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                               k: int = 5, seed: int = 123) -> DataFrame:
-    """Six roster features with household size, SMOTE inside each training fold, boosted trees
-    over the 128-point grid (rounds 100 or 200), refit on all oversampled rows."""
-    train, test = _features(spark, data_dir)
-    levels = enc.fit_levels(train)
-    kept = train.where(F.col("max_education").isNotNull() & F.col("children_x_lone_head").isNotNull()
-                       & F.col("lone_female_head").isNotNull() & F.col("Nper").isNotNull()).distinct()
-    rows = ordinal_rows(kept, levels, SMOTE_BOOSTING_COLUMNS)
-    rows = rows.where(_complete_vector(F.col("v")))
-    folds = enc.stratified_folds(rows, seed=seed)
-    tagged = rows.join(folds.select("id", "fold"), "id").checkpoint().cache()
-    n = tagged.count()
-
-    def as_design(df: DataFrame, label: str) -> DataFrame:
-        return df.select(F.array(*[F.col(c) for c in nb.VECTOR_COLUMNS]).alias("features"),
-                         F.col(label).alias("Pobre"))
-
-    folds_data = {}
-    for f in range(1, tu.FOLDS + 1):
-        over = nb.smote(tagged.where(F.col("fold") != f).drop("fold"), k=k, seed=seed)
-        held = tagged.where(F.col("fold") == f).select(F.col("v").alias("features"), "Pobre")
-        folds_data[f] = (as_design(over, "class").checkpoint().cache(), held)
-    grid = expand({**BOOSTING_GRID, "rounds": [100, 200]})
-    summary = cv_boosting(spark, folds_data, grid, n, seed)
-    out = out_dir or scratch_dir(spark, "smote_boosting_predictions")
-    _grid_table(spark, summary, grid).write.mode("overwrite").parquet(f"{out}/cv_results")
-    best = _best_point(summary, grid)
-    oversampled = as_design(nb.smote(rows, k=k, seed=seed), "class")
-    model = mo.boosted_trees(oversampled, seed=seed, **_boosting_params(best, n))
-    test_rows = ordinal_rows(test, levels, SMOTE_BOOSTING_COLUMNS, label=None)
-    complete = test_rows.where(_complete_vector(F.col("v"))).select("id", F.col("v").alias("features"))
-    scored = mo.poor_probability(model, complete).select("id", "p_poor")
-    missing = test_rows.where(~_complete_vector(F.col("v"))).select("id", F.lit(None).cast("double").alias("p_poor"))
-    preds = scored.unionByName(missing).select("id", (F.col("p_poor") > 0.5).cast("int").alias("pobre"))
-    return _write_predictions(spark, preds, f"{out}/predictions", "Pobre")
+    return write_predictions(spark, preds, f"{out}/predictions", "Pobre")

@@ -36,6 +36,20 @@ def test_stepwise_from_full_model_adds_nothing(spark, design):
     assert len(steps) == 1 and steps[0]["term"] is None
 
 
+def test_stepwise_from_the_empty_model_takes_the_best_feature_first(spark, design):
+    df, x, y = design
+    steps = mo.stepwise_forward(spark, df, ["a", "b", "c", "d"], {"a": ["a"], "b": ["b"], "c": ["c"]}).collect()
+
+    def aic(*columns):
+        a = np.column_stack([np.ones(len(y)), *[x[:, j] for j in columns]])
+        rss = ((y - a @ np.linalg.lstsq(a, y, rcond=None)[0]) ** 2).sum()
+        return len(y) * np.log(rss / len(y)) + 2 * a.shape[1]
+
+    best = min((0, 1), key=aic)
+    assert [s["term"] for s in steps] == [None, "ab"[best], "ab"[1 - best]]
+    assert np.allclose([s["aic"] for s in steps], [aic(), aic(best), aic(0, 1)])
+
+
 def test_logistic_gradient_is_zero(spark, design):
     df, x, y = design
     est = {r["term"]: r["estimate"] for r in mo.logistic_regression(spark, df, ["a", "b", "c", "d"]).collect()}
@@ -64,25 +78,6 @@ def test_elastic_net_optimality(spark, design):
     assert abs(np.mean(y - p)) < 1e-5
 
 
-def test_prefix_accuracy_equals_tree_by_tree_sums(spark, design):
-    from pyspark.ml.linalg import Vectors
-
-    df, _, _ = design
-    model = mo.boosted_trees(df, rounds=12, depth=2, step=0.3, subsample=0.8, seed=7)
-    got = mo.prefix_accuracy(model, df, [1, 5, 12])
-    rows = df.select("features", "Pobre").collect()
-    for r in (1, 5, 12):
-        hits = 0
-        for row in rows:
-            v = Vectors.dense(row["features"])
-            margin = sum(w * t.predict(v) for t, w in list(zip(model.trees, model.treeWeights))[:r])
-            hits += int(margin > 0) == row["Pobre"]
-        assert abs(got[r] - hits / len(rows)) < 1e-12
-    full = mo.poor_probability(model, df).agg(
-        F.avg(((F.col("p_poor") > 0.5).cast("int") == F.col("Pobre")).cast("double"))).first()[0]
-    assert abs(got[12] - full) < 1e-12
-
-
 def test_tree_splits_no_small_node(spark, sf001):
     from hogarlens.plans import jobs
     tree = jobs.decision_tree(spark, sf001)
