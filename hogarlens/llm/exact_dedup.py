@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import SPACES, only_rows, text_key, written
+from hogarlens.llm.tables import SPACES, repeat_rows, text_key, written
 
 FIRST_RUNS = 64  # runs that the rows are dealt to; their number halves log2(FAN_IN) times a level
 FAN_IN = 8  # runs merged into one at each level
@@ -68,7 +68,9 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def keep_first(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts; see :func:`duplicate_groups`."""
-    return only_rows(docs, duplicate_groups(docs).where("kept"))
+    copied = duplicate_groups(docs).where("group_size > 1").groupBy("row_key").agg(
+        F.count_if("kept").alias("copies"), F.count("*").alias("rows"))
+    return repeat_rows(docs, copied.where("copies != 1 or rows > 1"), text_key())
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

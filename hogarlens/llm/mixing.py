@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import in_order, slice_offsets, written
+from hogarlens.llm.tables import in_order, repeat_rows, slice_offsets, written
 
 WEIGHTS = (5.0, 2.0, 1.0)  # of the sources in code-point order, repeating; null comes last
 SHARE = 1.5  # words of the mix per word of the corpus
@@ -41,9 +41,10 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIG
 
 def mix_sources(docs: DataFrame, size: Column | None = None, weights: Sequence[float] = WEIGHTS,
                 share: float = SHARE, most: float = MOST_COPIES, seed: int = 1) -> DataFrame:
-    """``docs`` with ``size, source_size, target, copies``: how often the mix takes each document.
+    """``doc_id, source, size, source_size, target, copies``: how often the mix takes each document.
 
-    ``size`` is a document's length, by default the number of words in ``text``.
+    ``size`` is a document's length, by default the number of words in ``text``. A column ``row_key`` is
+    passed on.
 
     Every document of a source is expected ``target / source_size`` times. Within a source, in
     order of size, these expectations are summed up from a random offset, and a document is taken
@@ -57,9 +58,9 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: Sequence[f
 
     Null texts have no words. Null sources form one source. Repeated rows count separately. A
     source without words has target 0 and nothing taken. An empty table gives an empty result.
-    Columns named ``size, source_size, target, copies`` are replaced.
+    Other columns are ignored.
     """
-    columns = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
+    columns = ["doc_id", "source", *({"row_key"} & set(docs.columns))]
     sized = docs.select(*columns, (n_words(F.col("text")) if size is None else size).alias("size"))
     ordered = in_order(sized, [F.col("source").asc_nulls_last(), F.col("size"),
                                F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")], "mixing")
@@ -97,9 +98,21 @@ def mix_sources(docs: DataFrame, size: Column | None = None, weights: Sequence[f
 
 
 def repeat_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with each row as often as the mix takes it; see :func:`mix_sources`."""
-    mix = mix_sources(docs).where("copies > 0")
-    return mix.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    """``docs`` with each row as often as the mix takes it, all columns unchanged; see :func:`mix_sources`.
+
+    Only ids, sources and sizes are sorted. Rows that are taken as often as most of their source need no
+    entry in the list of copies.
+    """
+    key = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    sizes = written(docs.select("doc_id", "source", n_words(F.col("text")).alias("n_words"), key.alias("row_key")), "word-counts")
+    mix = written(mix_sources(sizes, F.col("n_words")), "mix")
+    often = {r["source"]: r["usual"] for r in mix.groupBy("source").agg(F.mode("copies", True).alias("usual")).collect()}
+    usual = F.lit(often.get(None, 1))
+    named = {s: n for s, n in often.items() if s is not None}
+    if named:
+        usual = F.coalesce(F.create_map(*[F.lit(v) for pair in named.items() for v in pair])[F.col("source")], usual)
+    copies = mix.groupBy("row_key", "source").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+    return repeat_rows(docs, copies.where((F.col("copies") != usual) | (F.col("rows") > 1)), key, usual)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

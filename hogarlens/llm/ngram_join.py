@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hogarlens.llm.components import components
-from hogarlens.llm.tables import only_rows, text_key, written
+from hogarlens.llm.tables import repeat_rows, small, text_key, written
 from hogarlens.llm.words import hashed_words, mixed, whole, windows
 
 N = 5  # words in a shingle
@@ -240,8 +240,8 @@ def near_duplicate_sets(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select("doc_id", text_key().alias("row_key"), "text")
     sets = written(keyed.mapInArrow(_make_sets(common_shingles(docs)), _SETS), "shingle-sets")
-    owners = written(sets.where("set_id is not null").groupBy("set_id").agg(F.min("row_key").alias("row_key")),
-                     "set-owners").join(sets.select("row_key", "n_shingles", "bits").dropDuplicates(["row_key"]), "row_key")
+    first = F.min(F.struct("row_key", "n_shingles", "bits")).alias("owner")
+    owners = written(sets.where("set_id is not null").groupBy("set_id").agg(first).select("set_id", "owner.*"), "set-owners")
 
     by_token = Window.partitionBy("token").orderBy("set_id")
     another = [F.coalesce(f("set_id").over(by_token) != F.col("set_id"), F.lit(False)) for f in (F.lag, F.lead)]
@@ -271,7 +271,7 @@ def near_duplicate_sets(docs: DataFrame) -> DataFrame:
     more = _links(written(pairs, "far-pairs"), owners, keyed)
     named = components(links.union(more))
     return sets.select("doc_id", "row_key", "n_shingles", "set_id").join(
-        named.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        small(written(named.withColumnRenamed("node", "set_id"), "components")), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
 
 
@@ -285,10 +285,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     table gives an empty result. Columns other than ``doc_id`` and ``text`` are ignored.
     """
     found = written(near_duplicate_sets(docs), "near-duplicates")
-    lowest = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return found.join(lowest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-        .alias("component_id"))
+    # Documents without others in their component name it themselves.
+    lowest = found.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("component_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
+    return found.join(small(written(lowest, "component-ids")), "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def keep_first(docs: DataFrame) -> DataFrame:
@@ -298,8 +299,11 @@ def keep_first(docs: DataFrame) -> DataFrame:
     """
     found = written(near_duplicate_sets(docs), "near-duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key")))
-    kept = found.where("component is not null").groupBy("component").agg(first.alias("first")).select("first.row_key")
-    return only_rows(docs, kept.union(found.where("component is null").select("row_key")))
+    groups = found.where("component is not null").groupBy("component").agg(
+        first.alias("first"), F.count("*").alias("rows")).where("rows > 1").select("component", F.col("first.row_key").alias("kept"))
+    listed = found.join(small(written(groups, "similar-groups")), "component").groupBy("row_key").agg(
+        F.max((F.col("row_key") == F.col("kept")).cast("int")).alias("copies"), F.count("*").alias("rows"))
+    return repeat_rows(docs, listed.where("copies != 1 or rows > 1"), text_key())
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -20,6 +21,7 @@ from hogarlens.llm.tables import in_order, slice_offsets, written
 
 LENGTH = 1024  # tokens in a sequence
 END_ID = 0  # closes every document
+CONTROL = {"<|endoftext|>": 50256}  # strings that are one token wherever they occur in a text
 LINEAR, QUADRATIC = 1.0, 1.0 / LENGTH  # cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n
 CELL = 1 << 14  # pieces that one task packs at a time
 CACHED_WORDS = 500_000  # of each Python worker
@@ -42,8 +44,8 @@ class Encoder(dict):
         super().__init__()
         with open(os.path.join(tokenizer_dir, RANKS), "rb") as lines:
             ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        self._encode = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks,
-                                         special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=CONTROL)
+        self._encode = partial(encoding.encode, allowed_special="all")
         self._spaces = re.compile(r" \s")
 
     def _ids(self, text: str) -> bytes:
@@ -77,12 +79,12 @@ def _cut(tokenizer_dir: str, with_ids: bool) -> Callable:
                     piece = tokens[4 * start:4 * (start + LENGTH)]
                     rows.append((i, start, len(piece) // 4, zlib.crc32(piece), n))
                     if with_ids:
-                        ids.append(np.frombuffer(piece, np.int32))
+                        ids.append(np.frombuffer(piece, np.uint32).astype(np.uint16).tobytes())
             own, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
             columns = [batch.column("doc_id").take(pa.array(own)), *map(pa.array, numbers)]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
             if with_ids:
-                columns.append(pa.array(ids, pa.list_(pa.int32())))
+                columns.append(pa.array(ids, pa.binary()))
                 names.append("ids")
             yield pa.RecordBatch.from_arrays(columns, names)
     return run
@@ -91,9 +93,9 @@ def _cut(tokenizer_dir: str, with_ids: bool) -> Callable:
 def token_pieces(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False) -> DataFrame:
     """Encode the documents and cut them every 1024 tokens: ``doc_id, start, length, ids_crc32, doc_tokens``.
 
-    ``with_ids`` adds the token ids themselves as ``ids``.
+    ``with_ids`` adds the token ids themselves as ``ids``, in two bytes each (the vocabulary has fewer than 65,536).
     """
-    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
     return docs.select("doc_id", "text").mapInArrow(_cut(tokenizer_dir, with_ids), schema)
 
 
@@ -124,6 +126,14 @@ def assign(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sequences, offsets
 
 
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids in two bytes each as arrays of numbers."""
+    for batch in batches:
+        at = batch.schema.get_field_index("ids")
+        ids = [np.frombuffer(b, np.uint16).astype(np.int32) for b in batch.column(at).to_pylist()]
+        yield batch.set_column(at, "ids", pa.array(ids, pa.list_(pa.int32())))
+
+
 def _pack_cell(pieces: pd.DataFrame) -> pd.DataFrame:
     pieces = pieces.sort_values("position", ignore_index=True)
     sequences, offsets = assign(pieces["length"].to_numpy())
@@ -160,7 +170,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False)
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     packed = ranked.withColumn("cell", F.col("position") % max(1, cells)).groupBy("cell").applyInPandas(
         _pack_cell, schema + ", piece long" * with_ids)
-    return packed.join(encoded.select("piece", "ids"), "piece").drop("piece") if with_ids else packed
+    if not with_ids:
+        return packed
+    return packed.join(encoded.select("piece", "ids"), "piece").drop("piece").mapInArrow(_listed, schema + ", ids array<int>")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

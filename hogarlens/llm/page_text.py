@@ -12,12 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Comments, declarations, raw elements with all they hold, tags, text.
+#: Comments, declarations, drawings without content, raw elements with all they hold, tags, text.
 _PARTS = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|noscript|template|iframe|svg|math|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg(?:\s[^>]*)?/>"
+    r"|<(script|style|noscript|template|iframe|svg|annotation|annotation-xml|object|textarea|select|title)(?=[\s/>])[^>]*>"
+    r".*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^\"'>])*)>"
     r"|[^<]+|<", re.I | re.S)
+_CONTAINERS = re.compile(r"<(article|main)(?=[\s/>])", re.I)
 _ATTRIBUTES = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 _TELLING = re.compile(r"class|id|role|style", re.I)  # attributes without these words tell nothing; "id" is in "hidden"
 _NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
@@ -34,7 +37,9 @@ UNSURE_NAMES = {"discussion", "dialog", "form", "header", "menu", "search", "soc
 MAIN = {"body", "main", "article"}
 #: Tags inside a line of text; any other tag ends the block.
 INLINE = set("""a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small
-    span strike strong sub sup time tt u var wbr""".split())
+    span strike strong sub sup time tt u var wbr
+    math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle
+    msub msubsup msup mtable mtd mtext mtr munder munderover semantics""".split())
 
 #: Elements without content.
 VOID = set("area base basefont bgsound br col embed frame hr img input keygen link meta param source track wbr".split())
@@ -54,6 +59,13 @@ TABLE = {"table", "thead", "tbody", "tfoot", "tr", *CELLS}
 ENDS_P = set("""address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer
     form h1 h2 h3 h4 h5 h6 header hgroup hr li listing main menu nav ol p pre search section summary table ul""".split())
 
+#: Tags that stand directly around the text of an article.
+TEXT_TAGS = set("""p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre table thead tbody tfoot tr td th caption figure
+    figcaption details summary address hr""".split())
+
+#: The most that tags cost on pages that mark no article: there they hold the article too.
+UNMARKED_COSTS = {**dict.fromkeys(TEXT_TAGS, 0.25), **dict.fromkeys(["div", "section", "center"], 1.0)}
+
 #: Words that a tag which ends a block costs, where no labelled page tells otherwise; others are free.
 DEFAULT_COST = 1.0
 MOST_COST = 30.0  # of a tag that labelled pages have only outside their article
@@ -155,13 +167,20 @@ class _OpenElements:
             self.end(places[-1])
 
 
+def container_of(page: str) -> str | None:
+    """The element that marks the main text of the page: ``article``, else ``main``, if it has one."""
+    found = {tag.lower() for tag in _CONTAINERS.findall(page)}
+    return "article" if "article" in found else "main" if found else None
+
+
 def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
     """Tags and texts in order: (tag or "", text, whether it lies in an element kept aside, in an article).
 
     The tags of an element kept aside lie in it; those of an article do not.
     """
     elements = _OpenElements()
-    articles = elements.places["article"]
+    container = container_of(page)
+    articles = elements.places[container] if container else []
     for part in _PARTS.finditer(page):
         text, _, end, tag, attributes = part.group(0, 1, 2, 3, 4)
         if tag:
@@ -172,7 +191,7 @@ def _pieces(page: str) -> Iterator[tuple[str, str, bool, bool]]:
             else:
                 elements.open(tag, attributes)
                 aside = elements.aside is not None
-            yield tag, "", aside, tag != "article" and bool(articles)
+            yield tag, "", aside, tag != container and bool(articles)
         elif text[0] != "<" or text == "<":
             yield "", text, elements.aside is not None, bool(articles)
 
@@ -182,9 +201,12 @@ def main_text(page: str, costs: Mapping[str, float]) -> str:
 
     Each word scores 1 and each tag that ends a block minus its cost; elements kept aside score
     nothing, so that an advert does not split an article. Tags within an article element are free:
-    its lists, tables and short paragraphs belong to it however few words they hold. One scan finds
-    the contiguous region with the highest sum; the first of equals counts.
+    its lists, tables and short paragraphs belong to it however few words they hold. The same holds for
+    a main element on pages without an article. Where neither is marked, tags that are usual within an
+    article cost little, though those around marked articles taught otherwise. One scan finds the
+    contiguous region with the highest sum; the first of equals counts.
     """
+    marked = container_of(page) is not None
     kept = []  # (block, text, position)
     block = position = 0
     total, start, most, region = 0.0, 0, 0.0, (0, 0)
@@ -195,7 +217,8 @@ def main_text(page: str, costs: Mapping[str, float]) -> str:
         if tag:
             if tag not in INLINE:
                 if not article:
-                    total -= costs[tag] if tag in costs else costs.get(_cost_key(tag), DEFAULT_COST)
+                    cost = costs[tag] if tag in costs else costs.get(_cost_key(tag), DEFAULT_COST)
+                    total -= cost if marked else min(cost, UNMARKED_COSTS.get(tag, cost))
                 block += 1
             elif tag == "br":
                 kept.append((block, " ", position))

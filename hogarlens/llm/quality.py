@@ -106,7 +106,11 @@ def fit_rules(labelled: DataFrame, sample: int = SAMPLE) -> RuleModel:
     agree the model has no rules and gives their smoothed share; without labels it gives 0.5.
     """
     names = [F.col("statistics")[n] for n in STATISTICS]
-    rows = written(labelled.where("label is not null").orderBy(F.xxhash64("statistics", "label"), "label").limit(sample)
+    labelled = labelled.where("label is not null")
+    n = labelled.count()
+    if n > 2 * sample:  # the smallest hashes lie below this bound, so few rows are left to sort
+        labelled = labelled.where(F.xxhash64("statistics", "label") < int(2**64 * (2 * sample / n) - 2**63))
+    rows = written(labelled.orderBy(F.xxhash64("statistics", "label"), "label").limit(sample)
                    .select(F.col("label").cast("double").alias("label"), "statistics",
                            array_to_vector(F.array(*names)).alias("features")), "quality-sample")
     n, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()

@@ -10,6 +10,8 @@ from hogarlens.session import scratch_dir
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
+BROADCAST_BYTES = 1 << 26  # of tables that are sent to every task
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's index in a partition in these low bits
 
 
@@ -51,7 +53,24 @@ def text_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def only_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose :func:`text_key` is in ``kept (row_key)``, one for each key."""
-    return docs.withColumn("_row_key", text_key()).join(
-        kept.select(F.col("row_key").alias("_row_key")), "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+def small(df: DataFrame, row_bytes: int = 24) -> DataFrame:
+    """``df``, marked for broadcast if it has few enough rows of about ``row_bytes``."""
+    return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
+
+
+def repeat_rows(docs: DataFrame, copies: DataFrame, key: Column, usual: Column | None = None) -> DataFrame:
+    """``docs`` with the rows of each ``key`` as often as ``copies (row_key, copies, rows)`` says.
+
+    ``rows`` is how many rows share the key; together they are taken ``copies`` times. Rows that are
+    not listed are taken ``usual`` times (once by default). Only the list moves while it is small; texts stay
+    where they are.
+    """
+    copies = written(copies.select(F.col("row_key").alias("_row_key"), F.col("copies").cast("int").alias("_copies"),
+                                   F.col("rows").alias("_rows")), "row-copies")
+    taken = F.coalesce("_copies", F.lit(1) if usual is None else usual)
+    found = docs.withColumn("_row_key", key).join(small(copies), "_row_key", "left")
+    single = found.where("_rows is null or _rows = 1")
+    if not copies.where("_rows > 1").isEmpty():
+        single = single.union(found.where("_rows > 1").dropDuplicates(["_row_key"]))
+    again = F.explode(F.sequence(F.lit(1), taken)).alias("_copy")
+    return single.where(taken > 0).select(*[F.col(f"`{c}`") for c in docs.columns], again).drop("_copy")

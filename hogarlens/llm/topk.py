@@ -14,7 +14,7 @@ from hogarlens.llm.tables import written
 K = 5
 SCALE = 256  # components are floor(SCALE * x)
 QUERY_STEP = 50  # vectors whose id is divisible by this are queries
-SHARD, BLOCK = 1 << 14, 1 << 11  # candidates in a shard, queries in a block
+SHARD, BLOCK = 1 << 14, 1 << 15  # candidates in a shard, queries in a block
 _STRIPE = 1 << 11  # candidates scored at a time
 
 

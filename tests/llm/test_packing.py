@@ -20,7 +20,6 @@ ODD = [None, "", " ", "  ", "a  b", "a b ", " a\n b\n\n c", "a \n b", "it's  <|e
 def reference():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(TOKENIZERS, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 

@@ -101,3 +101,21 @@ def test_folder_pages_keep_their_whole_article(spark, data_root):
         blocks = (html.unescape(re.sub(r"<[^>]*>", " ", b)) for b in re.split(r"</?(?:p|h1)>", article))
         assert r.text == "\n\n".join(" ".join(b.split()) for b in blocks if b.split())
         assert r.n_chars == len(r.text)
+
+
+@pytest.mark.parametrize("part, kept", [
+    ("<svg/>", ""), ("<svg width=1 />", ""), ("<svg><path/><text>no</text></svg>", ""), ("<svg-icon></svg-icon>", ""),
+    ("<title-bar>Bar</title-bar>", "Bar"), ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>", "So x=2 holds."),
+    ("<select-menu>One</select-menu>", "One")])
+def test_drawings_formulas_and_custom_elements_lose_no_text(part, kept):
+    want = "\n\n".join(filter(None, ["Title", "Before.", kept, "After this.", "Last."]))
+    assert page_text.main_text(page(f"<h1>Title</h1><p>Before.</p>{part}<p>After this.</p><p>Last."), {}) == want
+
+
+@pytest.mark.parametrize("costs", [{}, {"div": 30.0, "li": 25.0, "ul": 25.0, "table": 30.0, "td": 30.0, "tr": 30.0, "p": 0.1}])
+@pytest.mark.parametrize("container", ["main", "div"])
+def test_pages_without_an_article_keep_headings_lists_tables_and_last_words(container, costs):
+    text = ("<h1>Short heading</h1><p>" + "word " * 30 + "</p><ul><li>Two words</li><li>And three more</li></ul>"
+            "<table><tr><td>Some cells</td><td>of a table</td></tr></table><p>The very end.</p>")
+    found = page_text.main_text(page(text).replace("article>", f"{container}>"), costs).split("\n\n")
+    assert found == ["Short heading", " ".join(["word"] * 30), "Two words", "And three more", "Some cells", "of a table", "The very end."]

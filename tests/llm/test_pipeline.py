@@ -34,3 +34,28 @@ def test_stages_keep_columns_and_drop_copies(spark, documents, tmp_path):
     packed = corpus_pipeline.run(spark, folder)
     assert packed.select("sequence_id").distinct().count() > 1
     assert packed.where("ids is null or size(ids) != length").count() == 0
+
+
+def test_stages_on_odd_tables(spark, tmp_path):
+    """Made-up documents: nulls in every column, repeated rows, extra columns with likely names, and no rows."""
+    names = ["rate", "first", "draw", "rows_before", "size", "target", "copies", "_count"]
+    rng = random.Random(3)
+    rows = [(i, prose(rng), f"s{i % 4}" if i % 5 else None, *[i] * len(names)) for i in range(120)]
+    rows += [(None, None, None, *[None] * len(names)), (7, None, "s1", *[1] * len(names)), rows[3], rows[3], (500, "", "s2", *[2] * len(names))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} long" for n in names))
+    labels = spark.createDataFrame([(i, 1) for i in range(50)], "doc_id long, quality int")
+    for table in (docs, docs.where("false")):
+        kept = table
+        for stage in (lambda d: quality.keep_good(d, labels), exact_dedup.keep_first, ngram_join.keep_first, mixing.repeat_documents):
+            kept = stage(kept)
+            assert kept.schema.names == docs.columns
+        found = set(map(tuple, kept.collect()))
+        assert found <= set(rows) and len(found) >= (100 if table is docs else 0)
+
+
+def test_the_mix_repeats_rows_as_often_as_it_says(spark, documents):
+    rows = [(i, "w " * (1 + i % 9), f"s{i % 3}") for i in range(90)] + [(5, "w " * 6, "s2")] * 3
+    docs = documents(rows)
+    taken = {r.doc_id: r.n for r in mixing.mix_sources(docs).groupBy("doc_id").agg({"copies": "sum"}).toDF("doc_id", "n").collect()}
+    got = {r.doc_id: r["count"] for r in mixing.repeat_documents(docs).groupBy("doc_id").count().collect()}
+    assert got == {i: n for i, n in taken.items() if n}
