@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +16,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hogarlens.llm.packing import byte_encoding
 from hogarlens.llm.tables import written
 
-BYTE_BPE, PIECE_BPE = "byte_bpe_50k.json", "piece_bpe_32k.model"  # files of the tokenizer folder: A and B
+PIECE_BPE = "piece_bpe_32k.model"  # tokenizer B; A is the byte-level one that packing uses
 LONG = 1 << 18  # characters from which a document is aligned in several byte ranges
 FAN_IN = 8  # neighbouring fragments composed at a time
 SLICE = 1 << 22  # pairs of ids whose counts a task holds at a time
 CACHED_WORDS = 200_000  # of each Python worker
+TEXTS = 256  # whose new words are encoded together
 
 _B_BITS = 15  # a pair of ids is a * 2^15 + b
-# Both tokenizers begin a new token at a space that follows anything but white space. A last space stays
-# with its word, because B doesn't encode an empty rest.
-_BREAK = re.compile(r"(?<=\S)(?= .)", re.DOTALL)
+# Both tokenizers begin a new token at white space that follows anything else. A last space stays with its
+# word, because B doesn't encode an empty rest. (B has tokens that end with a carriage return.)
+_BREAK = re.compile(r"(?<=\S)(?=[ \t\n].)", re.DOTALL)
 _ALIGNED = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, keys binary, "
             "times binary")
 _FRAGMENT = ("doc_id long, row long, place long, usable boolean, head binary, ends boolean, groups binary, n_a long, n_b long, "
@@ -129,34 +133,58 @@ class Aligner(dict):
 
     def __init__(self, tokenizer_dir: str):
         import sentencepiece
-        from tokenizers import Tokenizer
         super().__init__()
-        self._a = Tokenizer.from_file(os.path.join(tokenizer_dir, BYTE_BPE))
-        self._a.encode_special_tokens = True  # their strings in a text are ordinary text
-        # Every character of an entry stands for one byte.
-        self._a_bytes = [len(self._a.id_to_token(i)) for i in range(self._a.get_vocab_size())]
-        self._b = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECE_BPE))
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
-                         for i, p in enumerate(map(self._b.id_to_piece, range(self._b.get_piece_size())))]
-
-    def tokens(self, part: str) -> tuple[list, list] | None:
-        """(id, bytes) of both tokenizers for a part that begins with a space; None if B changes its bytes."""
-        b = self._b.encode(part[1:])
-        if b"".join(map(self._b_bytes.__getitem__, b)) != part.encode():
+        encoding = byte_encoding(tokenizer_dir, {})
+        self._a = encoding.encode_ordinary
+        self._a_sizes = [len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)]
+        model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECE_BPE))
+        self._b = model.encode
+        self._b_bytes = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
+                         for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
+        self._b_sizes = list(map(len, self._b_bytes))
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Remember the new words of some texts, which B encodes faster together than one by one."""
+        words = [w for w in set().union(*texts) if w[0] == " " and len(w) <= 64 and w not in self]
+        if len(self) + len(words) > CACHED_WORDS:
+            self.clear()
+        for word, b in zip(words, self._b([w[1:] for w in words], num_threads=1)):
+            self[word] = self._closed(self.ids(word, b))
+
+    def ids(self, part: str, b: list[int] | None = None) -> tuple[list[int], list[int]] | None:
+        """Ids of both tokenizers for a part that begins at a break; None if B changes its bytes."""
+        if b is None:  # B puts a space in front; before other white space it is a token of its own
+            b = self._b(part[1:]) if part[0] == " " else self._b(part)[1:]
+        if b"".join([self._b_bytes[i] for i in b]) != part.encode():
             return None
-        a = self._a.encode(part, add_special_tokens=False).ids
-        return [(i, self._a_bytes[i]) for i in a], [(i, len(self._b_bytes[i])) for i in b]
+        return self._a(part), b
 
     def __missing__(self, word: str) -> tuple | None:
-        tokens = self.tokens(word)
+        return self._closed(self.ids(word))
+
+    def _closed(self, ids: tuple[list[int], list[int]] | None) -> tuple | None:
+        """The groups of a word: text, numbers of A and B tokens and of groups, and a key for each link."""
         found = None
-        if tokens is not None:
-            g = fragment(*tokens).whole()
-            found = g.text, g.n_a, g.n_b, g.n_groups, np.repeat(g.keys, g.times).tobytes()
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = found
+        if ids is not None:
+            (a, b), groups, keys = ids, [], []
+            i = j = a_from = b_from = 0
+            ahead = self._a_sizes[a[0]] - self._b_sizes[b[0]]  # bytes that A's token ends after B's
+            while True:
+                keys.append(a[i] << _B_BITS | b[j])
+                if not ahead:
+                    groups.append(",".join(map(str, a[a_from:i + 1])) + "|" + ",".join(map(str, b[b_from:j + 1])))
+                    i, j = i + 1, j + 1
+                    if i == len(a):
+                        break
+                    a_from, b_from = i, j
+                    ahead = self._a_sizes[a[i]] - self._b_sizes[b[j]]
+                elif ahead < 0:
+                    i += 1
+                    ahead += self._a_sizes[a[i]]
+                else:
+                    j += 1
+                    ahead -= self._b_sizes[b[j]]
+            found = ";".join(groups).encode(), len(a), len(b), len(groups), array("I", keys).tobytes()
         return found
 
     def groups(self, words: list[str]) -> Groups | None:
@@ -173,8 +201,17 @@ class Aligner(dict):
     def fragment(self, part: str) -> Fragment | None:
         """The fragment of a byte range that begins at a break of the text."""
         first, *words = _BREAK.split(part)
-        tokens, rest = self.tokens(first), self.groups(words)
-        return None if tokens is None or rest is None else fragment(*tokens).then(Fragment([], rest, []))
+        ids, rest = self.ids(first), self.groups(words)
+        if ids is None or rest is None:
+            return None
+        tokens = [[(i, sizes[i]) for i in own] for own, sizes in zip(ids, (self._a_sizes, self._b_sizes))]
+        return fragment(*tokens).then(Fragment([], rest, []))
+
+
+@cache
+def aligner_of(tokenizer_dir: str) -> Aligner:
+    """One for each Python worker, whatever number of tasks it runs."""
+    return Aligner(tokenizer_dir)
 
 
 def _aligned_row(doc_id: int | None, g: Groups | None) -> tuple:
@@ -194,11 +231,12 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 def _align(tokenizer_dir: str) -> Callable:
     """Aligns whole texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_dir)
-        for batch in batches:
-            rows = [_aligned_row(i, aligner.groups(_BREAK.split(" " + t)) if t else None)
-                    for i, t in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())]
-            yield _batch(rows, _ALIGNED)
+        aligner = aligner_of(tokenizer_dir)
+        for part in (b.slice(i, TEXTS) for b in batches for i in range(0, len(b), TEXTS)):
+            texts = [_BREAK.split(" " + t) if t else [] for t in part.column("text").to_pylist()]
+            aligner.learn(texts)
+            yield _batch([_aligned_row(i, aligner.groups(words))
+                          for i, words in zip(part.column("doc_id").to_pylist(), texts)], _ALIGNED)
     return run
 
 
@@ -238,7 +276,7 @@ def _unpacked(r: dict) -> Fragment | None:
 
 def _fragments(tokenizer_dir: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(tokenizer_dir)
+        aligner = aligner_of(tokenizer_dir)
         for batch in batches:
             for r in batch.to_pylist():
                 yield _batch([_packed(r["doc_id"], r["row"], r["place"], aligner.fragment(r["text"]))], _FRAGMENT)

@@ -31,6 +31,14 @@ RANKS = "byte_bpe_50k.tiktoken"  # file of the tokenizer folder: the vocabulary
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+def byte_encoding(tokenizer_dir: str, control: dict[str, int]):
+    """The byte-level tokenizer; ``control`` strings are one token each."""
+    import tiktoken
+    with open(os.path.join(tokenizer_dir, RANKS), "rb") as lines:
+        ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=control)
+
+
 class Encoder(dict):
     """Token ids of texts as bytes (little-endian, 32 bits each), with a cache of words.
 
@@ -40,12 +48,8 @@ class Encoder(dict):
     """
 
     def __init__(self, tokenizer_dir: str):
-        import tiktoken
         super().__init__()
-        with open(os.path.join(tokenizer_dir, RANKS), "rb") as lines:
-            ranks = {base64.b64decode(word): int(rank) for word, rank in map(bytes.split, lines)}
-        encoding = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=CONTROL)
-        self._encode = partial(encoding.encode, allowed_special="all")
+        self._encode = partial(byte_encoding(tokenizer_dir, CONTROL).encode, allowed_special="all")
         self._spaces = re.compile(r" \s")
 
     def _ids(self, text: str) -> bytes:

@@ -14,7 +14,7 @@ def plain(texts, folder):
     """Whole texts through both tokenizers, byte by byte."""
     import sentencepiece
     from tokenizers import Tokenizer
-    a_model = Tokenizer.from_file(os.path.join(folder, al.BYTE_BPE))
+    a_model = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     a_model.encode_special_tokens = True
     b_model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(folder, al.PIECE_BPE))
     docs, counts = [], Counter()
