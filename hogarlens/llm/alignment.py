@@ -23,7 +23,7 @@ PIECE_BPE = "piece_bpe_32k.model"  # tokenizer B; A is the byte-level one that p
 LONG = 1 << 18  # characters from which a document is aligned in several byte ranges
 FAN_IN = 8  # neighbouring fragments composed at a time
 SLICE = 1 << 22  # pairs of ids whose counts a task holds at a time
-CACHED_WORDS = 200_000  # of each Python worker
+CACHED_WORDS = 500_000  # of each Python worker
 TEXTS = 256  # whose new words are encoded together
 
 _B_BITS = 15  # a pair of ids is a * 2^15 + b
@@ -167,23 +167,24 @@ class Aligner(dict):
         found = None
         if ids is not None:
             (a, b), groups, keys = ids, [], []
+            a_sizes, b_sizes = self._a_sizes, self._b_sizes
             i = j = a_from = b_from = 0
-            ahead = self._a_sizes[a[0]] - self._b_sizes[b[0]]  # bytes that A's token ends after B's
+            ahead = a_sizes[a[0]] - b_sizes[b[0]]  # bytes that A's token ends after B's
             while True:
                 keys.append(a[i] << _B_BITS | b[j])
                 if not ahead:
-                    groups.append(",".join(map(str, a[a_from:i + 1])) + "|" + ",".join(map(str, b[b_from:j + 1])))
                     i, j = i + 1, j + 1
+                    groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
                     if i == len(a):
                         break
                     a_from, b_from = i, j
-                    ahead = self._a_sizes[a[i]] - self._b_sizes[b[j]]
+                    ahead = a_sizes[a[i]] - b_sizes[b[j]]
                 elif ahead < 0:
                     i += 1
-                    ahead += self._a_sizes[a[i]]
+                    ahead += a_sizes[a[i]]
                 else:
                     j += 1
-                    ahead -= self._b_sizes[b[j]]
+                    ahead -= b_sizes[b[j]]
             found = ";".join(groups).encode(), len(a), len(b), len(groups), array("I", keys).tobytes()
         return found
 

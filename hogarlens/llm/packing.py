@@ -24,7 +24,7 @@ END_ID = 0  # closes every document
 CONTROL = {"<|endoftext|>": 50256}  # strings that are one token wherever they occur in a text
 LINEAR, QUADRATIC = 1.0, 1.0 / LENGTH  # cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n
 CELL = 1 << 14  # pieces that one task packs at a time
-CACHED_WORDS = 500_000  # of each Python worker
+CACHED_WORDS = 100_000  # of each Python worker
 
 RANKS = "byte_bpe_50k.tiktoken"  # file of the tokenizer folder: the vocabulary as ranks
 # How the vocabulary's texts are split before merging.

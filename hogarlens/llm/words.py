@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20  # texts are hashed in chunks of about this size, to keep work arrays small
+CHUNK_BYTES = 1 << 18  # texts are hashed in chunks of about this size, to keep work arrays small
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)  # odd, so it has an inverse modulo 2**64
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
