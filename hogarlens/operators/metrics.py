@@ -23,18 +23,20 @@ from hogarlens.functions.stats import accuracy_tests
 from hogarlens.operators.windows import bucketed_prefix_sums
 
 SCORE_BUCKETS = 1 << 16
+NORMAL_95 = 1.959964  # half the width of a 95% interval in standard errors
 
 
-def scores_attach(households: DataFrame, scores: DataFrame, label: str = "Pobre") -> DataFrame:
-    """One row per (household, model) scored: ``id, model, Pobre, score``.
+def scores_attach(households: DataFrame, scores: DataFrame, label: str = "Pobre",
+                  keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (household, model) scored: ``id, model, Pobre, score`` and the household columns to ``keep``.
 
     Re-sent score rows are copies of each other, so one row is kept per
     (id, model). Scores of ids that are not labelled households are dropped;
     alignment is by key, never by position.
     """
     s = scores.select("id", "model", "score").dropDuplicates(["id", "model"])
-    h = households.select("id", F.col(label).cast("int").alias(label))
-    return s.join(h, "id").select("id", "model", label, "score")
+    h = households.select("id", F.col(label).cast("int").alias(label), *keep)
+    return s.join(h, "id").select("id", "model", label, "score", *keep)
 
 
 def threshold_classify(scores: DataFrame, cutoff: float | Column = 0.5, score: str = "score",
@@ -169,14 +171,95 @@ def roc_auc(scored: DataFrame, group: str = "model", label: str = "Pobre", score
 
 
 def roc_auc_approx(scored: DataFrame, group: str = "model", label: str = "Pobre", score: str = "score",
-                   bins: int = 1 << 14) -> DataFrame:
-    """ROC area from scores binned into ``bins`` equal-width bins of [0, 1].
+                   bins: int = 1000) -> DataFrame:
+    """ROC area from scores counted in bins of about equally many rows.
 
-    Pairs in the same bin count one half, so the error is at most half the
-    share of pairs sharing a bin; the per-group work is bounded by ``bins``.
+    The edges are approximate quantiles of each group, so the scale of the scores doesn't matter. Rows
+    whose score equals an edge are counted by themselves, which keeps frequent scores exact; scores
+    between two edges count as equal. The error is at most about ``1 / bins``, and a group needs only
+    ``2 * bins`` counts.
     """
-    binned = F.least(F.greatest(F.floor(F.col(score) * bins), F.lit(0)), F.lit(bins)).cast("double") / bins
-    return _auc_from_counts(_score_counts(scored, binned, group, label, 1), group)
+    s = scored.where(F.col(score).isNotNull()).select(group, label, F.col(score).cast("double").alias("__s"))
+    edges = s.groupBy(group).agg(
+        F.percentile_approx("__s", [i / bins for i in range(bins + 1)], 10 * bins).alias("__edges"))
+    # Binary search for the number of edges below the score.
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range((bins + 1).bit_length()))])
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get("__edges", at + step - 1) < F.col("__s"), at + step).otherwise(at))
+    placed = s.join(edges, group).withColumn("__below", below)
+    on_edge = F.coalesce(F.get("__edges", F.col("__below")) == F.col("__s"), F.lit(False)).cast("int")
+    return _auc_from_counts(
+        _score_counts(placed, (2 * F.col("__below") + on_edge) / F.lit(2.0 * bins + 4), group, label, 1), group)
+
+
+def auc_difference(scored: DataFrame, group: str = "model", label: str = "Pobre", score: str = "score") -> DataFrame:
+    """Difference of the ROC areas of each two models over the rows that both scored, with its 95% interval.
+
+    A row's placement is the share of the other class that its score ranks on the right side, ties
+    counting one half. The area is the mean placement of the poor rows; the variance of the difference
+    comes from the differences of a row's two placements, class by class, so the models' correlation is
+    accounted for. Rows are counted per pair of scores first; placements are prefix sums over
+    distinct scores.
+    """
+    s = scored.where(F.col(score).isNotNull()).select("id", label, group, F.col(score).cast("double").alias("score"))
+    other = s.select("id", F.col(group).alias("model_b"), F.col("score").alias("score_b"))
+    pair = ["model_a", "model_b"]
+    counts = (s.withColumnsRenamed({group: "model_a", "score": "score_a"}).join(other, "id")
+              .where("model_a < model_b").groupBy(*pair, "score_a", "score_b")
+              .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")))
+
+    def below(side: str) -> DataFrame:
+        """How many rows of each class score lower than each distinct score, equal ones counting half."""
+        value = f"score_{side}"
+        sums = counts.groupBy(*pair, value).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+        cum = bucketed_prefix_sums(sums, pair, [value], F.floor(F.col(value) * SCORE_BUCKETS), ["pos", "neg"])
+        return cum.select(*pair, value, *[(F.col(f"cum_{c}") - F.col(c) / 2).alias(f"{c}_{side}") for c in ("pos", "neg")])
+
+    placed = counts.join(below("a"), [*pair, "score_a"]).join(below("b"), [*pair, "score_b"])
+    d_pos, d_neg = F.col("neg_a") - F.col("neg_b"), F.col("pos_b") - F.col("pos_a")
+    sums = placed.groupBy(*pair).agg(
+        F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
+        *[F.sum(F.col("pos") * F.col(f"neg_{side}")).alias(f"wins_{side}") for side in ("a", "b")],
+        *[F.sum(F.col(c) * d ** power).alias(f"{c}{power}") for c, d in (("pos", d_pos), ("neg", d_neg)) for power in (1, 2)])
+
+    def variance(c: str, other_size: str) -> Column:
+        """Of the mean placement difference of a class, null for fewer than two rows."""
+        n = F.col(f"n_{c}")
+        spread = F.greatest(F.col(f"{c}2") - F.col(f"{c}1") * F.col(f"{c}1") / n, F.lit(0.0))
+        return F.when((n > 1) & (F.col(other_size) > 0), spread / (n - 1) / n / F.col(other_size) / F.col(other_size))
+
+    areas = [F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col(f"wins_{side}") / F.col("n_pos") / F.col("n_neg"))
+             .alias(f"auc_{side}") for side in ("a", "b")]
+    error = F.sqrt(variance("pos", "n_neg") + variance("neg", "n_pos"))
+    found = sums.select(*pair, "n_pos", "n_neg", *areas, error.alias("std_error"))
+    difference = F.col("auc_a") - F.col("auc_b")
+    return found.select(*pair, "n_pos", "n_neg", "auc_a", "auc_b", difference.alias("difference"), "std_error",
+                        (difference - NORMAL_95 * F.col("std_error")).alias("lower"),
+                        (difference + NORMAL_95 * F.col("std_error")).alias("upper"))
+
+
+def targeting_curve(scored: DataFrame, weight: str = "Fex_c", group: str = "model", label: str = "Pobre",
+                    score: str = "score") -> DataFrame:
+    """What an aid programme reaches if it serves the households that score above a cutoff.
+
+    One row per group and distinct score as ``cutoff``: the number of rows reached, and by weight the share of
+    all rows reached (``reached_share``), of the poor reached (``coverage``) and of the reached that
+    aren't poor (``leakage``). Ratios with a zero divisor are null.
+    """
+    poor = F.col(label) == 1
+    w = F.col(weight)
+    counts = scored.where(F.col(score).isNotNull()).groupBy(group, F.col(score).cast("double").alias("cutoff")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(poor, w).otherwise(0.0)).alias("poor"),
+        F.sum(F.when(poor, 0.0).otherwise(w)).alias("other")).withColumn("__order", -F.col("cutoff"))
+    cum = bucketed_prefix_sums(counts, [group], ["__order"], F.floor(F.col("__order") * SCORE_BUCKETS),
+                               ["n", "poor", "other"])
+    totals = counts.groupBy(group).agg(F.sum("poor").alias("__poor"), F.sum("other").alias("__other"))
+    reached, reached_poor, reached_other = (F.col(f"cum_{c}") - F.col(c) for c in ("n", "poor", "other"))
+    return cum.join(totals, group).select(
+        group, "cutoff", reached.alias("n_reached"),
+        F.try_divide(reached_poor + reached_other, F.col("__poor") + F.col("__other")).alias("reached_share"),
+        F.try_divide(reached_poor, F.col("__poor")).alias("coverage"),
+        F.try_divide(reached_other, reached_poor + reached_other).alias("leakage"))
 
 
 def pr_auc(scored: DataFrame, event: int = 0, group: str = "model", label: str = "Pobre",

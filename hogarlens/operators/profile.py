@@ -8,6 +8,8 @@ values read back, eight numbers per call.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from hogarlens.operators.windows import bucketed_prefix_sums
 
 QUARTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 HISTOGRAM_BINS = 30
+RANGE_BUCKETS = 1024  # into which exact quantiles cut a range of values
 # A value lying exactly on a bin edge belongs to the lower bin (right-closed
 # bins); the small offset keeps that true under floating-point rounding.
 EDGE_EPSILON = 1e-8
@@ -30,17 +33,63 @@ def _stack(agg: DataFrame, names: list[str], fields: list[str], field_types: dic
     return agg.select(F.inline(F.array(*structs)))
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], shares: list[float] = QUARTILES) -> dict[str, list[float]]:
+    """Quantiles with linear interpolation between order statistics, nulls ignored; no entry for an empty column.
+
+    Every round counts the values of each open range in ``RANGE_BUCKETS`` buckets and goes on within the
+    buckets that hold a wanted rank, until such a bucket holds a single distinct value. Memory depends
+    neither on rows nor on distinct values: only bucket counts are shuffled and read back. A table of
+    n evenly spread values takes about log n / log ``RANGE_BUCKETS`` rounds, each a pass over ``df``,
+    which should be cheap to read again.
+    """
+    values = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+              .unpivot([], columns, "variable", "x").where("x is not null"))
+    ends = values.groupBy("variable").agg(F.count("x").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()
+    places = {r["variable"]: [(r["n"] - 1) * q for q in shares] for r in ends}
+    ranks = {v: {k for p in ps for k in (math.floor(p), math.ceil(p))} for v, ps in places.items()}
+    found: dict[tuple[str, int], float] = {}
+    open_ranges = [(r["variable"], r["lo"], r["hi"], 0) for r in ends]
+    while open_ranges:
+        ranges = df.sparkSession.createDataFrame(
+            [(i, *r[:3]) for i, r in enumerate(open_ranges)], "range int, variable string, lo double, hi double")
+        # Both ends have a bucket of their own, so every round narrows the range. Halves can't overflow.
+        x, lo, hi = F.col("x"), F.col("lo"), F.col("hi")
+        inner = F.floor(F.try_divide(x / 2 - lo / 2, hi / 2 - lo / 2) * RANGE_BUCKETS)
+        bucket = F.when(x == lo, -1).when(x == hi, RANGE_BUCKETS + 1).otherwise(F.coalesce(inner, F.lit(0)))
+        counted = (values.join(F.broadcast(ranges), "variable").where((x >= lo) & (x <= hi))
+                   .groupBy("range", bucket.alias("bucket"))
+                   .agg(F.count("x").alias("n"), F.min("x").alias("least"), F.max("x").alias("most"))
+                   .orderBy("range", "bucket").collect())
+        below = [r[3] for r in open_ranges]
+        inside = []
+        for r in counted:
+            variable, start = open_ranges[r["range"]][0], below[r["range"]]
+            below[r["range"]] += r["n"]
+            wanted = [k for k in ranks[variable] if start <= k < start + r["n"]]
+            if wanted and r["least"] < r["most"]:
+                inside.append((variable, r["least"], r["most"], start))
+            else:
+                found.update({(variable, k): r["least"] for k in wanted})
+        open_ranges = inside
+
+    def at(variable: str, place: float) -> float:
+        low, high = math.floor(place), math.ceil(place)
+        if low == high:
+            return found[variable, low]
+        return (high - place) * found[variable, low] + (place - low) * found[variable, high]
+
+    return {v: [at(v, p) for p in ps] for v, ps in places.items()}
+
+
 def profile_numeric(features: DataFrame, columns: list[str] = NUMERIC, approx: bool = False,
                     accuracy: int = 100_000) -> DataFrame:
     """Count, mean, sample sd and quartiles per numeric column, nulls ignored.
 
-    Exact quartiles use ``percentile`` (linear interpolation between order
-    statistics, position ``(n - 1) q``); its buffer holds one count per
-    distinct value, so memory follows the number of distinct values, not
-    rows. ``approx=True`` uses ``percentile_approx`` (a mergeable sketch, a
-    value of the column within ``1 / accuracy`` of the rank) for columns with
-    very many distinct values; the minimum and maximum stay exact.
+    Exact quartiles come from :func:`exact_quantiles`, which reads ``features`` a few times.
+    ``approx=True`` takes one pass with ``percentile_approx`` (a mergeable sketch, a value of the
+    column within ``1 / accuracy`` of the rank); the minimum and maximum stay exact.
     """
+    points = ["p0", "p25", "p50", "p75", "p100"]
     aggs = []
     for c in columns:
         x = F.col(c).cast("double")
@@ -50,12 +99,11 @@ def profile_numeric(features: DataFrame, columns: list[str] = NUMERIC, approx: b
             q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
             aggs += [F.min(x).alias(f"p0__{c}"), q[0].alias(f"p25__{c}"), q[1].alias(f"p50__{c}"),
                      q[2].alias(f"p75__{c}"), F.max(x).alias(f"p100__{c}")]
-        else:
-            q = F.percentile(x, F.array(*[F.lit(p) for p in QUARTILES]))
-            for i, name in enumerate(["p0", "p25", "p50", "p75", "p100"]):
-                aggs.append(q[i].alias(f"{name}__{c}"))
+    if not approx:
+        quantiles = exact_quantiles(features, columns)
+        aggs += [F.lit(quantiles.get(c, [None] * 5)[i]).alias(f"{name}__{c}") for c in columns for i, name in enumerate(points)]
     agg = features.agg(*aggs)
-    fields = ["n", "mean", "sd", "p0", "p25", "p50", "p75", "p100"]
+    fields = ["n", "mean", "sd", *points]
     types = {f: "double" for f in fields} | {"n": "bigint"}
     return _stack(agg, columns, fields, types)
 
@@ -253,3 +301,21 @@ def sample_shift(train: DataFrame, test: DataFrame) -> DataFrame:
         *[null_share(c).alias(f"null_share_{c}") for c in ("train", "test")],
         F.when(categorical, F.col("between_levels")).otherwise(F.col("cumulative")).alias("distance"),
         F.when(categorical, F.coalesce("unseen", F.lit(0))).alias("n_unseen"))
+
+
+def estimated_poverty_by_domain(households: DataFrame, scored: DataFrame, domains: DataFrame,
+                                weight: str = "Fex_c") -> DataFrame:
+    """Poverty rate of unlabelled households per survey domain, from their probabilities of being poor.
+
+    ``scored (id, p_poor)`` has one row per household at most; households without a probability count in
+    ``n_households`` but not in the rate, and ``scored_share`` tells how much of the domain's weight the rate
+    rests on. Names come from the domain lookup.
+    """
+    p = F.col("p_poor")
+    w = F.col(weight)
+    per = households.select("id", "Depto", weight).join(scored.select("id", "p_poor"), "id", "left").groupBy("Depto").agg(
+        F.count(F.lit(1)).alias("n_households"), F.count(p).alias("n_scored"), F.sum(w).alias("__all"),
+        F.sum(F.when(p.isNotNull(), w).otherwise(0.0)).alias("__scored"), F.sum(w * p).alias("__poor"))
+    return per.join(domains.select("Depto", "Dominio"), "Depto", "left").select(
+        "Depto", "Dominio", "n_households", "n_scored", F.try_divide("__scored", "__all").alias("scored_share"),
+        F.try_divide("__poor", "__scored").alias("poverty_rate"))

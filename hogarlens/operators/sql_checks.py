@@ -109,6 +109,8 @@ def query(name: str) -> str | None:
         return csv_round_trip()
     if name in {"confusion_matrix", "accuracy_kappa", "sensitivity_specificity", "precision_recall_f1"}:
         return _strip(sql_text(name)).format(cells=cells())
+    if name in {"auc_difference", "targeting_curve"}:
+        return _strip(sql_text(name)).format(attached=attached())
     if name == "roc_auc":
         return roc()
     if name == "pr_auc":

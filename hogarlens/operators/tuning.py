@@ -17,10 +17,12 @@ Plan:
 
 from __future__ import annotations
 
+import hashlib
 import math
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,12 @@ from hogarlens.operators import metrics as me
 from hogarlens.operators import models as mo
 from hogarlens.operators import penalized
 from hogarlens.operators.encoding import stratified_folds
+from hogarlens.session import checkpoint_root
 
 FOLDS = 5
 FIT_THREADS = 8
 ROWS_PER_PARTITION = 10_000
+_FITS = "alpha double, lambda double, fold int, intercept double, coefs array<double>"
 
 
 def log_grid(start_exp: float, end_exp: float, n: int) -> list[float]:
@@ -81,15 +85,39 @@ def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: s
     return CrossValidation(rows, compressed, p, moments, mo.CrossProducts(xtx, xty, yty))
 
 
+def _stored(spark: SparkSession, path: str) -> dict[tuple[float, float, int], mo.LogitFit]:
+    """The fits written below ``path``; none if there is no such folder."""
+    try:
+        rows = spark.read.schema(_FITS).parquet(path).collect()
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
+    return {(r["alpha"], r["lambda"], r["fold"]): mo.LogitFit(r["intercept"], r["coefs"]) for r in rows}
+
+
 def _fit(cv: CrossValidation, tasks: list[tuple[float, float, int]], label: str) -> list[mo.LogitFit]:
-    """One fit per (alpha, lambda, fold left out); fold 0 leaves out nothing."""
-    alpha, lam, folds = (np.array(c) for c in zip(*tasks))
-    parts = {fold: cv.training_part(fold) for fold in set(folds.tolist())}
-    of = [parts[fold] for fold in folds.tolist()]
-    rows = cv.compressed.select("features", F.col(label).cast("double"), F.col("fold").cast("int"), "w")
-    coefs = penalized.fit_all(rows, alpha, lam, folds, np.array([m.sample_sd() for m in of]),
-                              np.array([m.n for m in of]), np.array([m.xty[0] for m in of]))
-    return [mo.LogitFit(float(c[0]), c[1:].tolist()) for c in coefs]
+    """One fit per (alpha, lambda, fold left out); fold 0 leaves out nothing.
+
+    The fits are kept in the shared checkpoint folder under a fingerprint of the rows and tasks, so jobs over
+    the same data share a search and changed data gets a new one.
+    """
+    rows = cv.compressed.select("features", F.col(label).cast("double").alias(label), F.col("fold").cast("int").alias("fold"), "w")
+    spark = rows.sparkSession
+    content = rows.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")),
+                       F.bit_xor(F.xxhash64(F.lit(1), *rows.columns))).first()
+    name = hashlib.sha256(repr((tuple(content), tasks)).encode()).hexdigest()[:24]
+    path = f"{checkpoint_root(spark)}/logits-{name}"
+    found = _stored(spark, path)
+    if not all(t in found for t in tasks):
+        alpha, lam, folds = (np.array(c) for c in zip(*tasks))
+        parts = {fold: cv.training_part(fold) for fold in set(folds.tolist())}
+        of = [parts[fold] for fold in folds.tolist()]
+        coefs = penalized.fit_all(rows, alpha, lam, folds, np.array([m.sample_sd() for m in of]),
+                                  np.array([m.n for m in of]), np.array([m.xty[0] for m in of]))
+        found = {t: mo.LogitFit(float(c[0]), c[1:].tolist()) for t, c in zip(tasks, coefs)}
+        coefficient_frame(spark, found).coalesce(1).write.mode("append").parquet(path)
+    return [found[t] for t in tasks]
 
 
 def fit_grid(cv: CrossValidation, grid: list[tuple[float, float]], k: int = FOLDS,
@@ -102,8 +130,7 @@ def fit_grid(cv: CrossValidation, grid: list[tuple[float, float]], k: int = FOLD
 def coefficient_frame(spark: SparkSession, fits: dict) -> DataFrame:
     rows = [(a, lam, fold, fit.intercept, fit.coefficients)
             for (a, lam, fold), fit in fits.items()]
-    return spark.createDataFrame(rows, "alpha double, lambda double, fold int, intercept double, "
-                                       "coefs array<double>")
+    return spark.createDataFrame(rows, _FITS)
 
 
 def probability_of(p: int, features: str = "features", coefs: str = "coefs", intercept: str = "intercept"):

@@ -106,7 +106,7 @@ def lone_female_head_household(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- descriptive statistics ------------------------------------------------------------
 
 def profile_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pr.profile_numeric(_pooled(spark, data_dir))
+    return pr.profile_numeric(_pooled(spark, data_dir).checkpoint())
 
 
 def profile_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,6 +318,13 @@ def stepwise_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.stepwise_forward(spark, dm.frame, dm.terms, _feature_groups(dm.terms))
 
 
+def _chosen_setting_fit(spark: SparkSession, data_dir: str) -> tuple[dict[str, list[int]], mo.LogitFit]:
+    """The elastic net at the chosen setting, fitted on all labelled households, and the levels it was fitted with."""
+    dm = _design(spark, data_dir)
+    cp = mo.cross_products(dm.frame, len(dm.terms))[None]
+    return dm.levels, mo.fit_logit(mo.compress(dm.frame), len(dm.terms), cp.sample_sd(), CHOSEN_LAMBDA, CHOSEN_ALPHA)
+
+
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     dm = _design(spark, data_dir)
     return mo.logistic_regression(spark, dm.frame, dm.terms)
@@ -509,11 +516,7 @@ def streaming_test_scoring(spark: SparkSession, data_dir: str, households_dir: s
                            state_dir: str | None = None, files_per_trigger: int | None = 1) -> DataFrame:
     """Score streamed test households with an elastic net fitted once, before the stream
     starts, on the labelled households of ``data_dir``."""
-    train = _reused_train_features(spark, data_dir)
-    levels = enc.fit_levels(train)
-    dm = enc.design_matrix(train, levels)
-    cp = mo.cross_products(dm.frame, len(dm.terms))[None]
-    fit = mo.fit_logit(mo.compress(dm.frame), len(dm.terms), cp.sample_sd(), CHOSEN_LAMBDA, CHOSEN_ALPHA)
+    levels, fit = _chosen_setting_fit(spark, data_dir)
 
     def scorer(feats: DataFrame) -> DataFrame:
         coded = feats.withColumn("features", enc.design_array(levels))
@@ -543,3 +546,27 @@ def weighted_poverty_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expansion-weighted poverty rate of the labelled households per survey domain."""
     t = SurveyTables(spark, data_dir)
     return pr.weighted_poverty_by_domain(t.train_households, t.survey_domains)
+
+
+def poverty_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated poverty rate of the unlabelled households per survey domain, from the elastic net's probabilities.
+
+    A household with several heads counts once, with the mean of its complete rows.
+    """
+    levels, fit = _chosen_setting_fit(spark, data_dir)
+    coded = _test_features(spark, data_dir).withColumn("features", enc.design_array(levels))
+    p = F.when(enc.complete_rows(coded), fit.probability())
+    t = SurveyTables(spark, data_dir)
+    return pr.estimated_poverty_by_domain(t.test_households, coded.groupBy("id").agg(F.avg(p).alias("p_poor")),
+                                          t.survey_domains)
+
+
+def auc_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one outside model ranks households better than another: difference of areas and its interval."""
+    return me.auc_difference(_attached(spark, data_dir))
+
+
+def targeting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reach, coverage and leakage of an aid programme for every cutoff of each outside model."""
+    t = SurveyTables(spark, data_dir)
+    return me.targeting_curve(me.scores_attach(t.train_households, t.model_scores, keep=("Fex_c",)))

@@ -83,3 +83,22 @@ def test_threshold_is_strict(spark):
                                "id string, model string, score double")
     got = {r["id"]: r["pobre"] for r in me.classify_scores(df).collect()}
     assert got == {"a": 0, "b": 1, "c": None}
+
+
+@pytest.mark.parametrize("start, width", [(0.5, 1e-6), (-40.0, 1e3), (0.0, 1.0)])
+def test_approximate_area_holds_on_any_scale(spark, start, width):
+    rows = spark.range(20000).select(
+        F.lit("m").alias("model"), (F.rand(5) < 0.02).cast("int").alias("Pobre"), F.rand(6).alias("u"))
+    # Half of the rows share one score.
+    u = F.when(F.col("u") < 0.5, 0.3).otherwise(F.col("u") + 0.2 * F.col("Pobre"))
+    scored = rows.select("model", "Pobre", (start + width * u).alias("score")).checkpoint()
+    exact, near = me.roc_auc(scored).first(), me.roc_auc_approx(scored).first()
+    assert (near["n_pos"], near["n_neg"]) == (exact["n_pos"], exact["n_neg"])
+    assert abs(near["roc_auc"] - exact["roc_auc"]) <= 0.002
+    assert exact["roc_auc"] > 0.55
+
+
+def test_areas_of_a_pair_without_one_class_are_unknown(spark):
+    rows = [("a", 0, m, s) for m, s in (("x", 0.1), ("y", 0.2))] + [("b", 0, "x", 0.4), ("b", 0, "y", None)]
+    got = me.auc_difference(spark.createDataFrame(rows, "id string, Pobre int, model string, score double")).collect()
+    assert [tuple(r) for r in got] == [("x", "y", 0, 1, *[None] * 6)]

@@ -71,3 +71,20 @@ def test_cross_validated_metrics_cover_both_grids(spark, sf001):
     grid = jobs.grid_search_cv(spark, sf001).toPandas().set_index(["alpha", "lambda"]).sort_index()
     assert (wide.sort_index().accuracy - grid.accuracy_mean).abs().max() < 1e-12
     assert (wide.sort_index().kappa - grid.kappa_mean).abs().max() < 1e-12
+
+
+def test_a_search_is_shared_until_its_rows_change(spark, monkeypatch):
+    def rows(shift):
+        return spark.createDataFrame([(f"s{i}", 0, int(i % 7 < 3), [float(i % 5 + shift)]) for i in range(60)],
+                                     "id string, lone_female_head int, Pobre int, features array<double>")
+
+    passes = []
+    fit_all = tu.penalized.fit_all
+    monkeypatch.setattr(tu.penalized, "fit_all", lambda *a: passes.append(1) or fit_all(*a))
+    grid = [(0.5, 0.01), (1.0, 0.001)]
+    first, again = (tu.fit_grid(tu.prepare(rows(0), 1), grid) for _ in range(2))
+    assert len(passes) == 1 and first == again
+    tu.fit_grid(tu.prepare(rows(1), 1), grid)
+    assert len(passes) == 2
+    tu.fit_grid(tu.prepare(rows(1), 1), grid[:1])
+    assert len(passes) == 3
