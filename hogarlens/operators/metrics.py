@@ -299,9 +299,12 @@ def training_auc_cutoff(scored: DataFrame, group: str = "model", label: str = "P
 
 
 def metric_bundle(scored: DataFrame, cutoff: float = 0.5, event: int = 0, group: str = "model",
-                  label: str = "Pobre", score: str = "score") -> DataFrame:
-    """Accuracy, kappa, sensitivity, specificity, precision, recall, F1, ROC and PR areas."""
-    counts = confusion_counts(scored, cutoff, group, label, score)
+                  label: str = "Pobre", score: str = "score", predicted: str | None = None) -> DataFrame:
+    """Accuracy, kappa, sensitivity, specificity, precision, recall, F1, ROC and PR areas.
+
+    Rows count as poor when their score exceeds ``cutoff``, or as the 0/1 column ``predicted`` says.
+    """
+    counts = confusion_counts(scored, 0.5 if predicted else cutoff, group, label, predicted or score)
     parts = [
         accuracy_kappa(counts, group),
         sensitivity_specificity(counts, event, group),

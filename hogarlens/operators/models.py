@@ -272,7 +272,7 @@ def tree_leaves(model, path: str, min_split: int = 20) -> DataFrame:
     All leaves below a node of fewer than ``min_split`` training rows become one, with that node's
     share of poor rows. The nodes are read from the model as saved to ``path``.
     """
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # threads have no active session of their own
     model.write().save(path)
     nodes = {r["id"]: r for r in spark.read.parquet(f"{path}/data").select(
         "id", "leftChild", "rightChild", "impurityStats").collect()}

@@ -10,8 +10,10 @@ returned DataFrame is the file read back.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,32 +169,37 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
 
 # -- trees -------------------------------------------------------------------------------
 
+TREE_COLUMNS = ["education_idx", "n_children_d", "contributor_share"]
+
+
+def tree_rows(features: DataFrame, levels: list[int]) -> DataFrame:
+    """Feature rows with the columns that the tree splits on."""
+    return features.select("*", mo.nominal(enc.position_of("max_education", levels) - 1, "education_idx", levels),
+                           F.col("n_children").cast("double").alias("n_children_d"))
+
+
+def fit_tree(rows: DataFrame, path: str) -> tuple[Callable[[DataFrame], DataFrame], float]:
+    """A tree on ``rows``: a function that adds ``p_poor`` to such rows, and the tree's own training ROC area."""
+    model, data = mo.decision_tree(rows, TREE_COLUMNS)
+    leaves = mo.tree_leaves(model, path)
+    scored = mo.tree_scores(model, data, leaves)
+    area = me.roc_auc(scored.select(F.lit("tree").alias("model"), "Pobre", F.col("p_poor").alias("score"))).first()["roc_auc"]
+    assembler = VectorAssembler(inputCols=TREE_COLUMNS, outputCol="__x", handleInvalid="keep")
+    return lambda other: mo.tree_scores(model, assembler.transform(other), leaves), float(area)
+
+
 def tree_auc_cutoff_predictions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tree on education, children and contributor share; poor when P(poor) exceeds the
     tree's own training ROC area; test predictions file with header id,Pobre."""
     train, test = feature_tables(spark, data_dir)
     levels = enc.fit_levels(train)["max_education"]
-
-    def tree_rows(df: DataFrame) -> DataFrame:
-        return df.select("*", mo.nominal(enc.position_of("max_education", levels) - 1, "education_idx", levels),
-                         F.col("n_children").cast("double").alias("n_children_d"))
-
     needed = F.col("max_education").isNotNull() & F.col("n_children").isNotNull() & \
         F.col("contributor_share").isNotNull()
-    fit_rows = tree_rows(train.where(needed).distinct())
-    names = ["education_idx", "n_children_d", "contributor_share"]
-    model, data = mo.decision_tree(fit_rows, names)
     out = out_dir or scratch_dir(spark, "tree_auc_cutoff_predictions")
-    leaves = mo.tree_leaves(model, f"{out}/tree")
-    scored = mo.tree_scores(model, data, leaves).select(F.lit("tree").alias("model"), "Pobre", F.col("p_poor").alias("score"))
-    cutoff = me.roc_auc(scored).first()["roc_auc"]
-    spark.createDataFrame([(float(cutoff),)], "training_roc_auc double").write.mode("overwrite").parquet(
-        f"{out}/cutoff")
+    score, cutoff = fit_tree(tree_rows(train.where(needed).distinct(), levels), f"{out}/tree")
+    spark.createDataFrame([(cutoff,)], "training_roc_auc double").write.mode("overwrite").parquet(f"{out}/cutoff")
     log.info("tree_auc_cutoff_predictions: training ROC area %.6f used as cutoff", cutoff)
-    complete_test = tree_rows(test.where(needed))
-    from pyspark.ml.feature import VectorAssembler
-    assembled = VectorAssembler(inputCols=names, outputCol="__x", handleInvalid="keep").transform(complete_test)
-    test_scored = mo.tree_scores(model, assembled, leaves).select("id", F.col("p_poor").alias("p"))
+    test_scored = score(tree_rows(test.where(needed), levels)).select("id", F.col("p_poor").alias("p"))
     missing = test.where(~needed).select("id", F.lit(None).cast("double").alias("p"))
     preds = test_scored.unionByName(missing).select("id", (F.col("p") > F.lit(cutoff)).cast("int").alias("pobre"))
     return write_predictions(spark, preds, f"{out}/predictions", "Pobre")
