@@ -6,7 +6,6 @@ fresh folder under the session's checkpoint folder unless ``out_dir`` is given.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -382,18 +381,10 @@ def smote_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """Class sizes of each fold's training part after oversampling that part alone."""
     rows = _ordinal_rows(spark, data_dir)
     folds = enc.stratified_folds(rows.select("id", "Pobre"), k=k)
-    tagged = rows.join(folds.select("id", "fold"), "id").checkpoint()
-
-    def one_fold(fold: int) -> DataFrame:
-        train_part = tagged.where(F.col("fold") != fold).drop("fold")
-        counts = (nb.smote(train_part, k=5, seed=123).groupBy("class", "is_synthetic")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        return counts.select(F.lit(fold).alias("fold"), "class", "is_synthetic", "n").checkpoint()
-
-    # The folds are independent Spark jobs; running them side by side keeps the cores busy.
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        parts = list(pool.map(one_fold, range(1, k + 1)))
-    return reduce(DataFrame.unionByName, parts)
+    parts = nb.smote_by_fold(rows.join(folds.select("id", "fold"), "id").checkpoint(), k=5, seed=123)
+    return reduce(DataFrame.unionByName, [
+        part.groupBy("class", "is_synthetic").agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(fold).alias("fold"), "class", "is_synthetic", "n") for fold, part in parts.items()])
 
 
 def smote_knn_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -406,14 +397,15 @@ def smote_knn_within_folds(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     tagged = rows.join(folds, "id").checkpoint()
     sizes = {(r["fold"], r["Pobre"]): r["count"] for r in tagged.groupBy("fold", "Pobre").count().collect()}
 
-    def one_fold(fold: int) -> DataFrame:
+    rare = {}
+    for fold in range(1, k + 1):
         left = {label: sum(n for (f, c), n in sizes.items() if f != fold and c == label) for label in (0, 1)}
-        rare = 1 if left[1] < left[0] else 0
-        part = tagged.where((F.col("fold") != fold) & (F.col("Pobre") == rare)).select("id", "flag", "v")
-        return nb.long_neighbours(nb.neighbour_lists(part, k=5, decimals=9)).select(F.lit(fold).alias("fold"), "*")
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        lists = reduce(DataFrame.unionByName, pool.map(one_fold, range(1, k + 1)))
+        rare[fold] = 1 if left[1] < left[0] else 0
+    searches = {label: nb.neighbour_lists(tagged.where(F.col("Pobre") == label), k=5, decimals=9).checkpoint()
+                for label in set(rare.values())}
+    lists = reduce(DataFrame.unionByName, [
+        nb.long_neighbours(nb.leaving_out(searches[label], fold)).select(F.lit(fold).alias("fold"), "*")
+        for fold, label in rare.items()])
     own = folds.withColumnRenamed("fold", "own_fold")
     other = folds.select(F.col("id").alias("neighbour_id"), F.col("fold").alias("neighbour_fold"))
     return lists.join(own, "id").join(other, "neighbour_id").select(

@@ -148,15 +148,16 @@ def smote_logit_predictions(spark: SparkSession, data_dir: str, out_dir: str | N
     tagged = rows.join(folds.select("id", "fold"), "id").checkpoint()
     out = out_dir or scratch_dir(spark, "smote_logit_predictions")
 
+    parts = nb.smote_by_fold(tagged, k=k, seed=seed)
+
     def fold_accuracy(fold: int) -> tuple[int, float]:
-        part = nb.smote(tagged.where(F.col("fold") != fold).drop("fold"), k=k, seed=seed)
-        scaler, fit = fit_standardised_logit(spark, part)
+        scaler, fit = fit_standardised_logit(spark, parts[fold])
         held = tagged.where(F.col("fold") == fold)
         pred = (standardised_probability(F.col("v"), scaler, fit) > 0.5).cast("int")
         return fold, held.agg(F.avg((pred == F.col("Pobre")).cast("double")).alias("a")).first()["a"]
 
     with ThreadPoolExecutor(max_workers=tu.FOLDS) as pool:
-        accuracies = list(pool.map(fold_accuracy, range(1, tu.FOLDS + 1)))
+        accuracies = list(pool.map(fold_accuracy, parts))
     spark.createDataFrame(accuracies, "fold int, accuracy double").write.mode("overwrite").parquet(
         f"{out}/cv_accuracy")
     oversampled = nb.smote(rows, k=k, seed=seed)

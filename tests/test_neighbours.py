@@ -87,6 +87,33 @@ def test_smote_points_lie_on_segments(spark, made_up_rows):
         assert ok
 
 
+def test_many_small_cells_find_the_same_neighbours(spark, made_up_rows, monkeypatch):
+    df = spark.createDataFrame(made_up_rows, "id string, flag int, v array<double>")
+    monkeypatch.setattr(nb, "CELL_VECTORS", 8)
+    monkeypatch.setattr(nb, "VISITS", 20)
+    got = {(r["id"], r["flag"]): [(round(e["d"], 9), e["nid"], e["nflag"]) for e in r["nbrs"]]
+           for r in nb.neighbour_lists(df, k=5, decimals=9).collect()}
+    assert got == {key: [(round(d, 9), i, f) for d, i, f in found] for key, found in _brute(made_up_rows, 5).items()}
+
+
+def test_one_search_oversamples_like_a_search_for_each_fold(spark, made_up_rows):
+    rows = [(i, f, int(n % 4 == 0), v, n % 3 + 1) for n, (i, f, v) in enumerate(made_up_rows)]
+    df = spark.createDataFrame(rows, "id string, flag int, Pobre int, v array<double>, fold int")
+    parts = nb.smote_by_fold(df)
+    assert set(parts) == {1, 2, 3}
+    for fold, part in parts.items():
+        own = nb.smote(df.where(F.col("fold") != fold))
+        assert own.where("is_synthetic").count() > 0
+        assert sorted(part.collect()) == sorted(own.collect())
+
+
+def test_few_or_no_rows(spark):
+    schema = "id string, flag int, v array<double>"
+    assert nb.neighbour_lists(spark.createDataFrame([], schema)).count() == 0
+    alone = nb.neighbour_lists(spark.createDataFrame([("a", 0, [1.0, 2.0])], schema)).collect()
+    assert [(r["id"], r["nbrs"]) for r in alone] == [("a", [])]
+
+
 def _nearest(pdf):
     return pdf.groupby(["id", "lone_female_head"]).distance
 
