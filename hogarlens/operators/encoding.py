@@ -71,6 +71,11 @@ def design_terms(levels: dict[str, list[int]], numeric: list[str] = NUMERIC) ->
     return edu + list(numeric) + ten
 
 
+def term_features(terms: list[str]) -> list[str]:
+    """The feature that each design column comes from."""
+    return [next(f for f in FEATURES if t == f or t.startswith(f"{f}_")) for t in terms]
+
+
 def design_array(levels: dict[str, list[int]], numeric: list[str] = NUMERIC) -> Column:
     """array<double> of indicator and numeric columns in :func:`design_terms` order."""
     edu = [(F.col("max_education") == lvl).cast("double") for lvl in levels["max_education"][1:]]

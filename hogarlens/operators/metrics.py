@@ -313,3 +313,21 @@ def metric_bundle(scored: DataFrame, cutoff: float = 0.5, event: int = 0, group:
         pr_auc(scored, event, group, label, score),
     ]
     return reduce(lambda a, b: a.join(b, group, "left"), parts)
+
+
+def transfer_by_domain(rows: DataFrame, held_out: DataFrame, domains: DataFrame, weight: str = "Fex_c",
+                       label: str = "Pobre") -> DataFrame:
+    """How a classifier does in each survey domain that its fit never saw.
+
+    ``rows (Depto, <label>, <weight>)`` are all rows to score, ``held_out`` the same with their ``p_poor`` from
+    the fit without their domain. Domains without such a fit keep their count and actual rate.
+    """
+    def rate(value: str) -> Column:
+        return F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight))
+
+    actual = rows.groupBy("Depto").agg(F.count(F.lit(1)).alias("n"), rate(label).alias("actual_rate"))
+    predicted = held_out.groupBy("Depto").agg(rate("p_poor").alias("predicted_rate"))
+    areas = roc_auc(held_out, group="Depto", label=label, score="p_poor").select("Depto", "roc_auc")
+    return (actual.join(predicted, "Depto", "left").join(areas, "Depto", "left")
+            .join(domains.select("Depto", "Dominio"), "Depto", "left")
+            .select("Depto", "Dominio", "n", "actual_rate", "predicted_rate", "roc_auc"))

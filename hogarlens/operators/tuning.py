@@ -74,7 +74,11 @@ class CrossValidation:
 def prepare(design: DataFrame, p: int, k: int = FOLDS, seed: int = 123, label: str = "Pobre") -> CrossValidation:
     """Assign folds, compress rows and read per-fold moments (one aggregate)."""
     folds = stratified_folds(design, k=k, seed=seed, label=label)
-    rows = design.join(folds.select("id", "fold"), "id")
+    return with_folds(design.join(folds.select("id", "fold"), "id"), p, label)
+
+
+def with_folds(rows: DataFrame, p: int, label: str = "Pobre") -> CrossValidation:
+    """As :func:`prepare`, for design rows that have a ``fold`` of their own."""
     compressed = mo.compress(rows, label=label, extra=["fold"]).checkpoint()
     # Every pass of the fits reads this table; few rows need few tasks, large tables spread over the cluster.
     compressed = compressed.repartition(compressed.count() // ROWS_PER_PARTITION + 1).checkpoint()
@@ -127,6 +131,24 @@ def fit_grid(cv: CrossValidation, grid: list[tuple[float, float]], k: int = FOLD
     return dict(zip(tasks, _fit(cv, tasks, label)))
 
 
+def fit_each_left_out(cv: CrossValidation, alpha: float, lam: float,
+                      label: str = "Pobre") -> dict[tuple[float, float, int], mo.LogitFit]:
+    """One fit per fold on all others; none for a fold without which a label is missing."""
+    parts = {fold: cv.training_part(fold) for fold in sorted(cv.moments)}
+    tasks = [(alpha, lam, fold) for fold, m in parts.items() if 0 < m.xty[0] < m.n]
+    return dict(zip(tasks, _fit(cv, tasks, label))) if tasks else {}
+
+
+def fit_without_columns(cv: CrossValidation, alpha: float, lam: float, missing: np.ndarray,
+                        label: str = "Pobre") -> np.ndarray:
+    """Intercept and coefficients of one fit to all rows for each row of ``missing``, whose true columns get 0."""
+    n = len(missing)
+    rows = cv.compressed.select("features", F.col(label).cast("double").alias(label), F.lit(0).alias("fold"), "w")
+    return penalized.fit_all(rows, np.full(n, alpha), np.full(n, lam), np.full(n, -1),
+                             np.where(missing, 0.0, cv.total.sample_sd()), np.full(n, float(cv.total.n)),
+                             np.full(n, float(cv.total.xty[0])))
+
+
 def coefficient_frame(spark: SparkSession, fits: dict) -> DataFrame:
     rows = [(a, lam, fold, fit.intercept, fit.coefficients)
             for (a, lam, fold), fit in fits.items()]

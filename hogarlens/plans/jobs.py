@@ -562,3 +562,15 @@ def targeting_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, coverage and leakage of an aid programme for every cutoff of each outside model."""
     t = SurveyTables(spark, data_dir)
     return me.targeting_curve(me.scores_attach(t.train_households, t.model_scores, keep=("Fex_c",)))
+
+
+def domain_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the elastic net does in each survey domain when it is fitted on all others."""
+    dm = _design(spark, data_dir)
+    t = SurveyTables(spark, data_dir)
+    places = t.train_households.select("id", F.col("Depto").alias("fold"), "Fex_c")
+    cv = tu.with_folds(dm.frame.join(places, "id").checkpoint(), len(dm.terms))
+    coefs = tu.coefficient_frame(spark, tu.fit_each_left_out(cv, CHOSEN_ALPHA, CHOSEN_LAMBDA))
+    held_out = cv.rows.join(F.broadcast(coefs), "fold").withColumn("p_poor", tu.probability_of(cv.p))
+    return me.transfer_by_domain(cv.rows.withColumnRenamed("fold", "Depto"),
+                                 held_out.withColumnRenamed("fold", "Depto").checkpoint(), t.survey_domains)
