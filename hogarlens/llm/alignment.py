@@ -5,10 +5,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -129,64 +129,90 @@ def fragment(a: list[tuple[int, int]], b: list[tuple[int, int]], a_at: int = 0,
 
 
 class Aligner(dict):
-    """Aligns texts word by word; remembers the groups of words."""
+    """Aligns texts word by word; remembers the groups of words.
+
+    For each word: the text of its groups, the numbers of A and B tokens and of groups, and a key for each link;
+    None if B changes its bytes.
+    """
 
     def __init__(self, tokenizer_dir: str):
         import sentencepiece
         super().__init__()
         encoding = byte_encoding(tokenizer_dir, {})
         self._a = encoding.encode_ordinary
-        self._a_sizes = [len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)]
+        self._a_sizes = np.array([len(encoding.decode_single_token_bytes(i)) for i in range(encoding.n_vocab)])
         model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizer_dir, PIECE_BPE))
         self._b = model.encode
         self._b_bytes = [bytes([int(p[3:5], 16)]) if model.is_byte(i) else p.replace("▁", " ").encode()
                          for i, p in enumerate(map(model.id_to_piece, range(model.get_piece_size())))]
-        self._b_sizes = list(map(len, self._b_bytes))
+        self._b_sizes = np.array(list(map(len, self._b_bytes)))
+        ids = range(max(len(self._a_sizes), len(self._b_sizes)))
+        self._names = [f"{i}{mark}".encode() for i in ids for mark in ",|;"]
+        self._name_sizes = np.array(list(map(len, self._names)))
+        self._long = {}  # words of the texts at hand that are too long to remember
 
     def learn(self, texts: list[list[str]]) -> None:
-        """Remember the new words of some texts, which B encodes faster together than one by one."""
-        words = [w for w in set().union(*texts) if w[0] == " " and len(w) <= 64 and w not in self]
+        """Align the new words of some texts together, which is much faster than one by one."""
+        # White space at the end of a word could join that of the next one.
+        words = [w for w in set().union(*texts) if w not in self and not w[-1].isspace()]
         if len(self) + len(words) > CACHED_WORDS:
             self.clear()
-        for word, b in zip(words, self._b([w[1:] for w in words], num_threads=1)):
-            self[word] = self._closed(self.ids(word, b))
+            words = [w for w in set().union(*texts) if not w[-1].isspace()]
+        self._long = {}
+        for word, found in self._aligned(words, self._pieces(words)):
+            (self if len(word) <= 64 else self._long)[word] = found
+
+    def _pieces(self, words: list[str]) -> list[list[int]]:
+        """B's ids of words that begin at a break. B puts a space in front; before other white space it is a token."""
+        found = self._b([w[1:] if w[0] == " " else w for w in words], num_threads=1)
+        return [ids if w[0] == " " else ids[1:] for w, ids in zip(words, found)]
 
-    def ids(self, part: str, b: list[int] | None = None) -> tuple[list[int], list[int]] | None:
+    def _same_bytes(self, word: str, b: list[int]) -> bool:
+        return b"".join([self._b_bytes[i] for i in b]) == word.encode()
+
+    def ids(self, part: str) -> tuple[list[int], list[int]] | None:
         """Ids of both tokenizers for a part that begins at a break; None if B changes its bytes."""
-        if b is None:  # B puts a space in front; before other white space it is a token of its own
-            b = self._b(part[1:]) if part[0] == " " else self._b(part)[1:]
-        if b"".join([self._b_bytes[i] for i in b]) != part.encode():
-            return None
-        return self._a(part), b
+        b, = self._pieces([part])
+        return (self._a(part), b) if self._same_bytes(part, b) else None
 
     def __missing__(self, word: str) -> tuple | None:
-        return self._closed(self.ids(word))
-
-    def _closed(self, ids: tuple[list[int], list[int]] | None) -> tuple | None:
-        """The groups of a word: text, numbers of A and B tokens and of groups, and a key for each link."""
-        found = None
-        if ids is not None:
-            (a, b), groups, keys = ids, [], []
-            a_sizes, b_sizes = self._a_sizes, self._b_sizes
-            i = j = a_from = b_from = 0
-            ahead = a_sizes[a[0]] - b_sizes[b[0]]  # bytes that A's token ends after B's
-            while True:
-                keys.append(a[i] << _B_BITS | b[j])
-                if not ahead:
-                    i, j = i + 1, j + 1
-                    groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-                    if i == len(a):
-                        break
-                    a_from, b_from = i, j
-                    ahead = a_sizes[a[i]] - b_sizes[b[j]]
-                elif ahead < 0:
-                    i += 1
-                    ahead += a_sizes[a[i]]
-                else:
-                    j += 1
-                    ahead -= b_sizes[b[j]]
-            found = ";".join(groups).encode(), len(a), len(b), len(groups), array("I", keys).tobytes()
-        return found
+        if word not in self._long:
+            (_, found), = self._aligned([word], self._pieces([word]))
+            return found
+        return self._long[word]
+
+    def _aligned(self, words: list[str], pieces: list[list[int]]) -> Iterator[tuple[str, tuple | None]]:
+        """The words with their groups. They are aligned as one text, in which each ends a group."""
+        usable = [self._same_bytes(w, b) for w, b in zip(words, pieces)]
+        yield from ((w, None) for w, ok in zip(words, usable) if not ok)
+        words = list(compress(words, usable))
+        if not words:
+            return
+        a = np.array(self._a("".join(words)))
+        b = np.array(list(chain.from_iterable(compress(pieces, usable))))
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        a_last, b_last = np.isin(a_ends, b_ends), np.isin(b_ends, a_ends)  # tokens that end a group
+        group_ends = a_ends[a_last]
+        a_group, b_group = np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)
+
+        # Between two neighbouring ends of either tokenizer lies the overlap of one pair of tokens.
+        ends = np.union1d(a_ends, b_ends)
+        keys = (a[np.searchsorted(a_ends, ends)] << _B_BITS | b[np.searchsorted(b_ends, ends)]).astype(np.uint32).tobytes()
+
+        # The text lists the A tokens of a group before its B tokens.
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 3 * a + a_last
+        names[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = 3 * b + 2 * b_last
+        text = b"".join([self._names[i] for i in names.tolist()])
+        text_ends = np.cumsum(self._name_sizes[names])
+
+        n_a, n_b, n_groups, n_links = (np.searchsorted(e, word_ends, "right") for e in (a_ends, b_ends, group_ends, ends))
+        stops = [text_ends[n_a + n_b - 1], 4 * n_links]
+        text_from, keys_from = ([0, *stop[:-1].tolist()] for stop in stops)
+        counts = (np.diff(n, prepend=0).tolist() for n in (n_a, n_b, n_groups))
+        for word, i, j, k, m, *numbers in zip(words, text_from, stops[0].tolist(), keys_from, stops[1].tolist(), *counts):
+            yield word, (text[i:j - 1], *numbers, keys[k:m])
 
     def groups(self, words: list[str]) -> Groups | None:
         """The groups of consecutive words; None if B changes the bytes of one."""
@@ -205,7 +231,7 @@ class Aligner(dict):
         ids, rest = self.ids(first), self.groups(words)
         if ids is None or rest is None:
             return None
-        tokens = [[(i, sizes[i]) for i in own] for own, sizes in zip(ids, (self._a_sizes, self._b_sizes))]
+        tokens = [[(i, int(sizes[i])) for i in own] for own, sizes in zip(ids, (self._a_sizes, self._b_sizes))]
         return fragment(*tokens).then(Fragment([], rest, []))
 
 
