@@ -62,6 +62,15 @@ def test_validation_rules(spark):
     assert counts == {"repeated_row": 1, "orphan": 1, "missing_relationship": 1, "bad_age": 1}
 
 
+def test_validation_broadcasts_no_household_lists(spark):
+    # Made-up rows; the summaries joined to them have a row per household, so they grow with the tables.
+    hh = spark.createDataFrame([("a", 1, 1, 1)], "id string, Nper int, P5010 int, P5090 int")
+    persons = spark.createDataFrame([("a", 1, 1, 30)], "id string, Orden int, P6050 int, P6040 int")
+    for flagged in (va.household_flags(hh, persons), va.roster_flags(persons, hh)):
+        flagged.collect()
+        assert "Broadcast" not in flagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_counts_from_quarantine_equal_direct_counts(spark, data_root):
     from hogarlens.sources.tables import SURVEY_TABLES, read_table
 
