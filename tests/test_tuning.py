@@ -73,6 +73,21 @@ def test_cross_validated_metrics_cover_both_grids(spark, sf001):
     assert (wide.sort_index().kappa - grid.kappa_mean).abs().max() < 1e-12
 
 
+def test_equal_rows_are_scored_once_and_count_each(spark):
+    # Made-up rows: 600 of them with 6 different vectors.
+    rows = spark.createDataFrame([(f"s{i}", 0, int(i % 7 < 3), [float(i % 6)]) for i in range(600)],
+                                 "id string, lone_female_head int, Pobre int, features array<double>")
+    cv = tu.prepare(rows, 1)
+    coefs = tu.coefficient_frame(spark, tu.fit_grid(cv, [(0.5, 0.01)]))
+    held_out = tu.held_out_vectors(cv, coefs)
+    assert held_out.count() <= 6 * 2 * 5 and held_out.agg(F.sum("w")).first()[0] == 600
+    single = tu.out_of_fold(cv, coefs).withColumn("w", F.lit(1))
+    for metrics in (tu.fold_metrics, tu.all_metrics):
+        a, b = (sorted(map(tuple, metrics(x).collect())) for x in (held_out, single))
+        assert [x[:3] for x in a] == [x[:3] for x in b]
+        assert [v for x in a for v in x[3:]] == pytest.approx([v for x in b for v in x[3:]])
+
+
 def test_a_search_is_shared_until_its_rows_change(spark, monkeypatch):
     def rows(shift):
         return spark.createDataFrame([(f"s{i}", 0, int(i % 7 < 3), [float(i % 5 + shift)]) for i in range(60)],
