@@ -108,3 +108,23 @@ def test_streamed_scores_equal_scoring_the_whole_table(spark, data_root, scratch
     p = F.when(enc.complete_rows(coded), fit.probability())
     want = coded.select("id", (p > 0.5).cast("int").alias("pobre"))
     assert _canon(got) == _canon(want)
+
+
+def test_stream_state_stays_out_of_the_heap_in_any_session(spark, data_root, scratch):
+    t = SurveyTables(spark, os.path.join(data_root, "sf0.001"))
+    hh_dir, persons_dir = os.path.join(scratch, "hh"), os.path.join(scratch, "persons")
+    t.train_households.write.parquet(hh_dir)
+    t.train_persons.write.parquet(persons_dir)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(key, in_heap)
+    try:
+        got = jobs.streaming_household_features(spark, hh_dir, persons_dir, state_dir=scratch)
+        assert spark.conf.get(key) == in_heap
+    finally:
+        spark.conf.set(key, before)
+    saved = {name.rsplit(".", 1)[-1] for _, _, names in os.walk(f"{scratch}/checkpoint/state") for name in names
+             if not name.endswith(".crc")}
+    assert "changelog" in saved and "delta" not in saved
+    assert _canon(got) == _canon(fe.household_features(t.train_households, t.train_persons))
