@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from hogarlens.operators import features as fe
 
-SALTS = 16  # parts that the roster rows of one household are dealt to in the join with its day
-
 
 def _versions(spark: SparkSession, target: str) -> DataFrame | None:
     """The feature rows of all days processed so far; None before the first."""
@@ -55,13 +53,14 @@ def deliveries(households: DataFrame, persons: DataFrame) -> DataFrame:
 
 
 def _stage(households: DataFrame, persons: DataFrame, days: DataFrame, path: str) -> None:
-    """Write the households of ``days``, with their checksum, and their roster rows by delivery day."""
-    parts = int(households.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Write the households of ``days``, with their checksum, and their roster rows by delivery day.
+
+    Rebalancing brings the rows of a day together and splits days, and households, that are too large for a task.
+    """
     chosen = _with_day(households).join(F.broadcast(days), "day")  # a row per calendar day
-    (chosen.repartitionByRange(parts, "day", "id").write.partitionBy("day").parquet(f"{path}/households"))
-    owners = chosen.select("id", "day", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    (persons.withColumn("salt", F.pmod(F.xxhash64("Orden"), F.lit(SALTS)).cast("int")).join(owners, ["id", "salt"])
-     .drop("salt").repartitionByRange(parts, "day", "id", "Orden").write.partitionBy("day").parquet(f"{path}/roster"))
+    chosen.hint("rebalance", "day").write.partitionBy("day").parquet(f"{path}/households")
+    (persons.join(chosen.select("id", "day"), "id").hint("rebalance", "day")
+     .write.partitionBy("day").parquet(f"{path}/roster"))
 
 
 def refresh(spark: SparkSession, households: DataFrame, persons: DataFrame, target: str,

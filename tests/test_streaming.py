@@ -128,3 +128,19 @@ def test_stream_state_stays_out_of_the_heap_in_any_session(spark, data_root, scr
              if not name.endswith(".crc")}
     assert "changelog" in saved and "delta" not in saved
     assert _canon(got) == _canon(fe.household_features(t.train_households, t.train_persons))
+
+
+def test_staging_deliveries_computes_each_household_once(spark, data_root, scratch):
+    t = SurveyTables(spark, os.path.join(data_root, "sf0.001"))
+    days = rf.deliveries(t.train_households, t.train_persons).orderBy("day").limit(60).checkpoint()
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(domain):
+        seen.add(1)
+        return domain
+
+    households = t.train_households.withColumn("Dominio", F.udf(counted, "string").asNondeterministic()("Dominio"))
+    rf._stage(households, t.train_persons, days, scratch)
+    assert seen.value == t.train_households.count()
+    chosen = t.train_households.select("id", F.to_date("received_at").alias("day")).join(days.select("day"), "day")
+    assert _canon(spark.read.parquet(f"{scratch}/roster")) == _canon(t.train_persons.join(chosen, "id"))
