@@ -5,11 +5,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -24,7 +21,6 @@ END_ID = 0  # closes every document
 CONTROL = {"<|endoftext|>": 50256}  # strings that are one token wherever they occur in a text
 LINEAR, QUADRATIC = 1.0, 1.0 / LENGTH  # cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n
 CELL = 1 << 14  # pieces that one task packs at a time
-CACHED_WORDS = 100_000  # of each Python worker
 
 RANKS = "byte_bpe_50k.tiktoken"  # file of the tokenizer folder: the vocabulary as ranks
 # How the vocabulary's texts are split before merging.
@@ -39,51 +35,21 @@ def byte_encoding(tokenizer_dir: str, control: dict[str, int]):
     return tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=control)
 
 
-class Encoder(dict):
-    """Token ids of texts as bytes (little-endian, 32 bits each), with a cache of words.
-
-    A single space in front of a word always begins a new token, so a text is encoded word by word
-    unless white space follows a space somewhere in it. The cache maps a word to the ids of the
-    space and the word.
-    """
-
-    def __init__(self, tokenizer_dir: str):
-        super().__init__()
-        self._encode = partial(byte_encoding(tokenizer_dir, CONTROL).encode, allowed_special="all")
-        self._spaces = re.compile(r" \s")
-
-    def _ids(self, text: str) -> bytes:
-        return array("I", self._encode(text)).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self._ids(" " + word)
-        if len(word) <= 64:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if self._spaces.search(text):
-            return self._ids(text)
-        first, *words = text.split(" ")
-        return self._ids(first) + b"".join(map(self.__getitem__, words))
-
-
 def _cut(tokenizer_dir: str, with_ids: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_dir)
-        end = array("I", [END_ID]).tobytes()
+        # A text is encoded in one call: where many words are new, that takes half as long as a cache of words.
+        encoding = byte_encoding(tokenizer_dir, CONTROL)
         for batch in batches:
             rows, ids = [], []
             for i in range(len(batch)):
-                tokens = encoder.encode(batch.column("text")[i].as_py() or "") + end
-                n = len(tokens) // 4
+                text = batch.column("text")[i].as_py() or ""
+                tokens = np.append(encoding.encode_to_numpy(text, allowed_special="all"), END_ID).astype("<u4")
+                n = len(tokens)
                 for start in range(0, n, LENGTH):
-                    piece = tokens[4 * start:4 * (start + LENGTH)]
-                    rows.append((i, start, len(piece) // 4, zlib.crc32(piece), n))
+                    piece = tokens[start:start + LENGTH]
+                    rows.append((i, start, len(piece), zlib.crc32(piece), n))
                     if with_ids:
-                        ids.append(np.frombuffer(piece, np.uint32).astype(np.uint16).tobytes())
+                        ids.append(piece.astype(np.uint16).tobytes())
             own, *numbers = np.array(rows, np.int64).reshape(-1, 5).T
             columns = [batch.column("doc_id").take(pa.array(own)), *map(pa.array, numbers)]
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]

@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,20 @@ def test_sequences_hold_their_ids(documents, reference):
     assert all((len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) == (r.length, r.ids_crc32) for r in got)
 
 
+def test_a_text_is_encoded_in_one_call(monkeypatch):
+    calls = []
+
+    class Encoding:
+        def encode_to_numpy(self, text, allowed_special):
+            calls.append(text)
+            return np.arange(2, dtype=np.uint32)
+
+    monkeypatch.setattr(packing, "byte_encoding", lambda *_: Encoding())
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["many new words", None]})
+    (pieces,) = packing._cut("", False)(iter([batch]))
+    assert calls == ["many new words", ""] and pieces.column("length").to_pylist() == [3, 3]
+
+
 def test_little_padding():
     lengths = np.sort(np.random.default_rng(1).integers(1, 1025, packing.CELL))[::-1]
     sequences, _ = packing.assign(lengths)
