@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hogarlens.llm.tables import in_order, slice_offsets, written
+from hogarlens.session import settings
 
 LENGTH = 1024  # tokens in a sequence
 END_ID = 0  # closes every document
 CONTROL = {"<|endoftext|>": 50256}  # strings that are one token wherever they occur in a text
 LINEAR, QUADRATIC = 1.0, 1.0 / LENGTH  # cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n
 CELL = 1 << 14  # pieces that one task packs at a time
+BATCH_TEXTS = 1000  # that a worker process holds at a time, with their ids
 
 RANKS = "byte_bpe_50k.tiktoken"  # file of the tokenizer folder: the vocabulary as ranks
 # How the vocabulary's texts are split before merging.
@@ -130,7 +132,8 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False)
     pieces = token_pieces(docs, tokenizer_dir, with_ids)
     if with_ids:
         pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
-    encoded = written(pieces, "token-pieces")
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_TEXTS)}):
+        encoded = written(pieces, "token-pieces")
     pieces = encoded.drop("ids")
     ordered = in_order(pieces, [F.desc("length"), F.col("doc_id"), F.col("start")], "ranked-pieces")
     offsets = slice_offsets(ordered, {"rows_before": F.lit(1)})
