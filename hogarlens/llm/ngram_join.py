@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hogarlens.llm.components import components
-from hogarlens.llm.tables import repeat_rows, small, text_key, written
+from hogarlens.llm.tables import repeat_rows, small, text_batches, text_key, written
 from hogarlens.llm.words import hashed_words, mixed, whole, windows
 
 N = 5  # words in a shingle
 PERCENT = 80  # least similarity, in per cent of the union
 
+COUNTED = 1 << 22  # shingles that a task holds at a time to find those that repeat
 COMMON_LEAST = 32  # a shingle counted this often is common ...
 COMMON_MOST = 1 << 20  # ... but only this many of the most frequent are treated so
 SMALL_TILE = 64  # members of a tile whose pairs are listed; larger tiles are compared as bit matrices ...
@@ -36,13 +37,28 @@ def _shingles(column: pa.Array) -> Iterator[np.ndarray]:
             yield np.unique(own)
 
 
+def _repeated(found: np.ndarray) -> pa.RecordBatch:
+    """The hashes that ``found`` holds more than once, with their counts; sorts ``found`` in place."""
+    found.sort()
+    same = np.concatenate(([False], found[1:] == found[:-1], [False]))
+    first, last = np.flatnonzero(~same[:-1] & same[1:]), np.flatnonzero(same[:-1] & ~same[1:])
+    return pa.RecordBatch.from_arrays([found[first].view(np.int64), last - first + 1], ["token", "n"])
+
+
 def _count_common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that repeat within a batch, with their counts there."""
+    """Shingles that repeat among ``COUNTED`` consecutive ones, with their counts there."""
+    held, n = np.empty(COUNTED, np.uint64), 0
     for batch in batches:
-        parts = [windows(words, firsts, N)[0] for _, words, firsts in hashed_words(batch.column(0), lower=True)]
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-        keep = counts > 1
-        yield pa.RecordBatch.from_arrays([found[keep].view(np.int64), counts[keep]], ["token", "n"])
+        for _, words, firsts in hashed_words(batch.column(0), lower=True):
+            found = windows(words, firsts, N)[0]
+            while len(found):
+                part, found = np.split(found, [COUNTED - n])
+                held[n:n + len(part)] = part
+                n += len(part)
+                if n == COUNTED:
+                    yield _repeated(held)
+                    n = 0
+    yield _repeated(held[:n])
 
 
 def common_shingles(docs: DataFrame) -> np.ndarray:
@@ -284,7 +300,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     and ids are kept and link like others; null ids never name a component with other ids. An empty
     table gives an empty result. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    found = written(near_duplicate_sets(docs), "near-duplicates")
+    with text_batches(docs.sparkSession):
+        found = written(near_duplicate_sets(docs), "near-duplicates")
     # Documents without others in their component name it themselves.
     lowest = found.where("component is not null").groupBy("component").agg(
         F.min("doc_id").alias("component_id"), F.count("*").alias("rows")).where("rows > 1").drop("rows")
@@ -297,7 +314,8 @@ def keep_first(docs: DataFrame) -> DataFrame:
 
     Texts without words stay; see :func:`similar_documents` for other odd rows.
     """
-    found = written(near_duplicate_sets(docs), "near-duplicates")
+    with text_batches(docs.sparkSession):
+        found = written(near_duplicate_sets(docs), "near-duplicates")
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row_key")))
     groups = found.where("component is not null").groupBy("component").agg(
         first.alias("first"), F.count("*").alias("rows")).where("rows > 1").select("component", F.col("first.row_key").alias("kept"))

@@ -14,15 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import in_order, slice_offsets, written
-from hogarlens.session import settings
+from hogarlens.llm.tables import BATCH_TEXTS, in_order, slice_offsets, text_batches, written
 
 LENGTH = 1024  # tokens in a sequence
 END_ID = 0  # closes every document
 CONTROL = {"<|endoftext|>": 50256}  # strings that are one token wherever they occur in a text
 LINEAR, QUADRATIC = 1.0, 1.0 / LENGTH  # cost of a piece of n tokens: LINEAR * n + QUADRATIC * n * n
 CELL = 1 << 14  # pieces that one task packs at a time
-BATCH_TEXTS = 1000  # that a worker process holds at a time, with their ids
 
 RANKS = "byte_bpe_50k.tiktoken"  # file of the tokenizer folder: the vocabulary as ranks
 # How the vocabulary's texts are split before merging.
@@ -100,7 +98,7 @@ def assign(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Ids in two bytes each as arrays of numbers."""
-    for batch in batches:
+    for batch in (b.slice(i, BATCH_TEXTS) for b in batches for i in range(0, len(b), BATCH_TEXTS)):
         at = batch.schema.get_field_index("ids")
         ids = [np.frombuffer(b, np.uint16).astype(np.int32) for b in batch.column(at).to_pylist()]
         yield batch.set_column(at, "ids", pa.array(ids, pa.list_(pa.int32())))
@@ -132,7 +130,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str, with_ids: bool = False)
     pieces = token_pieces(docs, tokenizer_dir, with_ids)
     if with_ids:
         pieces = pieces.withColumn("piece", F.monotonically_increasing_id())
-    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_TEXTS)}):
+    with text_batches(docs.sparkSession):
         encoded = written(pieces, "token-pieces")
     pieces = encoded.drop("ids")
     ordered = in_order(pieces, [F.desc("length"), F.col("doc_id"), F.col("start")], "ranked-pieces")

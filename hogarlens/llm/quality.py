@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hogarlens.llm.tables import written
+from hogarlens.llm.tables import text_batches, written
 from hogarlens.llm.words import hashed_words, text_buffers
 
 SAMPLE = 20_000  # labelled rows that a model is fitted to, at most
@@ -137,6 +137,11 @@ def fit_documents(statistics: DataFrame, labels: DataFrame) -> RuleModel:
     return fit_rules(statistics.join(known, "doc_id").select("statistics", "label"))
 
 
+def _written_statistics(docs: DataFrame) -> DataFrame:
+    with text_batches(docs.sparkSession):
+        return written(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "text-statistics")
+
+
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every document.
 
@@ -145,7 +150,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Null ids are never used for fitting. An empty table gives an empty result. Other columns are
     ignored.
     """
-    statistics = written(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "text-statistics")
+    statistics = _written_statistics(docs)
     score = fit_documents(statistics, labels).score(F.col("statistics"))
     return statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
@@ -153,7 +158,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text scores under 0.5; see :func:`score_documents`."""
-    statistics = written(docs.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "text-statistics")
+    statistics = _written_statistics(docs)
     model = fit_documents(statistics, labels)
     return docs.where(model.score(text_statistics(F.col("text"))) >= 0.5)
 

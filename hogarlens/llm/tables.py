@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from contextlib import AbstractContextManager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hogarlens.session import scratch_dir
+from hogarlens.session import scratch_dir, settings
 
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
 
 BROADCAST_BYTES = 1 << 26  # of tables that are sent to every task
+BATCH_TEXTS = 1000  # rows with texts, or with what is made of them, that a worker process holds at a time
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row's index in a partition in these low bits
 
@@ -26,6 +29,11 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Whatever runs in this block hands ``BATCH_TEXTS`` rows at a time to worker processes."""
+    return settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_TEXTS)})
+
+
 def in_order(df: DataFrame, order: list[Column], purpose: str) -> DataFrame:
     """``df`` sorted by ``order`` over all partitions, with ``_slice`` and ``_index``.
 

@@ -2,7 +2,9 @@
 
 import os
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,18 @@ def test_components_of_paths_and_loops(spark, links):
         for a, b in links:
             want[a] = want[b] = min(want[a], want[b])
     assert got == want
+
+
+def test_counting_common_shingles_needs_little_memory_at_a_time(monkeypatch):
+    """Made-up texts in one large batch: the counts are right, and only some shingles are held at a time."""
+    rng = random.Random(1)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(200)) for _ in range(4000)]
+    batch = pa.record_batch([pa.array([*texts, *texts[:50], *texts[:50]])], ["text"])
+    whole = {t: n for b in ngram_join._count_common([batch]) for t, n in zip(*(c.to_pylist() for c in b.columns))}
+    assert len(whole) == 50 * 196 and set(whole.values()) == {3}
+    monkeypatch.setattr(ngram_join, "COUNTED", 1 << 16)
+    tracemalloc.start()
+    assert sum(b.num_rows for b in ngram_join._count_common([batch])) > 0
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 24 << 20
